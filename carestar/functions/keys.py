@@ -25,22 +25,25 @@ def dense_keys(
     *,
     bounds_of: DataFrame | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    order_extra: list[str] | None = None,
 ) -> DataFrame:
-    """Add ``key_name`` = 1, 2, ... in ascending order of the unique integer ``order_col``.
+    """Add ``key_name`` = 1, 2, ... in ascending order of the integer ``order_col``.
 
-    ``bounds_of`` is any DataFrame with an ``order_col`` column whose range
-    covers ``df`` (for example the unfiltered source); its min and max pick
-    the bucket width.  It defaults to ``df``.
+    ``order_extra`` breaks ties when ``order_col`` repeats (for example a
+    version number within a provider).  ``bounds_of`` is any DataFrame with an
+    ``order_col`` column whose range covers ``df`` (for example the
+    unfiltered source); its min and max pick the bucket width.  It defaults
+    to ``df``.
     """
     src = df if bounds_of is None else bounds_of
     bounds = src.agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
-    width = ((F.col("_hi") - F.col("_lo")) / F.lit(buckets)).cast("long") + F.lit(1)
+    width = _div(F.col("_hi") - F.col("_lo"), F.lit(buckets)) + F.lit(1)
     bucketed = (
         df.crossJoin(F.broadcast(bounds))
-        .withColumn("_b", ((F.col(order_col) - F.col("_lo")) / width).cast("long"))
+        .withColumn("_b", _div(F.col(order_col) - F.col("_lo"), width))
         .drop("_lo", "_hi")
     )
-    in_bucket = Window.partitionBy("_b").orderBy(order_col)
+    in_bucket = Window.partitionBy("_b").orderBy(order_col, *(order_extra or []))
     ranked = bucketed.withColumn("_rn", F.row_number().over(in_bucket))
     counts = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -51,6 +54,11 @@ def dense_keys(
     return keyed.select(key_name, *df.columns)
 
 
+def _div(a: Column, b: Column) -> Column:
+    """Exact integral division of longs."""
+    return F.call_function("div", a.cast("long"), b.cast("long"))
+
+
 def small_dense_keys(df: DataFrame, order_cols: list[str] | str, key_name: str, key_type: str = "smallint") -> DataFrame:
     """Number the distinct rows of a small domain 1, 2, ... in binary order.
 

@@ -10,6 +10,8 @@ at a member with key -1.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +78,7 @@ def stay_measures(encounters: DataFrame) -> DataFrame:
     )
 
 
-def _keyed_encounters(encounters: DataFrame, dims: dict[str, DataFrame], how: str) -> DataFrame:
+def _keyed_encounters(encounters: DataFrame, dims: Mapping[str, DataFrame], how: str) -> DataFrame:
     """Encounters with the surrogate keys of their dimension rows.
 
     The provider, specialty, department and type dimensions are joined
@@ -112,21 +114,32 @@ def _keyed_encounters(encounters: DataFrame, dims: dict[str, DataFrame], how: st
     return keyed
 
 
+def fact_keys(encounters: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Loadable encounters with their dimension keys and a dense encounter_key.
+
+    ``dims`` holds dim_patient, dim_provider, dim_specialty, dim_department
+    and dim_encounter_type.  encounter_key is dense from 1 in encounter_id
+    order over the kept rows, so dropped encounters leave no gaps.  The
+    bridges need only this step, not the measures.
+    """
+    kept = _keyed_encounters(encounters, dims, "inner")
+    return dense_keys(kept, "encounter_id", "encounter_key", bounds_of=encounters.select("encounter_id"))
+
+
 def fact_encounters(
     encounters: DataFrame,
-    dims: dict[str, DataFrame],
+    dims: Mapping[str, DataFrame],
     encounter_diagnoses: DataFrame,
     encounter_procedures: DataFrame,
     billing: DataFrame,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """One row per loadable encounter with dimension keys and pre-aggregated measures.
 
-    ``dims`` holds dim_patient, dim_provider, dim_specialty, dim_department
-    and dim_encounter_type.  encounter_key is dense from 1 in encounter_id
-    order over the kept rows, so dropped encounters leave no gaps.
+    The three child tables are rolled up per encounter first and joined on
+    encounter_id, so all three joins share one partitioning of the fact.
     """
-    kept = _keyed_encounters(encounters, dims, "inner")
-    numbered = dense_keys(kept, "encounter_id", "encounter_key", bounds_of=encounters.select("encounter_id"))
+    numbered = fact_keys(encounters, dims) if keys is None else keys
     measured = (
         numbered.join(diagnosis_counts(encounter_diagnoses), "encounter_id", "left")
         .join(procedure_counts(encounter_procedures), "encounter_id", "left")
@@ -213,7 +226,7 @@ def with_unknown_member(dim: DataFrame, key: str, fill: dict[str, object] | None
     return dim.unionByName(unknown)
 
 
-def unknown_member_fact(encounters: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def unknown_member_fact(encounters: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Every encounter with its dimension keys; unknown or missing references get -1.
 
     Left joins keep every row.  Keys of matched members equal those of

@@ -10,23 +10,32 @@ as the full reload writes it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import approx as A
+from ..operators import checks as C
+from ..operators import claims as CL
+from ..operators import compare as CMP
 from ..operators import dimensions as D
 from ..operators import facts as L
+from ..operators import history as H
+from ..operators import incremental as INC
 from ..operators import readmission as RA
 from ..operators import reports as R
-from ..sources.tables import read_source_tables, read_table, source_scan
+from ..session import new_work_path, work_dir
+from ..sources import warehouse as W
+from ..sources.tables import check_source_schemas, read_source_tables, read_table, source_scan
 from .warehouse import DEFAULT_AS_OF, build_warehouse
 
 
-def _src(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+def _src(spark: SparkSession, location: str) -> Mapping[str, DataFrame]:
     return read_source_tables(spark, location)
 
 
-def _wh(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def _wh(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF) -> Mapping[str, DataFrame]:
     return build_warehouse(_src(spark, location), as_of)
 
 
@@ -231,3 +240,186 @@ def load_row_counts(spark: SparkSession, location: str) -> DataFrame:
 
 def feed(spark: SparkSession, location: str, name: str) -> DataFrame:
     return read_table(spark, location, name)
+
+
+# --- integrity checks ------------------------------------------------------------
+
+
+def check_unique(spark: SparkSession, location: str) -> DataFrame:
+    return C.check_unique(_src(spark, location))
+
+
+def check_not_null(spark: SparkSession, location: str) -> DataFrame:
+    return C.check_not_null(_src(spark, location))
+
+
+def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
+    return C.check_foreign_keys(_src(spark, location))
+
+
+def check_domains(spark: SparkSession, location: str) -> DataFrame:
+    return C.check_domains(_src(spark, location))
+
+
+def load_preflight(spark: SparkSession, location: str) -> DataFrame:
+    return C.load_preflight(_src(spark, location))
+
+
+def provider_update_rejects(spark: SparkSession, location: str) -> DataFrame:
+    s = _src(spark, location)
+    return C.provider_update_rejects(feed(spark, location, "provider_updates"), s["specialties"], s["departments"])
+
+
+# --- late claims and provider changes ----------------------------------------------
+
+
+def current_claims(spark: SparkSession, location: str) -> DataFrame:
+    return CL.current_claims(_src(spark, location)["billing"], feed(spark, location, "claim_feed"))
+
+
+def orphan_claims(spark: SparkSession, location: str) -> DataFrame:
+    """Quarantine current claims naming no known encounter; the held claims are written apart."""
+    s = _src(spark, location)
+    held = CL.orphan_claims(CL.current_claims(s["billing"], feed(spark, location, "claim_feed")), s["encounters"])
+    return _stored(spark, held, "quarantined_claims")
+
+
+def late_billing_upsert(spark: SparkSession, location: str, database: str = W.DEFAULT_DATABASE) -> DataFrame:
+    """Fold the claim feed into the stored fact's claim measures, then report every fact encounter's totals."""
+    s = _src(spark, location)
+    _reload(spark, s, database)
+    stored = spark.table(f"`{database}`.`fact_encounters`")
+    upserted = CL.late_billing_upsert(stored, s["billing"], feed(spark, location, "claim_feed")).checkpoint()
+    W.write_table(upserted, database, "fact_encounters")
+    return spark.table(f"`{database}`.`fact_encounters`").select(
+        "encounter_id", "claim_count", "total_claim_amount", "total_allowed_amount"
+    )
+
+
+def scd1_provider_merge(spark: SparkSession, location: str) -> DataFrame:
+    s = _src(spark, location)
+    merged = H.scd1_merge(D.dim_provider(s["providers"]), feed(spark, location, "provider_updates"))
+    return _stored(spark, merged, "dim_provider_scd1")
+
+
+def scd2_provider_history(spark: SparkSession, location: str) -> DataFrame:
+    s = _src(spark, location)
+    history = H.scd2_history(s["providers"], feed(spark, location, "provider_updates"))
+    return _stored(spark, history, "dim_provider_history")
+
+
+# --- approximate reports -----------------------------------------------------------
+
+
+def monthly_unique_patients_approx(spark: SparkSession, location: str) -> DataFrame:
+    s = _src(spark, location)
+    return A.monthly_unique_patients_approx(s["encounters"], s["providers"], s["specialties"])
+
+
+def length_of_stay_quantiles_approx(spark: SparkSession, location: str) -> DataFrame:
+    w = _wh(spark, location)
+    return A.length_of_stay_quantiles_approx(w["fact_encounters"], w["dim_specialty"])
+
+
+def top_pairs_approx(spark: SparkSession, location: str) -> DataFrame:
+    s = _src(spark, location)
+    return A.top_pairs_approx(s["encounter_diagnoses"], s["diagnoses"], s["encounter_procedures"], s["procedure_codes"])
+
+
+# --- model comparison --------------------------------------------------------------
+
+
+def model_comparison(spark: SparkSession, location: str) -> DataFrame:
+    s = _src(spark, location)
+    w = build_warehouse(s)
+    fact = w["fact_encounters"]
+    pairs = {
+        "monthly_encounters": (
+            R.monthly_encounters_oltp(s["encounters"], s["providers"], s["specialties"]),
+            R.monthly_encounters_star(fact, w["dim_date"], w["dim_specialty"], w["dim_encounter_type"]).drop("year", "month"),
+        ),
+        "top_pairs": (
+            R.top_pairs_oltp(s["encounter_diagnoses"], s["diagnoses"], s["encounter_procedures"], s["procedure_codes"]),
+            R.top_pairs_star(
+                w["bridge_encounter_diagnoses"], w["bridge_encounter_procedures"], w["dim_diagnosis"], w["dim_procedure"]
+            ),
+        ),
+        "readmission_rate": (
+            R.readmission_rate_oltp(RA.readmission_flags_oltp(s["encounters"]), s["providers"], s["specialties"]),
+            R.readmission_rate_star(RA.readmission_flags_star(fact), w["dim_specialty"]),
+        ),
+        "revenue": (
+            R.revenue_oltp(s["billing"], s["encounters"], s["providers"], s["specialties"]),
+            R.revenue_star(fact, w["dim_date"], w["dim_specialty"]),
+        ),
+    }
+    return CMP.model_comparison(pairs)
+
+
+# --- stored warehouse ----------------------------------------------------------------
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared working folder and read it back."""
+    path = new_work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _reload(spark: SparkSession, source: Mapping[str, DataFrame], database: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return W.full_reload(spark, source, database, as_of, location=f"{work_dir(spark)}/{database}.db")
+
+
+def create_warehouse_schema(spark: SparkSession, location: str, database: str = W.DEFAULT_DATABASE) -> DataFrame:
+    """Check the source tables' declared schemas, then create the empty, commented warehouse tables."""
+    check_source_schemas(spark, location)
+    return W.create_warehouse_schema(spark, database, f"{work_dir(spark)}/{database}.db")
+
+
+def full_reload(spark: SparkSession, location: str, database: str = W.DEFAULT_DATABASE, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return _reload(spark, _src(spark, location), database, as_of)
+
+
+def table_column_stats(spark: SparkSession, location: str, database: str = W.DEFAULT_DATABASE) -> DataFrame:
+    _reload(spark, _src(spark, location), database)
+    return W.column_stats(W.read_warehouse(spark, database))
+
+
+def table_layout_fact(spark: SparkSession, location: str) -> DataFrame:
+    fact = _wh(spark, location)["fact_encounters"]
+    return W.write_fact_layout(fact, new_work_path(spark, "fact_encounters_by_month"))
+
+
+def cascade_delete_encounters(spark: SparkSession, location: str, database: str = W.DEFAULT_DATABASE) -> DataFrame:
+    """Full reload, then delete every Observation encounter with its bridge rows."""
+    s = _src(spark, location)
+    _reload(spark, s, database)
+    observation = s["encounters"].where(F.col("encounter_type") == "Observation").select("encounter_id")
+    return W.cascade_delete(spark, database, observation)
+
+
+def last_visit_day(encounters: DataFrame) -> dt.date:
+    """Calendar day of the latest visit start."""
+    return encounters.agg(F.max(F.col("encounter_date").cast("date"))).first()[0]
+
+
+def incremental_load(
+    spark: SparkSession, location: str, day: dt.date | None = None, database: str = "carestar_dw_incremental"
+) -> DataFrame:
+    """Load the warehouse as of the day before D, apply day D incrementally, and return the fact in natural keys.
+
+    D defaults to the day of the latest visit.
+    """
+    s = _src(spark, location)
+    day = day or last_visit_day(s["encounters"])
+    prior = INC.restrict_to_day(s, day, include_day=False)
+    W._ensure_tables(spark, database, f"{work_dir(spark)}/{database}.db")
+    prior_wh = build_warehouse(prior)
+    for name in W.WAREHOUSE_TABLES:
+        W.write_table(prior_wh[name], database, name)
+    stored = W.read_warehouse(spark, database)
+    after = {name: df.checkpoint() for name, df in INC.apply_day(stored, s, day, DEFAULT_AS_OF).items()}
+    for name, df in after.items():
+        W.write_table(df, database, name)
+    final = W.read_warehouse(spark, database)
+    return INC.fact_in_natural_keys(final, s["encounters"])

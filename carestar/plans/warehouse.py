@@ -8,6 +8,7 @@ by layer, and reads each layer back before building the next one.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -28,35 +29,56 @@ DIMENSION_TABLES = (
 )
 
 
-def build_dimensions(src: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    bounds = D.date_bounds(src["encounters"], src["billing"], src["encounter_procedures"])
-    return {
-        "dim_date": D.dim_date(bounds),
-        "dim_patient": D.dim_patient(src["patients"], as_of),
-        "dim_specialty": D.dim_specialty(src["specialties"]),
-        "dim_department": D.dim_department(src["departments"]),
-        "dim_provider": D.dim_provider(src["providers"]),
-        "dim_encounter_type": D.dim_encounter_type(src["encounters"]),
-        "dim_diagnosis": D.dim_diagnosis(src["diagnoses"]),
-        "dim_procedure": D.dim_procedure(src["procedure_codes"]),
-    }
+class LazyFrames(Mapping[str, DataFrame]):
+    """A mapping of table names to DataFrames, each built on first access."""
 
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = builders
+        self._frames: dict[str, DataFrame] = {}
 
-def build_fact(src: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
-    return L.fact_encounters(
-        src["encounters"], dims, src["encounter_diagnoses"], src["encounter_procedures"], src["billing"]
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = self._builders[name]()
+        return self._frames[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def build_dimensions(src: Mapping[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF) -> LazyFrames:
+    return LazyFrames(
+        {
+            "dim_date": lambda: D.dim_date(D.date_bounds(src["encounters"], src["billing"], src["encounter_procedures"])),
+            "dim_patient": lambda: D.dim_patient(src["patients"], as_of),
+            "dim_specialty": lambda: D.dim_specialty(src["specialties"]),
+            "dim_department": lambda: D.dim_department(src["departments"]),
+            "dim_provider": lambda: D.dim_provider(src["providers"]),
+            "dim_encounter_type": lambda: D.dim_encounter_type(src["encounters"]),
+            "dim_diagnosis": lambda: D.dim_diagnosis(src["diagnoses"]),
+            "dim_procedure": lambda: D.dim_procedure(src["procedure_codes"]),
+        }
     )
 
 
-def build_bridges(src: dict[str, DataFrame], dims: dict[str, DataFrame], fact: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "bridge_encounter_diagnoses": L.bridge_diagnoses(src["encounter_diagnoses"], fact, dims["dim_diagnosis"]),
-        "bridge_encounter_procedures": L.bridge_procedures(src["encounter_procedures"], fact, dims["dim_procedure"]),
-    }
+def build_fact(src: Mapping[str, DataFrame], dims: Mapping[str, DataFrame], keys: DataFrame | None = None) -> DataFrame:
+    return L.fact_encounters(
+        src["encounters"], dims, src["encounter_diagnoses"], src["encounter_procedures"], src["billing"], keys
+    )
 
 
-def build_warehouse(src: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """All eleven warehouse tables, keyed by table name."""
+def build_warehouse(src: Mapping[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF) -> LazyFrames:
+    """All eleven warehouse tables, keyed by table name, each built when first used."""
     dims = build_dimensions(src, as_of)
-    fact = build_fact(src, dims)
-    return {**dims, "fact_encounters": fact, **build_bridges(src, dims, fact)}
+    builders: dict[str, Callable[[], DataFrame]] = {name: (lambda n=name: dims[n]) for name in DIMENSION_TABLES}
+    keys = LazyFrames({"keys": lambda: L.fact_keys(src["encounters"], dims)})
+    builders["fact_encounters"] = lambda: build_fact(src, dims, keys["keys"])
+    builders["bridge_encounter_diagnoses"] = lambda: L.bridge_diagnoses(
+        src["encounter_diagnoses"], keys["keys"], dims["dim_diagnosis"]
+    )
+    builders["bridge_encounter_procedures"] = lambda: L.bridge_procedures(
+        src["encounter_procedures"], keys["keys"], dims["dim_procedure"]
+    )
+    return LazyFrames(builders)

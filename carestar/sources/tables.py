@@ -7,6 +7,8 @@ stored with another type fails the read instead of coming back as NULLs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,21 +43,54 @@ def check_stored_schema(stored: T.StructType, declared: T.StructType, name: str)
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+_CHECKED: dict[tuple[str, str], bool] = {}
+
+
 def read_table(spark: SparkSession, location: str, name: str, *, check: bool = True) -> DataFrame:
-    """Read one source or feed table with its declared columns and types."""
+    """Read one source or feed table with its declared columns and types.
+
+    The stored schema is compared with the declared one once per session and
+    path; the read itself always uses the declared schema.
+    """
     declared = _declared(name)
     path = table_path(location, name)
-    if check:
+    memo = (spark.sparkContext.applicationId, path)
+    if check and memo not in _CHECKED:
         check_stored_schema(spark.read.parquet(path).schema, declared, name)
+        _CHECKED[memo] = True
     return spark.read.schema(declared).parquet(path)
 
 
-def read_source_tables(spark: SparkSession, location: str, *, check: bool = True) -> dict[str, DataFrame]:
-    """The ten normalized source tables, keyed by table name."""
-    return {name: read_table(spark, location, name, check=check) for name in SOURCE_TABLES}
+class SourceTables(Mapping[str, DataFrame]):
+    """The source tables of a location, each read and checked on first use."""
+
+    def __init__(self, spark: SparkSession, location: str, names: tuple[str, ...] = SOURCE_TABLES, check: bool = True):
+        self._spark = spark
+        self._location = location
+        self._names = names
+        self._check = check
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self._spark, self._location, name, check=self._check)
+        return self._frames[name]
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
 
-def source_scan(tables: dict[str, DataFrame]) -> DataFrame:
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def read_source_tables(spark: SparkSession, location: str, *, check: bool = True) -> SourceTables:
+    """The ten normalized source tables, keyed by table name, read on first use."""
+    return SourceTables(spark, location, check=check)
+
+
+def source_scan(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row and column count of each table as read, nothing dropped or merged.
 
     One aggregate per table, unioned, so all counts come back from one job.
@@ -70,3 +105,9 @@ def source_scan(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def check_source_schemas(spark: SparkSession, location: str) -> None:
+    """Raise SchemaMismatch unless every source table stores its declared columns and types."""
+    for name in SOURCE_TABLES:
+        read_table(spark, location, name)
