@@ -64,15 +64,16 @@ def _same_attributes(prev_prefix: str) -> F.Column:
     return cond
 
 
-def scd2_history(providers: DataFrame, provider_updates: DataFrame) -> DataFrame:
-    """Versions of provider attributes with half-open validity [valid_from, valid_to).
+def scd2_versions(providers: DataFrame, provider_updates: DataFrame) -> DataFrame:
+    """Versions of provider attributes with half-open validity [valid_from, valid_to), without keys.
 
     The source row is the first version, valid since always (valid_from
     NULL).  Taking images in changed_at order, an image that differs from
     the current version in any attribute (NULL equal to NULL) closes it and
     opens a new one; an unchanged image or a replay adds nothing.  Because
     the current version always carries the previous image's attributes, an
-    image is compared with the one before it.  version_key is unique per row.
+    image is compared with the one before it.  A provider missing from
+    ``providers`` starts at its first image.
     """
     base = providers.select("provider_id", F.lit(None).cast("timestamp_ntz").alias("changed_at"), *ATTRIBUTES)
     rows = base.unionByName(resolved_images(provider_updates))
@@ -83,16 +84,20 @@ def scd2_history(providers: DataFrame, provider_updates: DataFrame) -> DataFrame
         *[F.lag(a).over(order).alias(f"_prev_{a}") for a in ATTRIBUTES],
     )
     kept = with_prev.where((F.col("_pos") == 1) | ~_same_attributes("_prev_"))
-    order_kept = Window.partitionBy("provider_id").orderBy(F.col("changed_at").asc_nulls_first())
     versions = kept.select(
         "provider_id",
         *ATTRIBUTES,
         F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(order_kept).alias("valid_to"),
-        F.row_number().over(order_kept).alias("_version"),
-    )
-    versions = versions.withColumn("is_current", F.col("valid_to").isNull())
-    keyed = dense_keys(versions.withColumn("_vk", F.col("provider_id")), "_vk", "version_key", order_extra=["_version"])
-    return keyed.select(
-        "version_key", "provider_id", *ATTRIBUTES, "valid_from", "valid_to", "is_current"
+        F.lead("changed_at").over(order).alias("valid_to"),
     )
+    return versions.withColumn("is_current", F.col("valid_to").isNull())
+
+
+def scd2_history(providers: DataFrame, provider_updates: DataFrame) -> DataFrame:
+    """The type-2 provider dimension: versions plus a unique version_key.
+
+    version_key numbers versions densely in (provider_id, valid_from) order.
+    """
+    versions = scd2_versions(providers, provider_updates)
+    keyed = dense_keys(versions.withColumn("_vk", F.col("provider_id")), "_vk", "version_key", order_extra=["valid_from"])
+    return keyed.select("version_key", "provider_id", *ATTRIBUTES, "valid_from", "valid_to", "is_current")

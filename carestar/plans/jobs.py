@@ -26,8 +26,10 @@ from ..operators import incremental as INC
 from ..operators import readmission as RA
 from ..operators import reports as R
 from ..session import new_work_path, work_dir
+from ..sources import generate as G
 from ..sources import warehouse as W
-from ..sources.tables import check_source_schemas, read_source_tables, read_table, source_scan
+from ..sources.tables import check_source_schemas, read_source_tables, read_table
+from ..sources.tables import source_scan as scan_tables
 from .warehouse import DEFAULT_AS_OF, build_warehouse
 
 
@@ -42,8 +44,9 @@ def _wh(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF) -> M
 # --- sources -----------------------------------------------------------------
 
 
-def scan_source_tables(spark: SparkSession, location: str) -> DataFrame:
-    return source_scan(_src(spark, location))
+def source_scan(spark: SparkSession, location: str) -> DataFrame:
+    """Read the ten source tables with their declared types and count what was read."""
+    return scan_tables(_src(spark, location))
 
 
 # --- dimensions ----------------------------------------------------------------
@@ -367,13 +370,13 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def _reload(spark: SparkSession, source: Mapping[str, DataFrame], database: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return W.full_reload(spark, source, database, as_of, location=f"{work_dir(spark)}/{database}.db")
+    return W.full_reload(spark, source, database, as_of, location=new_work_path(spark, database))
 
 
 def create_warehouse_schema(spark: SparkSession, location: str, database: str = W.DEFAULT_DATABASE) -> DataFrame:
     """Check the source tables' declared schemas, then create the empty, commented warehouse tables."""
     check_source_schemas(spark, location)
-    return W.create_warehouse_schema(spark, database, f"{work_dir(spark)}/{database}.db")
+    return W.create_warehouse_schema(spark, database, new_work_path(spark, database))
 
 
 def full_reload(spark: SparkSession, location: str, database: str = W.DEFAULT_DATABASE, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -413,7 +416,7 @@ def incremental_load(
     s = _src(spark, location)
     day = day or last_visit_day(s["encounters"])
     prior = INC.restrict_to_day(s, day, include_day=False)
-    W._ensure_tables(spark, database, f"{work_dir(spark)}/{database}.db")
+    W.ensure_tables(spark, database, new_work_path(spark, database))
     prior_wh = build_warehouse(prior)
     for name in W.WAREHOUSE_TABLES:
         W.write_table(prior_wh[name], database, name)
@@ -423,3 +426,18 @@ def incremental_load(
         W.write_table(df, database, name)
     final = W.read_warehouse(spark, database)
     return INC.fact_in_natural_keys(final, s["encounters"])
+
+
+# --- generated data ------------------------------------------------------------------
+
+
+def generate_source_data(spark: SparkSession, location: str, seed: int = 42) -> DataFrame:
+    """Generate the ten source tables as large as the visits at ``location``, write them, and scan them back.
+
+    The size is the number of encounters found at ``location``, so the job
+    grows with the data it is pointed at.
+    """
+    n = _src(spark, location)["encounters"].count()
+    out = new_work_path(spark, "generated_source")
+    G.write_tables(G.generate_source_data(spark, n, seed), out)
+    return scan_tables(read_source_tables(spark, out))

@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -33,14 +34,19 @@ def get_session(master: str | None = None, app_name: str = "carestar", **conf: s
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job state.
-
-    Streaming progress, per-batch outputs and materialised intermediate steps
-    live below it, so they survive the loss of any executor.
+    """The shared folder for checkpoints and job state.
+
+    This is the folder the cluster names in ``spark.checkpoint.dir``.  When
+    the session names none, a folder below the session's table warehouse
+    (``spark.sql.warehouse.dir``, which every executor can reach) is used and
+    registered as the checkpoint folder.  Streaming progress, per-batch
+    outputs and materialised intermediate steps live below it, so they
+    survive the loss of any executor.
     """
     location = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not location:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; set it to a folder every executor can reach")
+        location = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_carestar_work"
+        spark.sparkContext.setCheckpointDir(location)
     return location.rstrip("/")
 
 
