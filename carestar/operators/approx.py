@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
-from .reports import _pair_counts, _specialty_of_provider, coded_diagnosis_links, coded_procedure_links
+from .reports import _pair_counts, coded_diagnosis_links, coded_procedure_links, with_provider_specialty
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
@@ -32,7 +32,7 @@ def monthly_unique_patients_approx(
 
     A sketch of 2^14 registers has a relative standard error near 0.8%.
     """
-    labelled = encounters.join(_specialty_of_provider(providers, specialties), "provider_id")
+    labelled = with_provider_specialty(encounters, providers, specialties)
     return labelled.groupBy(month_start("encounter_date").alias("month_start"), "specialty_name").agg(
         F.count(F.lit(1)).alias("total_encounters"),
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_k)), F.lit(0))

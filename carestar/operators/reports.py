@@ -17,16 +17,23 @@ from ..functions.dates import month_start
 TOP_PAIRS = 20
 
 
-def _specialty_of_provider(providers: DataFrame, specialties: DataFrame) -> DataFrame:
-    """provider_id -> specialty_name for providers whose specialty is known."""
-    return providers.select("provider_id", "specialty_id").join(
-        specialties.select("specialty_id", "specialty_name"), "specialty_id"
-    ).select("provider_id", "specialty_name")
+def with_provider_specialty(df: DataFrame, providers: DataFrame, specialties: DataFrame) -> DataFrame:
+    """Rows with a provider_id, labelled with the provider's specialty_name; unknown ones are left out.
+
+    The large side meets each lookup in turn: providers, whose size the
+    planner checks before it broadcasts, then the specialty lookup, a
+    fixed-size list broadcast by hint.
+    """
+    return (
+        df.join(providers.select("provider_id", F.col("specialty_id").alias("_spec")), "provider_id")
+        .join(F.broadcast(specialties.select(F.col("specialty_id").alias("_spec"), "specialty_name")), "_spec")
+        .drop("_spec")
+    )
 
 
 def monthly_encounters_oltp(encounters: DataFrame, providers: DataFrame, specialties: DataFrame) -> DataFrame:
     """Visits and distinct patients per month, specialty of the provider, and encounter type."""
-    labelled = encounters.join(_specialty_of_provider(providers, specialties), "provider_id")
+    labelled = with_provider_specialty(encounters, providers, specialties)
     return (
         labelled.groupBy(
             month_start("encounter_date").alias("month_start"), "specialty_name", "encounter_type"
@@ -53,7 +60,7 @@ def monthly_encounters_star(
     """Visits and distinct patients per month, specialty and type, from the fact."""
     joined = (
         _with_encounter_month(fact, dim_date)
-        .join(dim_specialty.select("specialty_key", "specialty_name"), "specialty_key")
+        .join(F.broadcast(dim_specialty.select("specialty_key", "specialty_name")), "specialty_key")
         .join(F.broadcast(dim_encounter_type), "encounter_type_key")
     )
     return (
@@ -153,7 +160,7 @@ def readmission_rate(flags: DataFrame) -> DataFrame:
 
 
 def readmission_rate_oltp(flags: DataFrame, providers: DataFrame, specialties: DataFrame) -> DataFrame:
-    labelled = flags.join(_specialty_of_provider(providers, specialties), "provider_id")
+    labelled = with_provider_specialty(flags, providers, specialties)
     return readmission_rate(labelled.select("specialty_name", "is_readmitted_30d"))
 
 
@@ -164,9 +171,7 @@ def readmission_rate_star(flags: DataFrame, dim_specialty: DataFrame) -> DataFra
 
 def revenue_oltp(billing: DataFrame, encounters: DataFrame, providers: DataFrame, specialties: DataFrame) -> DataFrame:
     """Allowed amount and claim count per claim month and specialty; every status counts."""
-    enc_spec = encounters.select("encounter_id", "provider_id").join(
-        _specialty_of_provider(providers, specialties), "provider_id"
-    )
+    enc_spec = with_provider_specialty(encounters.select("encounter_id", "provider_id"), providers, specialties)
     joined = billing.select("encounter_id", "claim_date", "allowed_amount").join(enc_spec, "encounter_id")
     return (
         joined.groupBy(month_start("claim_date").alias("month_start"), "specialty_name")

@@ -29,7 +29,7 @@ def get_session(master: str | None = None, app_name: str = "carestar", **conf: s
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **conf}.items():
-        builder = builder.config(key.replace("__", "."), value)
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 

@@ -22,7 +22,7 @@ from ..functions.keys import dense_keys
 from ..operators.claims import CLAIM_COLUMNS, claim_candidates, late_billing_totals, latest_versions
 from ..operators.history import ATTRIBUTES, scd2_versions
 from ..operators.readmission import readmission_flags_oltp
-from ..operators.reports import _specialty_of_provider
+from ..operators.reports import with_provider_specialty
 from ..sources.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS
 from .common import BatchStore
 
@@ -46,7 +46,8 @@ class MonthlyEncountersStream:
 
     def __init__(self, store: BatchStore, providers: DataFrame, specialties: DataFrame):
         self.store = store
-        self.specialty = _specialty_of_provider(providers, specialties)
+        self.providers = providers
+        self.specialties = specialties
 
     def setup(self) -> None:
         key_fields = [
@@ -61,7 +62,7 @@ class MonthlyEncountersStream:
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        labelled = batch.join(self.specialty, "provider_id").select(
+        labelled = with_provider_specialty(batch, self.providers, self.specialties).select(
             month_start("encounter_date").alias("month_start"), "specialty_name", "encounter_type", "patient_id"
         )
         pairs = labelled.where(F.col("patient_id").isNotNull()).select(*MONTH_KEY, "patient_id").distinct()
