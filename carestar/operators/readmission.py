@@ -38,18 +38,36 @@ def _hour_bucket(ts: F.Column) -> F.Column:
 
 
 def next_visit_after(stays: DataFrame, visits: DataFrame) -> DataFrame:
-    """For each stay (stay_id, patient_id, discharge_date) the earliest visit start after discharge.
+    """For each stay the earliest visit start of its patient after its discharge.
 
-    ``visits`` has (patient_id, encounter_date) with neither NULL.  Returns
-    the stay columns plus ``next_start`` (NULL when there is none).
+    ``stays`` has patient_id and discharge_date (neither NULL) plus any
+    columns to carry; ``visits`` has (patient_id, encounter_date), neither
+    NULL.  Returns the stay rows with ``next_start`` (NULL when there is
+    none).  Four shuffles: the (patient, hour) events, the hour summary, its
+    per-patient running minimum, and the join of the two on (patient, hour).
     """
-    s = stays.select("stay_id", "patient_id", "discharge_date", _hour_bucket(F.col("discharge_date")).alias("_b"))
-    v = visits.select("patient_id", F.col("encounter_date").alias("_t"), _hour_bucket(F.col("encounter_date")).alias("_b"))
+    carried = [c for c in stays.columns if c not in ("patient_id", "discharge_date")]
+    s = stays.select(
+        "patient_id",
+        _hour_bucket(F.col("discharge_date")).alias("_b"),
+        F.col("discharge_date").alias("_t"),
+        F.lit(0).alias("_kind"),
+        F.col("discharge_date"),
+        *carried,
+    )
+    v = visits.select(
+        "patient_id",
+        _hour_bucket(F.col("encounter_date")).alias("_b"),
+        F.col("encounter_date").alias("_t"),
+        F.lit(1).alias("_kind"),
+        F.lit(None).cast("timestamp_ntz").alias("discharge_date"),
+        *[F.lit(None).cast(stays.schema[c].dataType).alias(c) for c in carried],
+    )
 
-    # Earliest visit start in any later hour of the same patient.
+    # Earliest visit start in each (patient, hour), and the earliest one in
+    # any later hour of the same patient.
     hours = (
-        v.groupBy("patient_id", "_b")
-        .agg(F.min("_t").alias("_first"))
+        v.select("patient_id", "_b", F.col("_t").alias("_first"))
         .unionByName(s.select("patient_id", "_b", F.lit(None).cast("timestamp_ntz").alias("_first")))
         .groupBy("patient_id", "_b")
         .agg(F.min("_first").alias("_first"))
@@ -60,23 +78,18 @@ def next_visit_after(stays: DataFrame, visits: DataFrame) -> DataFrame:
     # Earliest visit start later within the discharge's own hour.  Discharges
     # sort before visits at equal times, so a visit at the discharge instant
     # does not count.
-    events = s.select(
-        "patient_id", "_b", F.col("discharge_date").alias("_t"), F.lit(0).alias("_kind"), "stay_id"
-    ).unionByName(v.select("patient_id", "_b", "_t", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("stay_id")))
     same = (
         Window.partitionBy("patient_id", "_b")
         .orderBy(F.col("_t").desc(), F.col("_kind").asc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    next_same = (
-        events.withColumn("_next_same", F.min(F.when(F.col("_kind") == 1, F.col("_t"))).over(same))
+    with_same = (
+        s.unionByName(v)
+        .withColumn("_next_same", F.min(F.when(F.col("_kind") == 1, F.col("_t"))).over(same))
         .where(F.col("_kind") == 0)
-        .select("stay_id", "patient_id", "_b", "_next_same")
     )
-    return (
-        s.join(next_same.select("stay_id", "_next_same"), "stay_id")
-        .join(next_later, ["patient_id", "_b"], "left")
-        .select("stay_id", "patient_id", "discharge_date", F.coalesce("_next_same", "_next_later").alias("next_start"))
+    return with_same.join(next_later, ["patient_id", "_b"], "left").select(
+        *stays.columns, F.coalesce("_next_same", "_next_later").alias("next_start")
     )
 
 
@@ -93,20 +106,12 @@ def readmission_flags_oltp(encounters: DataFrame, days: int = WINDOW_DAYS) -> Da
     visits = encounters.where(F.col("patient_id").isNotNull() & F.col("encounter_date").isNotNull()).select(
         "patient_id", "encounter_date"
     )
-    known = stays.where(F.col("patient_id").isNotNull())
-    found = next_visit_after(known.select(F.col("encounter_id").alias("stay_id"), "patient_id", "discharge_date"), visits)
+    found = next_visit_after(stays.where(F.col("patient_id").isNotNull()), visits)
     limit = F.col("discharge_date") + F.make_dt_interval(F.lit(days))
-    flags = found.select(
-        F.col("stay_id").alias("encounter_id"),
-        F.when(F.col("next_start").isNotNull() & (F.col("next_start") <= limit), 1).otherwise(0).alias("is_readmitted_30d"),
-    )
-    return stays.join(flags, "encounter_id", "left").select(
-        "encounter_id",
-        "patient_id",
-        "provider_id",
-        "discharge_date",
-        F.coalesce("is_readmitted_30d", F.lit(0)).cast("int").alias("is_readmitted_30d"),
-    )
+    flag = F.when(F.col("next_start").isNotNull() & (F.col("next_start") <= limit), 1).otherwise(0)
+    known = found.select("encounter_id", "patient_id", "provider_id", "discharge_date", flag.alias("is_readmitted_30d"))
+    unknown = stays.where(F.col("patient_id").isNull()).withColumn("is_readmitted_30d", F.lit(0))
+    return known.unionByName(unknown).withColumn("is_readmitted_30d", F.col("is_readmitted_30d").cast("int"))
 
 
 def next_date_after(stays: DataFrame, visits: DataFrame) -> DataFrame:
@@ -116,8 +121,7 @@ def next_date_after(stays: DataFrame, visits: DataFrame) -> DataFrame:
     over at most one row per calendar day.
     """
     days = (
-        visits.groupBy("patient_key", F.col("visit_day").alias("_day"))
-        .agg(F.min("visit_day").alias("_first"))
+        visits.select("patient_key", F.col("visit_day").alias("_day"), F.col("visit_day").alias("_first"))
         .unionByName(stays.select("patient_key", F.col("discharge_day").alias("_day"), F.lit(None).cast("date").alias("_first")))
         .groupBy("patient_key", "_day")
         .agg(F.min("_first").alias("_first"))

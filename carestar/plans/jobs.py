@@ -25,7 +25,7 @@ from ..operators import history as H
 from ..operators import incremental as INC
 from ..operators import readmission as RA
 from ..operators import reports as R
-from ..session import new_work_path, work_dir
+from ..session import new_work_path
 from ..sources import generate as G
 from ..sources import warehouse as W
 from ..sources.tables import check_source_schemas, read_source_tables, read_table
@@ -417,13 +417,9 @@ def incremental_load(
     day = day or last_visit_day(s["encounters"])
     prior = INC.restrict_to_day(s, day, include_day=False)
     W.ensure_tables(spark, database, new_work_path(spark, database))
-    prior_wh = build_warehouse(prior)
-    for name in W.WAREHOUSE_TABLES:
-        W.write_table(prior_wh[name], database, name)
+    W.write_warehouse(build_warehouse(prior), database)
     stored = W.read_warehouse(spark, database)
-    after = {name: df.checkpoint() for name, df in INC.apply_day(stored, s, day, DEFAULT_AS_OF).items()}
-    for name, df in after.items():
-        W.write_table(df, database, name)
+    W.write_warehouse(INC.apply_day(stored, s, day, DEFAULT_AS_OF), database, materialise_first=True)
     final = W.read_warehouse(spark, database)
     return INC.fact_in_natural_keys(final, s["encounters"])
 

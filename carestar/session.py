@@ -53,3 +53,16 @@ def work_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared working folder, unique to this run."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks: list, max_workers: int = 4) -> list:
+    """Run independent Spark actions from driver threads so small jobs share the cluster.
+
+    Each task is a function without arguments.  Results come back in task
+    order; the first failure is raised after all tasks have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
