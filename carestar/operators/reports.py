@@ -5,6 +5,11 @@ fact and its dimensions.  All group by label text exactly as stored, so ids
 that share a label merge.  Distinct counts are exact; Spark plans them as a
 two-level aggregation with map-side combining, so a frequent patient or
 code does not land whole in one task.
+
+Broadcast hints go only to the fixed-size lookups (specialties,
+departments, diagnosis and procedure codes), the calendar and the encounter
+types; providers and patients grow with the visits and are left to the
+planner, which broadcasts them only when their measured size is small.
 """
 
 from __future__ import annotations
@@ -97,13 +102,13 @@ def _top(pairs: DataFrame, k: int) -> DataFrame:
 
 def coded_diagnosis_links(encounter_diagnoses: DataFrame, diagnoses: DataFrame) -> DataFrame:
     return encounter_diagnoses.where(F.col("encounter_id").isNotNull()).join(
-        diagnoses.select("diagnosis_id", "icd10_code"), "diagnosis_id"
+        F.broadcast(diagnoses.select("diagnosis_id", "icd10_code")), "diagnosis_id"
     ).select("encounter_id", "icd10_code")
 
 
 def coded_procedure_links(encounter_procedures: DataFrame, procedure_codes: DataFrame) -> DataFrame:
     return encounter_procedures.where(F.col("encounter_id").isNotNull()).join(
-        procedure_codes.select("procedure_id", "cpt_code"), "procedure_id"
+        F.broadcast(procedure_codes.select("procedure_id", "cpt_code")), "procedure_id"
     ).select("encounter_id", "cpt_code")
 
 
@@ -135,8 +140,8 @@ def top_pairs_star(
     Every bridge row belongs to a fact encounter by construction, so the
     fact itself need not be joined.
     """
-    d = bridge_diagnoses.join(dim_diagnosis.select("diagnosis_key", "icd10_code"), "diagnosis_key")
-    p = bridge_procedures.join(dim_procedure.select("procedure_key", "cpt_code"), "procedure_key")
+    d = bridge_diagnoses.join(F.broadcast(dim_diagnosis.select("diagnosis_key", "icd10_code")), "diagnosis_key")
+    p = bridge_procedures.join(F.broadcast(dim_procedure.select("procedure_key", "cpt_code")), "procedure_key")
     pairs = _pair_counts(d.select("encounter_key", "icd10_code"), p.select("encounter_key", "cpt_code"), "encounter_key")
     return _top(pairs, k).select("icd10_code", "cpt_code", "pair_rows", "encounter_count")
 
@@ -165,7 +170,7 @@ def readmission_rate_oltp(flags: DataFrame, providers: DataFrame, specialties: D
 
 
 def readmission_rate_star(flags: DataFrame, dim_specialty: DataFrame) -> DataFrame:
-    labelled = flags.join(dim_specialty.select("specialty_key", "specialty_name"), "specialty_key")
+    labelled = flags.join(F.broadcast(dim_specialty.select("specialty_key", "specialty_name")), "specialty_key")
     return readmission_rate(labelled.select("specialty_name", "is_readmitted_30d"))
 
 
@@ -183,7 +188,7 @@ def revenue_oltp(billing: DataFrame, encounters: DataFrame, providers: DataFrame
 def revenue_star(fact: DataFrame, dim_date: DataFrame, dim_specialty: DataFrame) -> DataFrame:
     """Stored allowed totals and claim counts per encounter month and specialty."""
     joined = _with_encounter_month(fact, dim_date).join(
-        dim_specialty.select("specialty_key", "specialty_name"), "specialty_key"
+        F.broadcast(dim_specialty.select("specialty_key", "specialty_name")), "specialty_key"
     )
     return (
         joined.groupBy("month_start", "specialty_name")
@@ -210,7 +215,7 @@ def monthly_encounters_by_department(
     """Visits and distinct patients per month, the encounter's own department, and type."""
     joined = (
         _with_encounter_month(fact, dim_date)
-        .join(dim_department.select("department_key", "department_name"), "department_key")
+        .join(F.broadcast(dim_department.select("department_key", "department_name")), "department_key")
         .join(F.broadcast(dim_encounter_type), "encounter_type_key")
     )
     return joined.groupBy("month_start", "department_name", F.col("type_name").alias("encounter_type")).agg(
@@ -225,7 +230,7 @@ def _discharged_stays(fact: DataFrame) -> DataFrame:
 def length_of_stay_by_specialty(fact: DataFrame, dim_date: DataFrame, dim_specialty: DataFrame) -> DataFrame:
     """Discharged inpatient stays, bed days and mean stay per encounter month and specialty."""
     joined = _with_encounter_month(_discharged_stays(fact), dim_date).join(
-        dim_specialty.select("specialty_key", "specialty_name"), "specialty_key"
+        F.broadcast(dim_specialty.select("specialty_key", "specialty_name")), "specialty_key"
     )
     return (
         joined.groupBy("month_start", "specialty_name")
