@@ -257,3 +257,52 @@ def encounters_per_month(encounters: DataFrame, k: int = 12) -> DataFrame:
         .orderBy(F.col("month_start").asc_nulls_last())
         .limit(k)
     )
+
+
+def provider_workload(fact: DataFrame, dim_date: DataFrame, dim_provider: DataFrame, dim_specialty: DataFrame) -> DataFrame:
+    """Visits, distinct patients and inpatient bed days per provider and encounter month.
+
+    Bed days sum the length of discharged inpatient stays; open stays add
+    nothing.  The provider dimension grows with the data and is joined
+    without a hint.
+    """
+    bed_days = F.when(F.col("is_inpatient_flag"), F.col("length_of_stay_days"))
+    joined = (
+        _with_encounter_month(fact, dim_date)
+        .join(dim_provider.select("provider_key", "provider_id"), "provider_key")
+        .join(F.broadcast(dim_specialty.select("specialty_key", "specialty_name")), "specialty_key")
+    )
+    return joined.groupBy("month_start", "provider_id", "specialty_name").agg(
+        F.count(F.lit(1)).alias("total_encounters"),
+        F.countDistinct("patient_key").alias("unique_patients"),
+        F.coalesce(F.sum(bed_days), F.lit(0)).cast("long").alias("bed_days"),
+    )
+
+
+def readmission_rate_by_age_group(flags: DataFrame, fact: DataFrame, dim_patient: DataFrame) -> DataFrame:
+    """30-day readmission rate (calendar-date rule) per age group of the stay's patient."""
+    labelled = (
+        flags.join(fact.select("encounter_key", "patient_key"), "encounter_key")
+        .join(dim_patient.select("patient_key", "age_group"), "patient_key")
+        .select(F.col("age_group").alias("specialty_name"), "is_readmitted_30d")
+    )
+    return readmission_rate(labelled).withColumnRenamed("specialty_name", "age_group")
+
+
+def claim_denial_rate(claims: DataFrame, encounters: DataFrame, providers: DataFrame, specialties: DataFrame) -> DataFrame:
+    """Share of current claims denied, per claim month and specialty of the encounter's provider.
+
+    A claim counts as denied when its status, trimmed and upper-cased, is
+    DENIED (the feed spells statuses loosely); only this report normalises
+    the text.  Claims without a known encounter, provider or specialty are
+    left out.
+    """
+    enc_spec = with_provider_specialty(encounters.select("encounter_id", "provider_id"), providers, specialties)
+    joined = claims.select("encounter_id", "claim_date", "claim_status").join(enc_spec, "encounter_id")
+    denied = F.upper(F.trim(F.col("claim_status"))) == "DENIED"
+    grouped = joined.groupBy(month_start("claim_date").alias("month_start"), "specialty_name").agg(
+        F.count(F.lit(1)).alias("claims"), F.count_if(denied).cast("long").alias("denied_claims")
+    )
+    n, r = F.col("claims"), F.col("denied_claims")
+    hundredths = F.call_function("div", r * 20000 + n, n * 2)
+    return grouped.withColumn("denial_rate_pct", (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(5,2)"))

@@ -53,47 +53,58 @@ def source_scan(spark: SparkSession, location: str) -> DataFrame:
 
 
 def date_bounds(spark: SparkSession, location: str) -> DataFrame:
+    """Earliest and latest calendar date among visits, discharges, claims and procedures."""
     s = _src(spark, location)
     return D.date_bounds(s["encounters"], s["billing"], s["encounter_procedures"])
 
 
 def dim_date(spark: SparkSession, location: str) -> DataFrame:
+    """Calendar dimension: one row per day between the data's first and last date."""
     return D.dim_date(date_bounds(spark, location))
 
 
 def dim_encounter_type(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct encounter types, keyed in binary name order."""
     return D.dim_encounter_type(_src(spark, location)["encounters"])
 
 
 def dim_claim_status(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct claim statuses, keyed in binary order."""
     return D.dim_claim_status(_src(spark, location)["billing"])
 
 
 def dim_specialty(spark: SparkSession, location: str) -> DataFrame:
+    """Specialty dimension with dense surrogate keys."""
     return D.dim_specialty(_src(spark, location)["specialties"])
 
 
 def dim_department(spark: SparkSession, location: str) -> DataFrame:
+    """Department dimension with dense surrogate keys."""
     return D.dim_department(_src(spark, location)["departments"])
 
 
 def dim_provider(spark: SparkSession, location: str) -> DataFrame:
+    """Provider dimension keeping natural specialty and department ids."""
     return D.dim_provider(_src(spark, location)["providers"])
 
 
 def dim_diagnosis(spark: SparkSession, location: str) -> DataFrame:
+    """Diagnosis-code dimension with dense surrogate keys."""
     return D.dim_diagnosis(_src(spark, location)["diagnoses"])
 
 
 def dim_procedure(spark: SparkSession, location: str) -> DataFrame:
+    """Procedure-code dimension with dense surrogate keys."""
     return D.dim_procedure(_src(spark, location)["procedure_codes"])
 
 
 def dim_patient(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Patient dimension with the age group on the load date."""
     return D.dim_patient(_src(spark, location)["patients"], as_of)
 
 
 def patient_age(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each patient's age in completed years on the given date."""
     return D.patient_age(_src(spark, location)["patients"], as_of)
 
 
@@ -101,39 +112,48 @@ def patient_age(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_
 
 
 def diagnosis_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Diagnosis link rows per encounter (a stored fact measure)."""
     return L.diagnosis_counts(_src(spark, location)["encounter_diagnoses"])
 
 
 def procedure_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Procedure link rows per encounter (a stored fact measure)."""
     return L.procedure_counts(_src(spark, location)["encounter_procedures"])
 
 
 def billing_rollup(spark: SparkSession, location: str) -> DataFrame:
+    """Claim count and claimed and allowed totals per encounter."""
     return L.billing_rollup(_src(spark, location)["billing"])
 
 
 def stay_measures(spark: SparkSession, location: str) -> DataFrame:
+    """Length of stay in midnights crossed and the inpatient flag of every encounter."""
     return L.stay_measures(_src(spark, location)["encounters"])
 
 
 def fact_encounters(spark: SparkSession, location: str) -> DataFrame:
+    """The encounter fact as the full reload writes it."""
     return _wh(spark, location)["fact_encounters"]
 
 
 def bridge_diagnoses(spark: SparkSession, location: str) -> DataFrame:
+    """The diagnosis bridge as the full reload writes it."""
     return _wh(spark, location)["bridge_encounter_diagnoses"]
 
 
 def bridge_procedures(spark: SparkSession, location: str) -> DataFrame:
+    """The procedure bridge as the full reload writes it."""
     return _wh(spark, location)["bridge_encounter_procedures"]
 
 
 def fact_dropped_encounters(spark: SparkSession, location: str) -> DataFrame:
+    """Encounters the fact leaves out, with the first reason, so silent losses show."""
     s = _src(spark, location)
     return L.fact_dropped_encounters(s["encounters"], s["patients"], s["providers"], s["specialties"], s["departments"])
 
 
 def unknown_member_fact(spark: SparkSession, location: str) -> DataFrame:
+    """Every encounter with dimension keys; unknown references point at key -1."""
     s = _src(spark, location)
     w = build_warehouse(s)
     return L.unknown_member_fact(s["encounters"], w)
@@ -143,34 +163,41 @@ def unknown_member_fact(spark: SparkSession, location: str) -> DataFrame:
 
 
 def monthly_encounters_oltp(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly visits and distinct patients per specialty and type, from the source tables."""
     s = _src(spark, location)
     return R.monthly_encounters_oltp(s["encounters"], s["providers"], s["specialties"])
 
 
 def top_pairs_oltp(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 most common diagnosis and procedure code pairs sharing an encounter, from the source tables."""
     s = _src(spark, location)
     return R.top_pairs_oltp(s["encounter_diagnoses"], s["diagnoses"], s["encounter_procedures"], s["procedure_codes"])
 
 
 def readmission_flags_oltp(spark: SparkSession, location: str) -> DataFrame:
+    """30-day readmission flag of each discharged inpatient stay, by timestamp."""
     return RA.readmission_flags_oltp(_src(spark, location)["encounters"])
 
 
 def readmission_rate_oltp(spark: SparkSession, location: str) -> DataFrame:
+    """30-day readmission rate per specialty, from the source tables."""
     s = _src(spark, location)
     return R.readmission_rate_oltp(RA.readmission_flags_oltp(s["encounters"]), s["providers"], s["specialties"])
 
 
 def revenue_oltp(spark: SparkSession, location: str) -> DataFrame:
+    """Allowed amount and claims per claim month and specialty, from the billing rows."""
     s = _src(spark, location)
     return R.revenue_oltp(s["billing"], s["encounters"], s["providers"], s["specialties"])
 
 
 def revenue_by_claim_status(spark: SparkSession, location: str) -> DataFrame:
+    """Claimed and allowed amounts per claim month and status as stored."""
     return R.revenue_by_claim_status(_src(spark, location)["billing"])
 
 
 def encounters_per_month(spark: SparkSession, location: str) -> DataFrame:
+    """Encounter counts of the first twelve months (spread check)."""
     return R.encounters_per_month(_src(spark, location)["encounters"])
 
 
@@ -178,11 +205,13 @@ def encounters_per_month(spark: SparkSession, location: str) -> DataFrame:
 
 
 def monthly_encounters_star(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly visits and distinct patients per specialty and type, from the star schema."""
     w = _wh(spark, location)
     return R.monthly_encounters_star(w["fact_encounters"], w["dim_date"], w["dim_specialty"], w["dim_encounter_type"])
 
 
 def top_pairs_star(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 most common code pairs, through the fact's two bridges."""
     w = _wh(spark, location)
     return R.top_pairs_star(
         w["bridge_encounter_diagnoses"], w["bridge_encounter_procedures"], w["dim_diagnosis"], w["dim_procedure"]
@@ -190,20 +219,24 @@ def top_pairs_star(spark: SparkSession, location: str) -> DataFrame:
 
 
 def readmission_flags_star(spark: SparkSession, location: str) -> DataFrame:
+    """30-day readmission flag of each discharged inpatient fact row, by calendar date."""
     return RA.readmission_flags_star(_wh(spark, location)["fact_encounters"])
 
 
 def readmission_rate_star(spark: SparkSession, location: str) -> DataFrame:
+    """30-day readmission rate per specialty, from the star schema."""
     w = _wh(spark, location)
     return R.readmission_rate_star(RA.readmission_flags_star(w["fact_encounters"]), w["dim_specialty"])
 
 
 def revenue_star(spark: SparkSession, location: str) -> DataFrame:
+    """Stored allowed totals and claims per encounter month and specialty."""
     w = _wh(spark, location)
     return R.revenue_star(w["fact_encounters"], w["dim_date"], w["dim_specialty"])
 
 
 def monthly_encounters_by_department(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly visits and distinct patients per encounter department and type."""
     w = _wh(spark, location)
     return R.monthly_encounters_by_department(
         w["fact_encounters"], w["dim_date"], w["dim_department"], w["dim_encounter_type"]
@@ -211,16 +244,19 @@ def monthly_encounters_by_department(spark: SparkSession, location: str) -> Data
 
 
 def length_of_stay_by_specialty(spark: SparkSession, location: str) -> DataFrame:
+    """Discharged inpatient stays, bed days and mean stay per month and specialty."""
     w = _wh(spark, location)
     return R.length_of_stay_by_specialty(w["fact_encounters"], w["dim_date"], w["dim_specialty"])
 
 
 def encounters_by_age_group(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Visits and distinct patients per age group and encounter type."""
     w = _wh(spark, location, as_of)
     return R.encounters_by_age_group(w["fact_encounters"], w["dim_patient"], w["dim_encounter_type"])
 
 
 def readmission_model_differences(spark: SparkSession, location: str) -> DataFrame:
+    """Stays whose timestamp and calendar-date readmission flags differ."""
     s = _src(spark, location)
     w = build_warehouse(s)
     return RA.readmission_model_differences(
@@ -229,6 +265,7 @@ def readmission_model_differences(spark: SparkSession, location: str) -> DataFra
 
 
 def load_row_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Row counts of the fact and both bridges of a load."""
     w = _wh(spark, location)
     counts = [
         w[t].agg(F.count(F.lit(1)).alias(name))
@@ -242,6 +279,7 @@ def load_row_counts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def feed(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read one of the two change feeds with its declared schema."""
     return read_table(spark, location, name)
 
 
@@ -249,26 +287,32 @@ def feed(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, location: str) -> DataFrame:
+    """Repeated values of primary, unique and link keys."""
     return C.check_unique(_src(spark, location))
 
 
 def check_not_null(spark: SparkSession, location: str) -> DataFrame:
+    """NULL counts of the columns the warehouse requires."""
     return C.check_not_null(_src(spark, location))
 
 
 def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Child rows whose foreign key matches no parent."""
     return C.check_foreign_keys(_src(spark, location))
 
 
 def check_domains(spark: SparkSession, location: str) -> DataFrame:
+    """Values breaking text lengths or the money range, per limited column."""
     return C.check_domains(_src(spark, location))
 
 
 def load_preflight(spark: SparkSession, location: str) -> DataFrame:
+    """Every condition that would make the load fail, counted, without loading."""
     return C.load_preflight(_src(spark, location))
 
 
 def provider_update_rejects(spark: SparkSession, location: str) -> DataFrame:
+    """Provider change images naming a specialty or department that does not exist."""
     s = _src(spark, location)
     return C.provider_update_rejects(feed(spark, location, "provider_updates"), s["specialties"], s["departments"])
 
@@ -277,6 +321,7 @@ def provider_update_rejects(spark: SparkSession, location: str) -> DataFrame:
 
 
 def current_claims(spark: SparkSession, location: str) -> DataFrame:
+    """Current version of every claim after merging billing with the late claim feed."""
     return CL.current_claims(_src(spark, location)["billing"], feed(spark, location, "claim_feed"))
 
 
@@ -300,12 +345,14 @@ def late_billing_upsert(spark: SparkSession, location: str, database: str = W.DE
 
 
 def scd1_provider_merge(spark: SparkSession, location: str) -> DataFrame:
+    """Provider dimension with change images applied in place (type 1), written and read back."""
     s = _src(spark, location)
     merged = H.scd1_merge(D.dim_provider(s["providers"]), feed(spark, location, "provider_updates"))
     return _stored(spark, merged, "dim_provider_scd1")
 
 
 def scd2_provider_history(spark: SparkSession, location: str) -> DataFrame:
+    """Versioned provider dimension (type 2), written and read back."""
     s = _src(spark, location)
     history = H.scd2_history(s["providers"], feed(spark, location, "provider_updates"))
     return _stored(spark, history, "dim_provider_history")
@@ -315,16 +362,19 @@ def scd2_provider_history(spark: SparkSession, location: str) -> DataFrame:
 
 
 def monthly_unique_patients_approx(spark: SparkSession, location: str) -> DataFrame:
+    """Sketched distinct patients and exact visits per month and specialty."""
     s = _src(spark, location)
     return A.monthly_unique_patients_approx(s["encounters"], s["providers"], s["specialties"])
 
 
 def length_of_stay_quantiles_approx(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate median and 90th percentile stay per specialty."""
     w = _wh(spark, location)
     return A.length_of_stay_quantiles_approx(w["fact_encounters"], w["dim_specialty"])
 
 
 def top_pairs_approx(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate top 20 code pairs, pairing only a sample and then the candidates."""
     s = _src(spark, location)
     return A.top_pairs_approx(s["encounter_diagnoses"], s["diagnoses"], s["encounter_procedures"], s["procedure_codes"])
 
@@ -333,6 +383,7 @@ def top_pairs_approx(spark: SparkSession, location: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, location: str) -> DataFrame:
+    """Rows on which the source-model and star-model reports disagree, per report."""
     s = _src(spark, location)
     w = build_warehouse(s)
     fact = w["fact_encounters"]
@@ -380,15 +431,18 @@ def create_warehouse_schema(spark: SparkSession, location: str, database: str =
 
 
 def full_reload(spark: SparkSession, location: str, database: str = W.DEFAULT_DATABASE, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Validate the source, rebuild all eleven warehouse tables and refresh statistics."""
     return _reload(spark, _src(spark, location), database, as_of)
 
 
 def table_column_stats(spark: SparkSession, location: str, database: str = W.DEFAULT_DATABASE) -> DataFrame:
+    """Full reload, then exact per-column statistics of every warehouse table."""
     _reload(spark, _src(spark, location), database)
     return W.column_stats(W.read_warehouse(spark, database))
 
 
 def table_layout_fact(spark: SparkSession, location: str) -> DataFrame:
+    """Write the fact partitioned by encounter month and sorted by patient and date."""
     fact = _wh(spark, location)["fact_encounters"]
     return W.write_fact_layout(fact, new_work_path(spark, "fact_encounters_by_month"))
 
@@ -437,3 +491,26 @@ def generate_source_data(spark: SparkSession, location: str, seed: int = 42) ->
     out = new_work_path(spark, "generated_source")
     G.write_tables(G.generate_source_data(spark, n, seed), out)
     return scan_tables(read_source_tables(spark, out))
+
+
+# --- further reports ----------------------------------------------------------------
+
+
+def provider_workload(spark: SparkSession, location: str) -> DataFrame:
+    """Visits, distinct patients and bed days per provider and month, from the star schema."""
+    w = _wh(spark, location)
+    return R.provider_workload(w["fact_encounters"], w["dim_date"], w["dim_provider"], w["dim_specialty"])
+
+
+def readmission_rate_by_age_group(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """30-day readmission rate per patient age group on the load date, from the star schema."""
+    w = _wh(spark, location, as_of)
+    fact = w["fact_encounters"]
+    return R.readmission_rate_by_age_group(RA.readmission_flags_star(fact), fact, w["dim_patient"])
+
+
+def claim_denial_rate(spark: SparkSession, location: str) -> DataFrame:
+    """Share of current claims (billing merged with the late feed) denied, per claim month and specialty."""
+    s = _src(spark, location)
+    claims = CL.current_claims(s["billing"], feed(spark, location, "claim_feed"))
+    return R.claim_denial_rate(claims, s["encounters"], s["providers"], s["specialties"])

@@ -721,6 +721,42 @@ LOAD_PREFLIGHT = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
     ]
 ) + "\n) WHERE violations > 0\n"
 
+PROVIDER_WORKLOAD = f"""
+WITH {FACT_CTE}
+SELECT {_month("f.encounter_date")} AS month_start, pv.provider_id, s.specialty_name,
+       count(*) AS total_encounters, count(DISTINCT f.patient_key) AS unique_patients,
+       CAST(coalesce(sum(CASE WHEN f.is_inpatient_flag THEN f.length_of_stay_days END), 0) AS BIGINT) AS bed_days
+FROM fact f JOIN dim_provider pv USING (provider_key) JOIN dim_specialty s USING (specialty_key)
+GROUP BY 1, 2, 3
+"""
+
+READMISSION_RATE_BY_AGE_GROUP = (
+    "WITH "
+    + FACT_CTE
+    + _FLAGS_STAR_CTE
+    + f""",
+labelled AS (
+  SELECT {_age_group("p.date_of_birth")} AS specialty_name, fl.is_readmitted_30d
+  FROM flags fl JOIN fact f ON fl.encounter_key = f.encounter_key JOIN dim_patient p ON f.patient_key = p.patient_key
+)
+SELECT specialty_name AS age_group, inpatient_discharges, readmissions_30d, readmission_rate_pct FROM ("""
+    + _RATE
+    + ")\n"
+)
+
+CLAIM_DENIAL_RATE = (
+    "WITH "
+    + _CURRENT_CLAIMS_CTE
+    + f"""
+SELECT {_month("c.claim_date")} AS month_start, s.specialty_name, count(*) AS claims,
+       count(*) FILTER (WHERE upper(trim(c.claim_status)) = 'DENIED') AS denied_claims,
+       CAST(CAST((20000 * count(*) FILTER (WHERE upper(trim(c.claim_status)) = 'DENIED') + count(*)) // (2 * count(*)) AS DECIMAL(20,0)) / 100 AS DECIMAL(5,2)) AS denial_rate_pct
+FROM current_claims c JOIN encounters e ON c.encounter_id = e.encounter_id
+JOIN {SPECIALTY_OF_PROVIDER} ON e.provider_id = pv.provider_id
+GROUP BY 1, 2
+"""
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "source_scan": SOURCE_SCAN,
     "check_unique": CHECK_UNIQUE,
@@ -779,4 +815,50 @@ REFERENCE_SQL: dict[str, str] = {
     "monthly_encounters_by_department": MONTHLY_ENCOUNTERS_BY_DEPARTMENT,
     "length_of_stay_by_specialty": LENGTH_OF_STAY_BY_SPECIALTY,
     "encounters_by_age_group": ENCOUNTERS_BY_AGE_GROUP,
+    "provider_workload": PROVIDER_WORKLOAD,
+    "readmission_rate_by_age_group": READMISSION_RATE_BY_AGE_GROUP,
+    "claim_denial_rate": CLAIM_DENIAL_RATE,
 }
+
+
+def _multiset_compare(report: str, oltp: str, star: str, cols: list[str]) -> str:
+    """Row counts and one-sided differences of two queries compared as multisets of whole rows."""
+    on = " AND ".join(f"o.{c} IS NOT DISTINCT FROM s.{c}" for c in cols)
+    col_list = ", ".join(cols)
+    return f"""
+SELECT '{report}' AS report,
+  (SELECT count(*) FROM ({oltp})) AS oltp_rows,
+  (SELECT count(*) FROM ({star})) AS star_rows,
+  (SELECT coalesce(sum(greatest(o._n - coalesce(s._n, 0), 0)), 0)
+     FROM (SELECT {col_list}, count(*) AS _n FROM ({oltp}) GROUP BY ALL) o
+     LEFT JOIN (SELECT {col_list}, count(*) AS _n FROM ({star}) GROUP BY ALL) s ON {on}) AS only_oltp,
+  (SELECT coalesce(sum(greatest(s._n - coalesce(o._n, 0), 0)), 0)
+     FROM (SELECT {col_list}, count(*) AS _n FROM ({star}) GROUP BY ALL) s
+     LEFT JOIN (SELECT {col_list}, count(*) AS _n FROM ({oltp}) GROUP BY ALL) o ON {on}) AS only_star
+"""
+
+
+_MONTHLY_COLS = ["month_start", "specialty_name", "encounter_type", "total_encounters", "unique_patients"]
+
+MODEL_COMPARISON = "\nUNION ALL\n".join(
+    [
+        _multiset_compare(
+            "monthly_encounters",
+            MONTHLY_ENCOUNTERS_OLTP,
+            f"SELECT {', '.join(_MONTHLY_COLS)} FROM ({MONTHLY_ENCOUNTERS_STAR})",
+            _MONTHLY_COLS,
+        ),
+        _multiset_compare("top_pairs", TOP_PAIRS_OLTP, TOP_PAIRS_STAR, ["icd10_code", "cpt_code", "pair_rows", "encounter_count"]),
+        _multiset_compare(
+            "readmission_rate",
+            READMISSION_RATE_OLTP,
+            READMISSION_RATE_STAR,
+            ["specialty_name", "inpatient_discharges", "readmissions_30d", "readmission_rate_pct"],
+        ),
+        _multiset_compare(
+            "revenue", REVENUE_OLTP, REVENUE_STAR, ["month_start", "specialty_name", "total_allowed_amount", "total_claims"]
+        ),
+    ]
+)
+
+REFERENCE_SQL["model_comparison"] = MODEL_COMPARISON

@@ -248,6 +248,13 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
 
 WAREHOUSE_TABLES: tuple[str, ...] = tuple(WAREHOUSE_SCHEMAS)
 
+# Tables stored bucketed on a key, so joins and groupings on it need no shuffle.
+# Both bridges are bucketed alike on encounter_key, which no encounter can skew.
+WAREHOUSE_BUCKETS: dict[str, str] = {
+    "bridge_encounter_diagnoses": "encounter_key",
+    "bridge_encounter_procedures": "encounter_key",
+}
+
 # One-line descriptions stored as table comments in the catalog.
 WAREHOUSE_COMMENTS: dict[str, str] = {
     "dim_date": "One row per calendar day with precomputed date parts; plays the encounter, discharge and procedure date roles.",
