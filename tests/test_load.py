@@ -110,3 +110,28 @@ def test_incremental_day_matches_full_reload_and_reapplies_cleanly(spark, scratc
     keys_after = dict(_rows(final["fact_encounters"].select("encounter_id", "encounter_key")))
     assert all(keys_after[e] == k for e, k in keys_before)
     assert sorted(keys_after.values()) == list(range(1, len(keys_after) + 1))
+
+
+def test_fact_layout_reads_back_equal_and_sorted(spark, scratch, small_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from carestar.sources.tables import read_source_tables
+
+    fact = build_warehouse(read_source_tables(spark, small_dir))["fact_encounters"]
+    path = f"{scratch}/fact_layout"
+    months = {r.encounter_month: r.fact_rows for r in W.write_fact_layout(fact, path).collect()}
+    assert sum(months.values()) == fact.count()
+    back = W.read_fact_layout(spark, path)
+    assert back.columns == fact.columns
+    assert _rows(back) == _rows(fact)
+    files = glob.glob(f"{path}/encounter_month=*/*.parquet")
+    assert files
+    for f in files:
+        t = pq.read_table(f, columns=["patient_key", "encounter_date_key"]).to_pylist()
+        keys = [(r["patient_key"], r["encounter_date_key"]) for r in t]
+        assert keys == sorted(keys)
+    # Rewriting replaces the layout instead of adding to it.
+    again = {r.encounter_month: r.fact_rows for r in W.write_fact_layout(fact, path).collect()}
+    assert again == months
