@@ -15,9 +15,10 @@ planner, which broadcasts them only when their measured size is small.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import month_start
+from ..functions.dates import key_to_date, month_start
 
 TOP_PAIRS = 20
 
@@ -306,3 +307,99 @@ def claim_denial_rate(claims: DataFrame, encounters: DataFrame, providers: DataF
     n, r = F.col("claims"), F.col("denied_claims")
     hundredths = F.call_function("div", r * 20000 + n, n * 2)
     return grouped.withColumn("denial_rate_pct", (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(5,2)"))
+
+
+def department_occupancy(fact: DataFrame, dim_department: DataFrame) -> DataFrame:
+    """Midnight census of inpatient beds per department and day, against the department's capacity.
+
+    A discharged inpatient stay occupies a bed on each night from its start
+    date up to the day before its discharge date, so a department's beds
+    summed over its days equal the bed days of its stays.  Open stays and
+    stays discharged on or before their start day occupy no night.
+
+    Instead of expanding every stay into its nights, each stay contributes
+    +1 on its start date and -1 on its discharge date; the deltas are summed
+    per department and date (map-side combined, so a busy department costs
+    one partial row per task and date), and a running sum over each
+    department's dates gives the census.  Only that aggregate, bounded by
+    departments times calendar days, is windowed and expanded into one row
+    per day, from a department's first admission to the night before its
+    last discharge, including empty nights in between.  over_capacity is
+    NULL where the capacity is unknown.
+    """
+    stays = fact.where(
+        F.col("is_inpatient_flag") & F.col("discharge_date_key").isNotNull() & (F.col("length_of_stay_days") > 0)
+    )
+    deltas = stays.select(
+        "department_key",
+        F.explode(
+            F.array(
+                F.struct(key_to_date("encounter_date_key").alias("day"), F.lit(1).alias("delta")),
+                F.struct(key_to_date("discharge_date_key").alias("day"), F.lit(-1).alias("delta")),
+            )
+        ).alias("d"),
+    ).select("department_key", "d.day", "d.delta")
+    per_day = deltas.groupBy("department_key", "day").agg(F.sum("delta").alias("delta"))
+    by_dept = Window.partitionBy("department_key").orderBy("day")
+    census = per_day.select(
+        "department_key",
+        "day",
+        F.sum("delta").over(by_dept.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("occupied_beds"),
+        F.lead("day").over(by_dept).alias("next_day"),
+    ).where(F.col("next_day").isNotNull())
+    days = census.select(
+        "department_key",
+        F.explode(F.sequence(F.col("day"), F.date_sub(F.col("next_day"), 1))).alias("census_date"),
+        F.col("occupied_beds").cast("long").alias("occupied_beds"),
+    )
+    depts = F.broadcast(dim_department.select("department_key", "department_id", "department_name", "capacity"))
+    return days.join(depts, "department_key").select(
+        "department_id",
+        "department_name",
+        "census_date",
+        "occupied_beds",
+        "capacity",
+        (F.col("occupied_beds") > F.col("capacity")).alias("over_capacity"),
+    )
+
+
+def procedure_lag(encounter_procedures: DataFrame, encounters: DataFrame, procedure_codes: DataFrame) -> DataFrame:
+    """How procedures are dated against their visit, per procedure: a data-quality report.
+
+    For each procedure id (with its code) on a known encounter: the rows,
+    those whose lag cannot be known (no procedure date or no visit start),
+    those dated before the visit's start day, those dated after its
+    discharge day, and the least, greatest and mean lag in days from the
+    visit's start day.  Procedure rows naming no known encounter are left
+    out (the orphan checks report them).  The join of procedure rows to
+    visits shuffles both on encounter_id, which no visit can skew; the code
+    lookup is a fixed-size list and is broadcast.
+    """
+    visits = encounters.select(
+        "encounter_id",
+        F.col("encounter_date").cast("date").alias("_start"),
+        F.col("discharge_date").cast("date").alias("_end"),
+    )
+    rows = encounter_procedures.select("encounter_id", "procedure_id", "procedure_date").join(visits, "encounter_id")
+    lag = F.datediff(F.col("procedure_date"), F.col("_start"))
+    grouped = rows.groupBy("procedure_id").agg(
+        F.count(F.lit(1)).alias("procedures"),
+        F.count_if(lag.isNull()).cast("long").alias("undated"),
+        F.count_if(lag < 0).cast("long").alias("before_visit"),
+        F.count_if(F.col("procedure_date") > F.col("_end")).cast("long").alias("after_discharge"),
+        F.min(lag).alias("min_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+        F.avg(lag).alias("mean_lag_days"),
+    )
+    codes = F.broadcast(procedure_codes.select("procedure_id", "cpt_code").distinct())
+    return grouped.join(codes, "procedure_id", "left").select(
+        "procedure_id",
+        "cpt_code",
+        "procedures",
+        "undated",
+        "before_visit",
+        "after_discharge",
+        "min_lag_days",
+        "max_lag_days",
+        "mean_lag_days",
+    )

@@ -514,3 +514,15 @@ def claim_denial_rate(spark: SparkSession, location: str) -> DataFrame:
     s = _src(spark, location)
     claims = CL.current_claims(s["billing"], feed(spark, location, "claim_feed"))
     return R.claim_denial_rate(claims, s["encounters"], s["providers"], s["specialties"])
+
+
+def department_occupancy(spark: SparkSession, location: str) -> DataFrame:
+    """Inpatient beds occupied per department and night against capacity, from the star schema."""
+    w = _wh(spark, location)
+    return R.department_occupancy(w["fact_encounters"], w["dim_department"])
+
+
+def procedure_lag(spark: SparkSession, location: str) -> DataFrame:
+    """Dating of procedures against their visit, per procedure, from the source tables."""
+    s = _src(spark, location)
+    return R.procedure_lag(s["encounter_procedures"], s["encounters"], s["procedure_codes"])

@@ -757,6 +757,47 @@ GROUP BY 1, 2
 """
 )
 
+# Midnight census by expanding every discharged inpatient stay into its nights
+# (start day up to the day before discharge), filled with empty nights over each
+# department's span.
+DEPARTMENT_OCCUPANCY = f"""
+WITH {FACT_CTE},
+stays AS (
+  SELECT department_key, CAST(encounter_date AS DATE) AS s, CAST(discharge_date AS DATE) AS e
+  FROM fact WHERE is_inpatient_flag AND discharge_date IS NOT NULL AND length_of_stay_days > 0
+),
+nights AS (
+  SELECT department_key, CAST(unnest(generate_series(s, e - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS census_date
+  FROM stays
+),
+counts AS (SELECT department_key, census_date, count(*) AS n FROM nights GROUP BY 1, 2),
+span AS (SELECT department_key, min(s) AS lo, max(e) AS hi FROM stays GROUP BY 1),
+days AS (
+  SELECT department_key, CAST(unnest(generate_series(lo, hi - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS census_date
+  FROM span
+)
+SELECT d.department_id, d.department_name, x.census_date, CAST(coalesce(c.n, 0) AS BIGINT) AS occupied_beds,
+       d.capacity, coalesce(c.n, 0) > d.capacity AS over_capacity
+FROM days x
+LEFT JOIN counts c ON x.department_key = c.department_key AND x.census_date = c.census_date
+JOIN dim_department d ON x.department_key = d.department_key
+"""
+
+PROCEDURE_LAG = """
+SELECT ep.procedure_id, pc.cpt_code, count(*) AS procedures,
+       count(*) FILTER (WHERE ep.procedure_date IS NULL OR e.encounter_date IS NULL) AS undated,
+       count(*) FILTER (WHERE ep.procedure_date < CAST(e.encounter_date AS DATE)) AS before_visit,
+       count(*) FILTER (WHERE ep.procedure_date > CAST(e.discharge_date AS DATE)) AS after_discharge,
+       CAST(min(ep.procedure_date - CAST(e.encounter_date AS DATE)) AS INTEGER) AS min_lag_days,
+       CAST(max(ep.procedure_date - CAST(e.encounter_date AS DATE)) AS INTEGER) AS max_lag_days,
+       avg(ep.procedure_date - CAST(e.encounter_date AS DATE)) AS mean_lag_days
+FROM encounter_procedures ep
+JOIN encounters e ON ep.encounter_id = e.encounter_id
+LEFT JOIN (SELECT DISTINCT procedure_id, cpt_code FROM procedure_codes) pc ON ep.procedure_id = pc.procedure_id
+GROUP BY ep.procedure_id, pc.cpt_code
+"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "source_scan": SOURCE_SCAN,
     "check_unique": CHECK_UNIQUE,
@@ -818,6 +859,8 @@ REFERENCE_SQL: dict[str, str] = {
     "provider_workload": PROVIDER_WORKLOAD,
     "readmission_rate_by_age_group": READMISSION_RATE_BY_AGE_GROUP,
     "claim_denial_rate": CLAIM_DENIAL_RATE,
+    "department_occupancy": DEPARTMENT_OCCUPANCY,
+    "procedure_lag": PROCEDURE_LAG,
 }
 
 
