@@ -29,11 +29,16 @@ from .common import BatchStore
 MONTH_KEY = ["month_start", "specialty_name", "encounter_type"]
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows of ``left`` with no row of ``right`` equal on ``cols``, NULL matching NULL."""
+def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
+    """Semi or anti join of ``left`` with ``right`` on ``cols``, NULL matching NULL."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
     cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols])
-    return left.join(r, cond, "left_anti")
+    return left.join(r, cond, how)
+
+
+def _null_safe_anti(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of ``left`` with no row of ``right`` equal on ``cols``, NULL matching NULL."""
+    return _null_safe_join(left, right, cols, "left_anti")
 
 
 class MonthlyEncountersStream:
@@ -42,6 +47,12 @@ class MonthlyEncountersStream:
     A batch stores the (group, patient) pairs it sees for the first time; the
     group's distinct-patient count grows by the number of such pairs.  Late
     visits simply update their old month.
+
+    The stored pairs grow with the stream, so before the batch's pairs are
+    matched against them they are narrowed, map-side, to the groups the
+    batch touches: a broadcast of the batch's distinct groups, which is
+    bounded by months times the fixed specialty and type lists.  Only the
+    pairs of those groups reach the shuffle of the anti join.
     """
 
     def __init__(self, store: BatchStore, providers: DataFrame, specialties: DataFrame):
@@ -66,7 +77,10 @@ class MonthlyEncountersStream:
             month_start("encounter_date").alias("month_start"), "specialty_name", "encounter_type", "patient_id"
         )
         pairs = labelled.where(F.col("patient_id").isNotNull()).select(*MONTH_KEY, "patient_id").distinct()
-        seen = self.store.read("pairs", before=batch_id).select(*MONTH_KEY, "patient_id")
+        touched = F.broadcast(pairs.select(*MONTH_KEY).distinct())
+        seen = _null_safe_join(
+            self.store.read("pairs", before=batch_id).select(*MONTH_KEY, "patient_id"), touched, MONTH_KEY, "left_semi"
+        )
         new_pairs = _null_safe_anti(pairs, seen, MONTH_KEY + ["patient_id"])
         self.store.write("pairs", new_pairs, batch_id)
         stored_pairs = self.store.read("pairs").where(F.col("batch_id") == batch_id).drop("batch_id")
