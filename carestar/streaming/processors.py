@@ -48,11 +48,14 @@ class MonthlyEncountersStream:
     group's distinct-patient count grows by the number of such pairs.  Late
     visits simply update their old month.
 
-    The stored pairs grow with the stream, so before the batch's pairs are
-    matched against them they are narrowed, map-side, to the groups the
-    batch touches: a broadcast of the batch's distinct groups, which is
-    bounded by months times the fixed specialty and type lists.  Only the
-    pairs of those groups reach the shuffle of the anti join.
+    The stored pairs grow with the stream, so a batch reads only the months
+    it touches: each batch's pairs are written sorted by month, and the scan
+    filters on the batch's months (a list bounded by the calendar), which
+    parquet row-group statistics turn into skipped reads.  The rows read are
+    then narrowed, map-side, to the exact groups the batch touches with a
+    broadcast of its distinct groups (bounded by months times the fixed
+    specialty and type lists), so only those pairs reach the shuffle of the
+    anti join.
     """
 
     def __init__(self, store: BatchStore, providers: DataFrame, specialties: DataFrame):
@@ -76,13 +79,17 @@ class MonthlyEncountersStream:
         labelled = with_provider_specialty(batch, self.providers, self.specialties).select(
             month_start("encounter_date").alias("month_start"), "specialty_name", "encounter_type", "patient_id"
         )
-        pairs = labelled.where(F.col("patient_id").isNotNull()).select(*MONTH_KEY, "patient_id").distinct()
+        pairs = labelled.where(F.col("patient_id").isNotNull()).select(*MONTH_KEY, "patient_id").distinct().persist()
+        months = [r.month_start for r in pairs.select("month_start").distinct().collect()]
+        in_months = F.col("month_start").isin([m for m in months if m is not None])
+        if None in months:
+            in_months = in_months | F.col("month_start").isNull()
         touched = F.broadcast(pairs.select(*MONTH_KEY).distinct())
-        seen = _null_safe_join(
-            self.store.read("pairs", before=batch_id).select(*MONTH_KEY, "patient_id"), touched, MONTH_KEY, "left_semi"
-        )
+        stored = self.store.read("pairs", before=batch_id).where(in_months).select(*MONTH_KEY, "patient_id")
+        seen = _null_safe_join(stored, touched, MONTH_KEY, "left_semi")
         new_pairs = _null_safe_anti(pairs, seen, MONTH_KEY + ["patient_id"])
-        self.store.write("pairs", new_pairs, batch_id)
+        self.store.write("pairs", new_pairs.sortWithinPartitions("month_start"), batch_id)
+        pairs.unpersist()
         stored_pairs = self.store.read("pairs").where(F.col("batch_id") == batch_id).drop("batch_id")
         deltas = (
             labelled.select(*MONTH_KEY, F.lit(1).alias("_r"), F.lit(0).alias("_p"))
