@@ -403,3 +403,41 @@ def procedure_lag(encounter_procedures: DataFrame, encounters: DataFrame, proced
         "max_lag_days",
         "mean_lag_days",
     )
+
+
+def claim_lag(claims: DataFrame, encounters: DataFrame, providers: DataFrame, specialties: DataFrame, late_days: int = 30) -> DataFrame:
+    """How long after the visit claims are filed, per claim month and specialty of the encounter's provider.
+
+    The lag is the number of days from the visit's start day to the claim
+    date; a claim is late when the lag exceeds ``late_days``.  Claims whose
+    lag cannot be known (no claim date or no visit start) count in
+    ``claims`` but not in ``dated_claims``.  The late share is in integer
+    hundredths of a percent of the dated claims, rounded half up, and NULL
+    when none is dated.  Claims without a known encounter, provider or
+    specialty are left out.  Every figure is a sum or count, so a busy
+    month or specialty is combined map-side before the shuffle.
+    """
+    visits = encounters.select("encounter_id", "provider_id", F.col("encounter_date").cast("date").alias("_start"))
+    enc_spec = with_provider_specialty(visits, providers, specialties)
+    joined = claims.select("encounter_id", "claim_date").join(enc_spec, "encounter_id")
+    lag = F.datediff(F.col("claim_date"), F.col("_start"))
+    grouped = joined.groupBy(month_start("claim_date").alias("month_start"), "specialty_name").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.count(lag).alias("dated_claims"),
+        F.count_if(lag > late_days).cast("long").alias("late_claims"),
+        F.avg(lag).alias("mean_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+    )
+    n, r = F.col("dated_claims"), F.col("late_claims")
+    hundredths = F.call_function("div", r * 20000 + n, n * 2)
+    share = F.when(n > 0, (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(5,2)"))
+    return grouped.select(
+        "month_start",
+        "specialty_name",
+        "claims",
+        "dated_claims",
+        "late_claims",
+        share.alias("late_share_pct"),
+        "mean_lag_days",
+        "max_lag_days",
+    )

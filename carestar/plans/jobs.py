@@ -526,3 +526,10 @@ def procedure_lag(spark: SparkSession, location: str) -> DataFrame:
     """Dating of procedures against their visit, per procedure, from the source tables."""
     s = _src(spark, location)
     return R.procedure_lag(s["encounter_procedures"], s["encounters"], s["procedure_codes"])
+
+
+def claim_lag(spark: SparkSession, location: str) -> DataFrame:
+    """Days from visit to claim per claim month and specialty, over current claims (billing merged with the late feed)."""
+    s = _src(spark, location)
+    claims = CL.current_claims(s["billing"], feed(spark, location, "claim_feed"))
+    return R.claim_lag(claims, s["encounters"], s["providers"], s["specialties"])

@@ -798,6 +798,24 @@ GROUP BY ep.procedure_id, pc.cpt_code
 """
 
 
+CLAIM_LAG = (
+    "WITH "
+    + _CURRENT_CLAIMS_CTE
+    + f""",
+lagged AS (
+  SELECT c.claim_date, s.specialty_name, c.claim_date - CAST(e.encounter_date AS DATE) AS lag
+  FROM current_claims c JOIN encounters e ON c.encounter_id = e.encounter_id
+  JOIN {SPECIALTY_OF_PROVIDER} ON e.provider_id = pv.provider_id
+)
+SELECT {_month("claim_date")} AS month_start, specialty_name, count(*) AS claims, count(lag) AS dated_claims,
+       count(*) FILTER (WHERE lag > 30) AS late_claims,
+       CASE WHEN count(lag) > 0 THEN CAST(CAST((20000 * count(*) FILTER (WHERE lag > 30) + count(lag)) // (2 * count(lag)) AS DECIMAL(20,0)) / 100 AS DECIMAL(5,2)) END AS late_share_pct,
+       avg(lag) AS mean_lag_days, CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM lagged
+GROUP BY 1, 2
+"""
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "source_scan": SOURCE_SCAN,
     "check_unique": CHECK_UNIQUE,
@@ -861,6 +879,7 @@ REFERENCE_SQL: dict[str, str] = {
     "claim_denial_rate": CLAIM_DENIAL_RATE,
     "department_occupancy": DEPARTMENT_OCCUPANCY,
     "procedure_lag": PROCEDURE_LAG,
+    "claim_lag": CLAIM_LAG,
 }
 
 

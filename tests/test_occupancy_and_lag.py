@@ -1,9 +1,10 @@
-"""Bed census per department and procedure dating, against brute-force counts on hand-built rows."""
+"""Bed census per department, procedure dating and claim lag, against brute-force counts on hand-built rows."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from decimal import Decimal
 
 from carestar.operators import reports as R
 
@@ -102,3 +103,38 @@ def test_procedure_lag_counts_undated_early_and_late_rows(spark):
         300: (None, 1, 0, 0, 0, 0, 0, 0.0),
         None: (None, 1, 0, 0, 1, 1, 1, 1.0),
     }
+
+
+def test_claim_lag_counts_late_claims_per_month_and_specialty(spark):
+    # Made-up visits, providers and claims for the test.
+    encounters = spark.createDataFrame(
+        [
+            (1, 10, dt.datetime(2024, 1, 1, 23, 0)),
+            (2, 10, None),
+            (3, 20, dt.datetime(2024, 1, 5, 8, 0)),
+            (4, 99, dt.datetime(2024, 1, 5, 8, 0)),  # provider not on file
+        ],
+        "encounter_id long, provider_id long, encounter_date timestamp",
+    )
+    providers = spark.createDataFrame([(10, 1), (20, 1)], "provider_id long, specialty_id long")
+    specialties = spark.createDataFrame([(1, "Cardiology")], "specialty_id long, specialty_name string")
+    claims = spark.createDataFrame(
+        [
+            (1, D(2024, 1, 31)),  # lag 30: on time
+            (1, D(2024, 2, 1)),  # lag 31: late
+            (3, D(2024, 2, 20)),  # lag 46: late
+            (3, D(2024, 2, 4)),  # lag 30: on time
+            (3, D(2024, 2, 5)),  # lag 31: late
+            (2, D(2024, 2, 10)),  # visit without a start: undated
+            (1, None),  # no claim date
+            (4, D(2024, 2, 1)),  # unknown provider: left out
+            (7, D(2024, 2, 1)),  # unknown encounter: left out
+        ],
+        "encounter_id long, claim_date date",
+    )
+    got = {r.month_start: tuple(r)[1:] for r in R.claim_lag(claims, encounters, providers, specialties).collect()}
+    assert got == {
+        D(2024, 1, 1): ("Cardiology", 1, 1, 0, Decimal("0.00"), 30.0, 30),
+        D(2024, 2, 1): ("Cardiology", 5, 4, 3, Decimal("75.00"), (31 + 46 + 30 + 31) / 4, 46),
+        None: ("Cardiology", 1, 0, 0, None, None, None),
+    }
