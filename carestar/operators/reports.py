@@ -441,3 +441,34 @@ def claim_lag(claims: DataFrame, encounters: DataFrame, providers: DataFrame, sp
         "mean_lag_days",
         "max_lag_days",
     )
+
+
+def principal_diagnoses(encounter_diagnoses: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """(encounter_id, icd10_code) of each encounter's principal diagnosis.
+
+    The principal diagnosis is the coded diagnosis with the lowest
+    sequence number; when several share that number (sequences repeat in
+    the source), the lowest code wins.  Links without a sequence or without
+    a code are not candidates.  The choice is a ``min`` over (sequence,
+    code) per encounter, combined map-side; the code lookup is a fixed-size
+    list and is broadcast.
+    """
+    coded = (
+        encounter_diagnoses.where(F.col("encounter_id").isNotNull() & F.col("diagnosis_sequence").isNotNull())
+        .join(F.broadcast(diagnoses.select("diagnosis_id", "icd10_code").where(F.col("icd10_code").isNotNull())), "diagnosis_id")
+    )
+    return coded.groupBy("encounter_id").agg(F.min(F.struct("diagnosis_sequence", "icd10_code")).alias("_p")).select(
+        "encounter_id", F.col("_p.icd10_code").alias("icd10_code")
+    )
+
+
+def readmission_rate_by_principal_diagnosis(flags: DataFrame, principal: DataFrame) -> DataFrame:
+    """30-day readmission rate (timestamp rule) per principal diagnosis code of the stay.
+
+    Every flagged stay counts; stays without a principal diagnosis are
+    reported under a NULL code instead of being dropped.
+    """
+    labelled = flags.select("encounter_id", "is_readmitted_30d").join(principal, "encounter_id", "left")
+    return readmission_rate(
+        labelled.select(F.col("icd10_code").alias("specialty_name"), "is_readmitted_30d")
+    ).withColumnRenamed("specialty_name", "icd10_code")

@@ -533,3 +533,11 @@ def claim_lag(spark: SparkSession, location: str) -> DataFrame:
     s = _src(spark, location)
     claims = CL.current_claims(s["billing"], feed(spark, location, "claim_feed"))
     return R.claim_lag(claims, s["encounters"], s["providers"], s["specialties"])
+
+
+def readmission_rate_by_principal_diagnosis(spark: SparkSession, location: str) -> DataFrame:
+    """30-day readmission rate per principal diagnosis code (lowest sequence, then lowest code), from the source tables."""
+    s = _src(spark, location)
+    return R.readmission_rate_by_principal_diagnosis(
+        RA.readmission_flags_oltp(s["encounters"]), R.principal_diagnoses(s["encounter_diagnoses"], s["diagnoses"])
+    )

@@ -816,6 +816,30 @@ GROUP BY 1, 2
 """
 )
 
+READMISSION_RATE_BY_PRINCIPAL_DIAGNOSIS = (
+    "WITH flags AS ("
+    + READMISSION_FLAGS_OLTP
+    + """),
+coded AS (
+  SELECT ed.encounter_id, ed.diagnosis_sequence AS seq, d.icd10_code
+  FROM encounter_diagnoses ed JOIN diagnoses d ON ed.diagnosis_id = d.diagnosis_id
+  WHERE ed.encounter_id IS NOT NULL AND ed.diagnosis_sequence IS NOT NULL AND d.icd10_code IS NOT NULL
+),
+principal AS (
+  SELECT c.encounter_id, min(c.icd10_code) AS icd10_code
+  FROM coded c JOIN (SELECT encounter_id, min(seq) AS seq FROM coded GROUP BY encounter_id) m
+    ON c.encounter_id = m.encounter_id AND c.seq = m.seq
+  GROUP BY c.encounter_id
+),
+labelled AS (
+  SELECT p.icd10_code AS specialty_name, f.is_readmitted_30d
+  FROM flags f LEFT JOIN principal p ON f.encounter_id = p.encounter_id
+)
+SELECT specialty_name AS icd10_code, inpatient_discharges, readmissions_30d, readmission_rate_pct FROM ("""
+    + _RATE
+    + ")\n"
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "source_scan": SOURCE_SCAN,
     "check_unique": CHECK_UNIQUE,
@@ -880,6 +904,7 @@ REFERENCE_SQL: dict[str, str] = {
     "department_occupancy": DEPARTMENT_OCCUPANCY,
     "procedure_lag": PROCEDURE_LAG,
     "claim_lag": CLAIM_LAG,
+    "readmission_rate_by_principal_diagnosis": READMISSION_RATE_BY_PRINCIPAL_DIAGNOSIS,
 }
 
 

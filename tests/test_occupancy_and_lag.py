@@ -1,4 +1,4 @@
-"""Bed census per department, procedure dating and claim lag, against brute-force counts on hand-built rows."""
+"""Bed census, procedure dating, claim lag and principal-diagnosis readmissions, against counts on hand-built rows."""
 
 from __future__ import annotations
 
@@ -138,3 +138,32 @@ def test_claim_lag_counts_late_claims_per_month_and_specialty(spark):
         D(2024, 2, 1): ("Cardiology", 5, 4, 3, Decimal("75.00"), (31 + 46 + 30 + 31) / 4, 46),
         None: ("Cardiology", 1, 0, 0, None, None, None),
     }
+
+
+def test_principal_diagnosis_takes_lowest_sequence_then_lowest_code(spark):
+    # Made-up diagnosis links for the test.
+    links = spark.createDataFrame(
+        [
+            (1, 10, 2),
+            (1, 11, 1),
+            (2, 12, 1),
+            (2, 10, 1),  # repeated sequence: the lower code wins
+            (3, 10, None),  # no sequence: not a candidate
+            (4, 13, 1),  # code is NULL: not a candidate
+            (4, 11, 3),
+            (None, 10, 1),  # no encounter
+        ],
+        "encounter_id long, diagnosis_id long, diagnosis_sequence int",
+    )
+    codes = spark.createDataFrame(
+        [(10, "I10"), (11, "E11.9"), (12, "J18.9"), (13, None)], "diagnosis_id long, icd10_code string"
+    )
+    principal = R.principal_diagnoses(links, codes)
+    assert sorted(tuple(r) for r in principal.collect()) == [(1, "E11.9"), (2, "I10"), (4, "E11.9")]
+    flags = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, 0), (5, 1)], "encounter_id long, is_readmitted_30d int")
+    rates = {r.icd10_code: tuple(r)[1:] for r in R.readmission_rate_by_principal_diagnosis(flags, principal).collect()}
+    assert rates == {
+        "E11.9": (2, 1, Decimal("50.00")),
+        "I10": (1, 0, Decimal("0.00")),
+        None: (2, 2, Decimal("100.00")),
+    }
