@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,16 +37,18 @@ def get_session(master: str | None = None, app_name: str = "carestar", **conf: s
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
-    This is the folder the cluster names in ``spark.checkpoint.dir``.  When
-    the session names none, a folder below the session's table warehouse
-    (``spark.sql.warehouse.dir``, which every executor can reach) is used and
-    registered as the checkpoint folder.  Streaming progress, per-batch
-    outputs and materialised intermediate steps live below it, so they
-    survive the loss of any executor.
+    This is the folder the cluster names in ``spark.checkpoint.dir``.
+    Streaming progress, per-batch outputs and materialised intermediate steps
+    live below it, so they survive the loss of any executor.  A session in one
+    local process may leave it unset and gets a new temporary folder; on a
+    cluster that would lose data, so there it is an error.
     """
     location = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not location:
-        location = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_carestar_work"
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+        location = tempfile.mkdtemp(prefix="run-")
         spark.sparkContext.setCheckpointDir(location)
     return location.rstrip("/")
 
