@@ -37,3 +37,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hash_sample(df: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df`` with their ``draw``, the same ones on every run.
+
+    Rows are chosen by the hash of their values without being moved; repeated
+    rows are chosen together, so whoever collects the result sets a limit.
+    """
+    draw = F.xxhash64(*df.columns)
+    last = df.select(draw.alias("draw")).orderBy("draw").limit(rows).agg(F.max("draw")).first()[0]
+    return df.withColumn("draw", draw).where(F.col("draw") <= F.lit(last).cast("long"))
