@@ -25,10 +25,10 @@ from .quality_classifier import held_out
 SAMPLE = 10_000
 #: Letters of the stems that are counted beside whole words, longest first.
 STEMS = (6, 5, 4)
-#: A word or stem counts when this many texts hold it and its log-odds are so many standard deviations above zero.
-LEAST_TEXTS, LEAST_DEVIATIONS = 5, 4.0
+#: A word or stem counts when this many texts hold it and its log-odds less so many standard deviations reach a least score.
+LEAST_TEXTS, DEVIATIONS, LEAST_SCORE = 5, 2.0, 0.5
 #: Weight of the prior, in texts, and what every other word takes from a passage's score.
-PRIOR, DRIFT = 10.0, 0.1
+PRIOR, DRIFT = 2.0, 0.1
 FOLDS, HELD_OUT = 5, 0
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -81,7 +81,11 @@ def passages(scores: np.ndarray) -> list[tuple[float, int, int]]:
 def evidence(text: str | None, scores: WordScores, decay: float, rate: float) -> tuple[float, float, int]:
     """Summed surprise of a text's significant passages, or that of its best one; also the best score and the words."""
     words = WORD.findall((text or "").lower())
-    found = passages(np.fromiter(map(scores.__getitem__, words), float, len(words)))
+    values = np.fromiter(map(scores.__getitem__, words), float, len(words))
+    for at in np.flatnonzero(values > 0)[::-1]:
+        if at and words[at] == words[at - 1]:  # a word said over and over counts once
+            values[at] = -DRIFT
+    found = passages(values)
     size = max(1, len(words))
     best = max((s for s, _, _ in found), default=0.0)
     surprise = [decay * s - np.log(rate * size) for s, _, _ in found]
@@ -89,37 +93,44 @@ def evidence(text: str | None, scores: WordScores, decay: float, rate: float) ->
 
 
 def word_odds(texts: DataFrame) -> tuple[dict[str, float], float]:
-    """Log-odds of telling words and stems, and the solved decay of clean scores, from rows of (text, toxic)."""
+    """Scores of telling words and stems, and their share of the words in clean texts, from rows of (text, toxic, row).
+
+    The score is the log-odds less its uncertainty, so that chance finds weigh
+    little.  A stem stands for at least two different words.
+    """
     word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))))
     keys = F.array(F.col("word"), *(F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS))
     counts = (
         texts.select("toxic", "row", word.alias("word"))
-        .select("toxic", "row", F.explode(keys).alias("key"))
+        .select("toxic", "row", "word", F.explode(keys).alias("key"))
         .where("key IS NOT NULL")
-        .distinct()
+        .groupBy("toxic", "row", "key")
+        .agg(F.min("word").alias("first"), F.max("word").alias("last"))
         .groupBy("key")
-        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"), (F.min("first") < F.max("last")).alias("several"))
+        .where("several OR NOT endswith(key, '*')")
     )
-    sizes = texts.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
+    clean = 1 - F.col("toxic")
+    sizes = texts.agg(F.sum("toxic").alias("toxic"), F.sum(clean).alias("clean"), F.sum(clean * F.size(F.split("text", r"\s+"))).alias("words")).first()
     if not sizes["toxic"] or not sizes["clean"]:
         return {}, 1.0
     prior = PRIOR * (F.col("toxic") + F.col("clean")) / (sizes["toxic"] + sizes["clean"])
     side = lambda name: F.log((F.col(name) + prior) / (sizes[name] + PRIOR - F.col(name) - prior))
-    deviation = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
+    deviation = F.sqrt(1 / (F.col("toxic") + prior + 0.5) + 1 / (F.col("clean") + prior + 0.5))
     telling = (
         counts.where(F.col("toxic") + F.col("clean") >= LEAST_TEXTS)
-        .withColumn("odds", side("toxic") - side("clean"))
-        .where(F.col("odds") > LEAST_DEVIATIONS * deviation)
+        .withColumn("score", side("toxic") - side("clean") - DEVIATIONS * deviation)
+        .where(F.col("score") > LEAST_SCORE)
         .collect()
     )
-    return {r["key"]: r["odds"] for r in telling}, sum((r["clean"] + 0.5) / sizes["clean"] for r in telling)
+    return {r["key"]: r["score"] for r in telling}, sum(r["clean"] + 0.5 for r in telling) / sizes["words"]
 
 
 def solve_decay(odds: dict[str, float], clean_rate: float) -> float:
     """The decay x > 0 for which exp(x * score) averages one over the words of clean texts."""
     if not odds:
         return 1.0
-    values, share = np.array(list(odds.values())), min(0.01, clean_rate / 100) / len(odds)
+    values, share = np.array(list(odds.values())), min(0.01, clean_rate) / len(odds)
     low, high = 1e-3, 20.0
     for _ in range(60):
         middle = (low + high) / 2
