@@ -280,8 +280,8 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     found = docs.select(F.struct("*").alias("doc"), "text", secret_spans(docs).alias("spans"))
     clean = found.select("doc", F.when(F.size("spans") > 0, cut("text", "spans")).otherwise(F.col("text")).alias("clean"))
-    kept = clean.select("doc.*", "clean").withColumn("text", F.col("clean"))
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    size = F.length("clean").cast(docs.schema["n_chars"].dataType)
+    return clean.select(F.col("doc").withField("text", F.col("clean")).withField("n_chars", size).alias("doc")).select("doc.*")
 
 
 def secret_report(spark: SparkSession, location: str) -> DataFrame:
