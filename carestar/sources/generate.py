@@ -1,28 +1,10 @@
-"""Repeatable synthetic source tables of any size.
-
-Every table is a projection over ``spark.range(1, n + 1)``, so generation is
-spread over the cluster like any scan and needs no driver-side data.
-Random draws are not ``rand()``, whose values depend on the partitioning:
-a draw is the first 8 hex digits of md5("seed:column:id") read as a
-fraction, so the same (n, seed) gives the same rows on any cluster layout,
-and SQL engines with md5 can reproduce them.
-
-Value rules (i is the row id, 1..n, u a uniform draw in [0, 1)):
-
-* specialties, departments, diagnoses, procedures: numbered names and
-  zero-padded codes; floors cycle 1..10, capacities 10..100.
-* patients: 20 first and last names in a cycle, birth dates on consecutive
-  days from 1940-01-01 (cycle of 25,932 days), F for even ids else M.
-* providers: names in a cycle, credentials MD, DO, NP, PA in a cycle, own
-  specialty and department.
-* encounters: patient, provider and department i; Outpatient when
-  i % 100 < 60, Inpatient when < 85, else ER; start on day (i - 1) % 730
-  after 2023-01-01 at a random second of the day.  Discharge after 30-180
-  random minutes (Outpatient), 1-10 hours (ER) or 1-10 days (Inpatient).
-* one diagnosis link per encounter (diagnosis 1 + (37 i - 1) % n), one
-  procedure link (procedure 1 + (53 i - 1) % n, 0-2 days after the start),
-  one claim (50 + 20000 u, allowed (50 + 20000 u')(0.7 + 0.3 u''), dated 0-29
-  days after the start, statuses Paid, Denied, Pending, Adjusted in a cycle).
+"""Invented source tables of any size, for trials and load tests.
+
+The number of visits sets the size.  People grow with it and the four lookup
+tables do not.  Visits, links and claims are drawn for each row from a hash of
+its id, the seed and the name of the draw, so the same call gives the same rows
+on any cluster.  Some patients come very often, every fifth visit follows soon
+on the one before it, and visits carry several links and claims or none.
 """
 
 from __future__ import annotations
@@ -32,174 +14,124 @@ from pyspark.sql import functions as F
 
 from .schemas import SOURCE_SCHEMAS
 
-# Name lists used in a cycle (invented; only their length, 20, matters).
-FIRST_NAMES = (
-    "Ada", "Bram", "Cleo", "Dario", "Esme", "Felix", "Gala", "Hugo", "Iris", "Jonas",
-    "Kira", "Leon", "Mira", "Nico", "Opal", "Pavel", "Quinn", "Rosa", "Silas", "Tova",
-)
-LAST_NAMES = (
-    "Abbott", "Barros", "Calder", "Dumont", "Eriksen", "Fallon", "Garza", "Holm", "Ivers", "Jansen",
-    "Keller", "Lund", "Moreau", "Nakata", "Okafor", "Pryce", "Quint", "Rasmus", "Soto", "Thorne",
-)
-CREDENTIALS = ("MD", "DO", "NP", "PA")
-CLAIM_STATUSES = ("Paid", "Denied", "Pending", "Adjusted")
-
-
-def uniform(seed: int, column: str, id_col: Column | str = "id") -> Column:
-    """A repeatable draw in [0, 1) from md5("seed:column:id")."""
-    ident = F.col(id_col) if isinstance(id_col, str) else id_col
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(column), ident.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
-
-
-def _cycle(values: tuple[str, ...], i: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(v) for v in values]), ((i - 1) % len(values) + 1).cast("int"))
-
-
-def _code(prefix: str, i: Column, n: int) -> Column:
-    width = max(5, len(str(n)))
-    return F.concat(F.lit(prefix), F.lpad(i.cast("string"), width, "0"))
-
-
-def _conform(df: DataFrame, table: str) -> DataFrame:
-    schema = SOURCE_SCHEMAS[table]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def generate_lookups(spark: SparkSession, n: int) -> dict[str, DataFrame]:
-    i = F.col("id")
-    ids = spark.range(1, n + 1)
+BODY_PARTS = ("Heart", "Lung", "Kidney", "Brain", "Bone", "Skin", "Eye", "Ear", "Blood", "Liver", "Stomach", "Joint")
+FIELDS = ("Medicine", "Surgery", "Imaging")
+WINGS = ("North", "East", "South", "West")
+GIVEN_NAMES = ("Anouk", "Bela", "Chiara", "Dov", "Elif", "Farid", "Greta", "Hana", "Ines", "Jiro", "Kofi", "Lena", "Malik")
+FAMILY_NAMES = ("Arslan", "Brandt", "Costa", "Dubois", "Eze", "Ferrari", "Gruber", "Haddad", "Ito", "Jensen", "Kowalski")
+CREDENTIALS = {"MD": 0.6, "NP": 0.2, "PA": 0.15, "DO": 0.05}
+#: Share of visits and mean length in hours of each type.
+VISIT_TYPES = {"Outpatient": (0.62, 1), "Inpatient": (0.2, 90), "ER": (0.15, 5), "Observation": (0.03, 20)}
+CLAIM_STATUSES = {"Paid": 0.7, "Pending": 0.12, "Denied": 0.1, "Adjusted": 0.08}
+DIAGNOSES, PROCEDURES = 2400, 1500
+FIRST_DAY, DAYS = "2022-01-01", 1080
+RETURN_EVERY = 5
+
+
+class Draws:
+    """Repeatable random columns that depend on a seed, a name and the row's id."""
+
+    def __init__(self, seed: int, key: Column):
+        self.seed, self.key = seed, key
+
+    def share(self, name: str, *more: Column) -> Column:
+        """A number in (0, 1)."""
+        hashed = F.xxhash64(F.lit(self.seed), F.lit(name), self.key, *more)
+        return (F.shiftrightunsigned(hashed, 12) + 0.5) / float(2**52)
+
+    def whole(self, name: str, end: Column | int, *more: Column, bias: float = 1.0) -> Column:
+        """A whole number from 0 up to ``end``; a higher bias favours low ones."""
+        return F.floor(F.pow(self.share(name, *more), F.lit(bias)) * end).cast("long")
+
+    def pick(self, name: str, weights: dict[str, float], *more: Column) -> Column:
+        """One of the keys, by weight."""
+        drawn, total, choice = self.share(name, *more), 0.0, None
+        for value, weight in weights.items():
+            total += weight
+            choice = F.when(drawn < total, value) if choice is None else choice.when(drawn < total, value)
+        return choice.otherwise(next(iter(weights)))
+
+    def word(self, name: str, words: tuple[str, ...]) -> Column:
+        return F.element_at(F.array(*map(F.lit, words)), (self.whole(name, len(words)) + 1).cast("int"))
+
+
+def _table(rows: DataFrame, name: str, **columns: Column | str) -> DataFrame:
+    """``rows`` with exactly the declared columns and types of the table."""
+    return rows.select(*((F.col(c) if isinstance(c := columns[f.name], str) else c).cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMAS[name].fields))
+
+
+def lookups(spark: SparkSession) -> dict[str, DataFrame]:
+    """Specialties, departments, diagnoses and procedure codes, as many at every size."""
+    named = lambda names: spark.createDataFrame(list(enumerate(names, start=1)), "id long, name string")
+    codes = lambda count: spark.range(1, count + 1)
+    coded = F.concat(F.char(65 + F.col("id") % 26), F.lpad((F.col("id") % 100).cast("string"), 2, "0"), F.lit("."), (F.col("id") / 260).cast("int"))
     return {
-        "specialties": _conform(
-            ids.select(i.alias("specialty_id"), F.concat(F.lit("Specialty "), i).alias("specialty_name"), _code("SP", i, n).alias("specialty_code")),
-            "specialties",
-        ),
-        "departments": _conform(
-            ids.select(
-                i.alias("department_id"),
-                F.concat(F.lit("Department "), i).alias("department_name"),
-                (1 + (i - 1) % 10).alias("floor"),
-                (10 + (i - 1) % 91).alias("capacity"),
-            ),
-            "departments",
-        ),
-        "diagnoses": _conform(
-            ids.select(i.alias("diagnosis_id"), _code("D", i, n).alias("icd10_code"), F.concat(F.lit("Diagnosis "), i).alias("icd10_description")),
-            "diagnoses",
-        ),
-        "procedure_codes": _conform(
-            ids.select(i.alias("procedure_id"), _code("P", i, n).alias("cpt_code"), F.concat(F.lit("Procedure "), i).alias("cpt_description")),
-            "procedure_codes",
-        ),
+        "specialties": _table(named(f"{part} {field}" for field in FIELDS for part in BODY_PARTS), "specialties", specialty_id="id", specialty_name="name", specialty_code=F.concat(F.upper(F.substring("name", 1, 3)), "id")),
+        "departments": _table(named(f"{wing} {field}" for wing in WINGS for field in FIELDS), "departments", department_id="id", department_name="name", floor=F.col("id") % 5, capacity=12 + 3 * F.col("id")),
+        "diagnoses": _table(codes(DIAGNOSES), "diagnoses", diagnosis_id="id", icd10_code=coded, icd10_description=F.concat(F.lit("Condition "), "id")),
+        "procedure_codes": _table(codes(PROCEDURES), "procedure_codes", procedure_id="id", cpt_code=(F.col("id") * 59 + 10_000).cast("string"), cpt_description=F.concat(F.lit("Treatment "), "id")),
     }
 
 
-def generate_patients(spark: SparkSession, n: int) -> DataFrame:
-    i = F.col("id")
-    return _conform(
-        spark.range(1, n + 1).select(
-            i.alias("patient_id"),
-            _cycle(FIRST_NAMES, i).alias("first_name"),
-            _cycle(LAST_NAMES, i).alias("last_name"),
-            F.date_add(F.lit("1940-01-01").cast("date"), ((i - 1) % 25932).cast("int")).alias("date_of_birth"),
-            F.when(i % 2 == 0, "F").otherwise("M").alias("gender"),
-            F.concat(F.lit("MRN"), F.lpad(i.cast("string"), max(6, len(str(n))), "0")).alias("mrn"),
-        ),
-        "patients",
-    )
-
-
-def generate_providers(spark: SparkSession, n: int) -> DataFrame:
-    i = F.col("id")
-    return _conform(
-        spark.range(1, n + 1).select(
-            i.alias("provider_id"),
-            _cycle(FIRST_NAMES, i).alias("first_name"),
-            _cycle(LAST_NAMES, i).alias("last_name"),
-            _cycle(CREDENTIALS, i).alias("credential"),
-            i.alias("specialty_id"),
-            i.alias("department_id"),
-        ),
-        "providers",
-    )
-
-
-def generate_encounters(spark: SparkSession, n: int, seed: int) -> DataFrame:
-    """Encounters with their start and the type-dependent discharge time."""
-    i = F.col("id")
-    kind = F.when(i % 100 < 60, "Outpatient").when(i % 100 < 85, "Inpatient").otherwise("ER")
-    day = F.date_add(F.lit("2023-01-01").cast("date"), ((i - 1) % 730).cast("int"))
-    start = F.to_timestamp_ntz(day.cast("string")) + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), F.floor(uniform(seed, "start_second") * 86400).cast("decimal(18,6)")
-    )
-    stay = uniform(seed, "stay")
-    discharge = (
-        F.when(kind == "Outpatient", start + F.make_dt_interval(F.lit(0), F.lit(0), (30 + F.floor(stay * 151)).cast("int")))
-        .when(kind == "ER", start + F.make_dt_interval(F.lit(0), (1 + F.floor(stay * 10)).cast("int")))
-        .otherwise(start + F.make_dt_interval((1 + F.floor(stay * 10)).cast("int")))
-    )
-    return _conform(
-        spark.range(1, n + 1).select(
-            i.alias("encounter_id"),
-            (1 + (i - 1) % n).alias("patient_id"),
-            (1 + (i - 1) % n).alias("provider_id"),
-            kind.alias("encounter_type"),
-            start.alias("encounter_date"),
-            discharge.alias("discharge_date"),
-            (1 + (i - 1) % n).alias("department_id"),
-        ),
-        "encounters",
-    )
-
-
-def generate_links(encounters: DataFrame, n: int, seed: int) -> dict[str, DataFrame]:
-    """One diagnosis link, one procedure link and one claim per encounter."""
-    i = F.col("encounter_id")
-    start_day = F.col("encounter_date").cast("date")
-    u1, u2, u3 = uniform(seed, "claim", i), uniform(seed, "allowed_base", i), uniform(seed, "allowed_share", i)
-    claim = F.round((F.lit(50) + F.lit(20000) * u1).cast("decimal(12,4)"), 2)
-    allowed = F.round(((F.lit(50) + F.lit(20000) * u2) * (F.lit(0.7) + F.lit(0.3) * u3)).cast("decimal(14,4)"), 2)
+def people(spark: SparkSession, visits: int, seed: int) -> dict[str, DataFrame]:
+    """A patient for about three visits and a provider for about two hundred."""
+    d = Draws(seed, F.col("id"))
+    names = {"first_name": d.word("given", GIVEN_NAMES), "last_name": d.word("family", FAMILY_NAMES)}
+    born = F.date_sub(F.lit(FIRST_DAY).cast("date"), d.whole("age", 95 * 365, bias=0.8).cast("int"))
     return {
-        "encounter_diagnoses": _conform(
-            encounters.select(
-                i.alias("encounter_diagnosis_id"), i.alias("encounter_id"),
-                (1 + (37 * i - 1) % n).alias("diagnosis_id"), F.lit(1).alias("diagnosis_sequence"),
-            ),
-            "encounter_diagnoses",
-        ),
-        "encounter_procedures": _conform(
-            encounters.select(
-                i.alias("encounter_procedure_id"), i.alias("encounter_id"),
-                (1 + (53 * i - 1) % n).alias("procedure_id"),
-                F.date_add(start_day, ((i - 1) % 3).cast("int")).alias("procedure_date"),
-            ),
-            "encounter_procedures",
-        ),
-        "billing": _conform(
-            encounters.select(
-                i.alias("billing_id"), i.alias("encounter_id"),
-                claim.alias("claim_amount"), allowed.alias("allowed_amount"),
-                F.date_add(start_day, ((i - 1) % 30).cast("int")).alias("claim_date"),
-                _cycle(CLAIM_STATUSES, i).alias("claim_status"),
-            ),
-            "billing",
-        ),
+        "patients": _table(spark.range(1, visits // 3 + 2), "patients", patient_id="id", **names, date_of_birth=born, gender=d.pick("gender", {"F": 0.51, "M": 0.47, "X": 0.02}), mrn=F.concat(F.lit("H"), "id")),
+        "providers": _table(spark.range(1, visits // 200 + 2), "providers", provider_id="id", **names, credential=d.pick("credential", CREDENTIALS), specialty_id=d.whole("specialty", len(BODY_PARTS) * len(FIELDS)) + 1, department_id=d.whole("department", len(WINGS) * len(FIELDS)) + 1),
     }
 
 
-def generate_source_data(spark: SparkSession, n: int, seed: int = 42) -> dict[str, DataFrame]:
-    """The ten source tables with n rows each, repeatable for a given (n, seed)."""
-    encounters = generate_encounters(spark, n, seed)
+def encounters(spark: SparkSession, visits: int, seed: int) -> DataFrame:
+    """Visits; every RETURN_EVERY-th is the patient of the visit before, back within a few weeks of its end."""
+    own, returns = F.col("id"), F.col("id") % RETURN_EVERY == 0
+    d, first = Draws(seed, own), Draws(seed, own - returns.cast("long"))
+    kinds = {name: share for name, (share, _) in VISIT_TYPES.items()}
+
+    def seconds(draws: Draws) -> Column:
+        kind, mean = draws.pick("type", kinds), F.lit(1)
+        for name, (_, hours) in VISIT_TYPES.items():
+            mean = F.when(kind == name, hours).otherwise(mean)
+        return F.ceil(-F.log(draws.share("length")) * mean * 3600)
+
+    later = F.when(returns, seconds(first) + first.whole("gap", 40 * 86400)).otherwise(0)
+    start = F.unix_timestamp(F.lit(FIRST_DAY).cast("date").cast("timestamp")) + first.whole("start", DAYS * 86400) + later
+    moment = lambda second: F.timestamp_seconds(second).cast("timestamp_ntz")
+    return _table(
+        spark.range(1, visits + 1), "encounters", encounter_id="id",
+        patient_id=first.whole("patient", visits // 3 + 1, bias=1.5) + 1, provider_id=d.whole("provider", visits // 200 + 1) + 1, department_id=d.whole("department", len(WINGS) * len(FIELDS)) + 1,
+        encounter_type=d.pick("type", kinds), encounter_date=moment(start), discharge_date=F.when(d.share("open") > 0.01, moment(start + seconds(d))),
+    )
+
+
+def links_and_claims(visits: DataFrame, seed: int) -> dict[str, DataFrame]:
+    """Up to four diagnoses, three procedures and two claims per visit; no code twice in one visit."""
+    d, number = Draws(seed, F.col("encounter_id")), F.col("number")
+    day = F.col("encounter_date").cast("date")
+    stay = F.datediff(F.coalesce("discharge_date", "encounter_date"), "encounter_date") + 1
+
+    def rows(name: str, most: int) -> DataFrame:
+        return visits.withColumn("number", F.explode(F.slice(F.array(*map(F.lit, range(most))), F.lit(1), d.whole(name, most + 1).cast("int")))).withColumn("id", F.col("encounter_id") * most + number)
+
+    #: Numbers of one visit lie a fixed stride apart, less than a full turn in all.
+    code = lambda name, count, most: (d.whole(name, count, bias=3) + number * (1 + d.whole(f"{name} stride", count // most - 1))) % count + 1
+    charged = F.exp(4 + 5 * d.share("charge", number))
     return {
-        **generate_lookups(spark, n),
-        "patients": generate_patients(spark, n),
-        "providers": generate_providers(spark, n),
-        "encounters": encounters,
-        **generate_links(encounters, n, seed),
+        "encounter_diagnoses": _table(rows("diagnoses", 4), "encounter_diagnoses", encounter_diagnosis_id="id", encounter_id="encounter_id", diagnosis_id=code("diagnosis", DIAGNOSES, 4), diagnosis_sequence=number + 1),
+        "encounter_procedures": _table(rows("procedures", 3), "encounter_procedures", encounter_procedure_id="id", encounter_id="encounter_id", procedure_id=code("procedure", PROCEDURES, 3), procedure_date=F.date_add(day, d.whole("procedure day", stay, number).cast("int"))),
+        "billing": _table(rows("claims", 2), "billing", billing_id="id", encounter_id="encounter_id", claim_amount=charged, allowed_amount=charged * (0.3 + 0.7 * d.share("allowed", number)), claim_date=F.date_add(day, (stay + d.whole("claim lag", 60, number, bias=2)).cast("int")), claim_status=d.pick("status", CLAIM_STATUSES, number)),
     }
 
 
+def generate_source_data(spark: SparkSession, visits: int, seed: int = 42) -> dict[str, DataFrame]:
+    """The ten source tables for so many visits, the same ones for the same seed."""
+    made = encounters(spark, visits, seed)
+    return {**lookups(spark), **people(spark, visits, seed), "encounters": made, **links_and_claims(made, seed)}
+
+
 def write_tables(tables: dict[str, DataFrame], location: str) -> None:
     """Write each table as ``<location>/<name>.parquet``, replacing earlier contents."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{name}.parquet")
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{name}.parquet")

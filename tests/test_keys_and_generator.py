@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from carestar.functions.keys import dense_keys
+from carestar.operators.checks import load_preflight
+from carestar.operators.readmission import readmission_flags_oltp
 from carestar.sources.generate import generate_source_data
 
 
@@ -27,22 +29,21 @@ def test_generated_tables_repeat_for_a_seed_on_any_layout(spark):
     b = generate_source_data(spark, 500, seed=7)
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     for name in a:
-        assert sorted(a[name].collect()) == sorted(b[name].repartition(5).collect()), name
-        assert a[name].count() == 500
+        assert sorted(a[name].collect(), key=str) == sorted(b[name].repartition(5).collect(), key=str), name
     c = generate_source_data(spark, 500, seed=8)
     assert sorted(a["billing"].collect()) != sorted(c["billing"].collect())
 
 
-def test_generated_values_follow_their_rules(spark):
-    t = generate_source_data(spark, 1000, seed=1)
-    mix = {r.encounter_type: r["count"] for r in t["encounters"].groupBy("encounter_type").count().collect()}
-    assert mix == {"Outpatient": 600, "Inpatient": 250, "ER": 150}
-    stays = t["encounters"].select(
-        "encounter_type", ((F.unix_micros(F.col("discharge_date").cast("timestamp")) - F.unix_micros(F.col("encounter_date").cast("timestamp"))) / 60e6).alias("m")
-    )
-    bounds = {r.encounter_type: (r.lo, r.hi) for r in stays.groupBy("encounter_type").agg(F.min("m").alias("lo"), F.max("m").alias("hi")).collect()}
-    assert 30 <= bounds["Outpatient"][0] and bounds["Outpatient"][1] <= 180
-    assert 60 <= bounds["ER"][0] and bounds["ER"][1] <= 600
-    assert 1440 <= bounds["Inpatient"][0] and bounds["Inpatient"][1] <= 14400
-    money = t["billing"].agg(F.min("claim_amount"), F.max("claim_amount")).first()
-    assert 50 <= money[0] and money[1] < 20050
+def test_generated_tables_load_and_hold_readmissions(spark):
+    tables = generate_source_data(spark, 3000, seed=1)
+    assert load_preflight(tables).count() == 0
+    flags = readmission_flags_oltp(tables["encounters"])
+    assert flags.where("is_readmitted_30d = 1").count() > 20
+    assert tables["encounters"].groupBy("patient_id").count().agg(F.max("count")).first()[0] > 10
+
+
+def test_generated_lookups_keep_their_size_and_code_lengths(spark):
+    small, large = generate_source_data(spark, 100), generate_source_data(spark, 10**9)
+    for name in ("specialties", "departments", "diagnoses", "procedure_codes"):
+        assert sorted(small[name].collect()) == sorted(large[name].collect())
+    assert large["diagnoses"].agg(F.max(F.length("icd10_code"))).first()[0] <= 10
