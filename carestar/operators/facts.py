@@ -217,6 +217,14 @@ def fact_dropped_encounters(
     return joined.select("encounter_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def with_unique_pairs(bridge: DataFrame, key: str) -> DataFrame:
+    """The bridge itself; raises ValueError when an encounter has one ``key`` twice."""
+    repeated = bridge.groupBy("encounter_key", key).count().where("count > 1").limit(1).collect()
+    if repeated:
+        raise ValueError(f"repeated pair in the bridge, e.g. encounter_key {repeated[0][0]}, {key} {repeated[0][1]}")
+    return bridge
+
+
 def with_unknown_member(dim: DataFrame, key: str, fill: dict[str, object] | None = None) -> DataFrame:
     """Add the unknown member, key -1, that unmatched references point at."""
     fill = fill or {}

@@ -3,8 +3,8 @@
 Every job reads the source tables from ``location`` with their declared
 types and returns a DataFrame; jobs that store tables also write them (into
 the shared working folder of the session, see :mod:`carestar.session`).
-Star-model reports build the warehouse from the source tables lazily, exactly
-as the full reload writes it.
+Star-model reports read a stored warehouse, written on first use and kept while
+the source files stay the same.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from ..sources import generate as G
 from ..sources import warehouse as W
 from ..sources.tables import check_source_schemas, read_source_tables, read_table
 from ..sources.tables import source_scan as scan_tables
-from .warehouse import DEFAULT_AS_OF, build_warehouse
+from .warehouse import DEFAULT_AS_OF, DIMENSION_TABLES, build_warehouse, stored_warehouse
 
 
 def _src(spark: SparkSession, location: str) -> Mapping[str, DataFrame]:
@@ -38,7 +38,7 @@ def _src(spark: SparkSession, location: str) -> Mapping[str, DataFrame]:
 
 
 def _wh(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF) -> Mapping[str, DataFrame]:
-    return build_warehouse(_src(spark, location), as_of)
+    return stored_warehouse(spark, location, as_of)
 
 
 # --- sources -----------------------------------------------------------------
@@ -132,18 +132,18 @@ def stay_measures(spark: SparkSession, location: str) -> DataFrame:
 
 
 def fact_encounters(spark: SparkSession, location: str) -> DataFrame:
-    """The encounter fact as the full reload writes it."""
+    """Write the encounter fact and read it back."""
     return _wh(spark, location)["fact_encounters"]
 
 
 def bridge_diagnoses(spark: SparkSession, location: str) -> DataFrame:
-    """The diagnosis bridge as the full reload writes it."""
-    return _wh(spark, location)["bridge_encounter_diagnoses"]
+    """Write the diagnosis bridge and read it back; a repeated pair fails the load."""
+    return L.with_unique_pairs(_wh(spark, location)["bridge_encounter_diagnoses"], "diagnosis_key")
 
 
 def bridge_procedures(spark: SparkSession, location: str) -> DataFrame:
-    """The procedure bridge as the full reload writes it."""
-    return _wh(spark, location)["bridge_encounter_procedures"]
+    """Write the procedure bridge and read it back; a repeated pair fails the load."""
+    return L.with_unique_pairs(_wh(spark, location)["bridge_encounter_procedures"], "procedure_key")
 
 
 def fact_dropped_encounters(spark: SparkSession, location: str) -> DataFrame:
@@ -153,10 +153,14 @@ def fact_dropped_encounters(spark: SparkSession, location: str) -> DataFrame:
 
 
 def unknown_member_fact(spark: SparkSession, location: str) -> DataFrame:
-    """Every encounter with dimension keys; unknown references point at key -1."""
-    s = _src(spark, location)
-    w = build_warehouse(s)
-    return L.unknown_member_fact(s["encounters"], w)
+    """Write every encounter with dimension keys, and dimensions with a member -1 that unknown references point at."""
+    folder = new_work_path(spark, "unknown_member")
+    warehouse = _wh(spark, location)
+    for name in DIMENSION_TABLES:
+        L.with_unknown_member(warehouse[name], warehouse[name].columns[0]).write.parquet(f"{folder}/{name}")
+    fact = L.unknown_member_fact(_src(spark, location)["encounters"], warehouse)
+    fact.write.parquet(f"{folder}/fact_encounters")
+    return spark.read.schema(fact.schema).parquet(f"{folder}/fact_encounters")
 
 
 # --- reports on the source model -----------------------------------------------

@@ -1,8 +1,10 @@
 """The star warehouse as a set of DataFrames built from the ten source tables.
 
-``build_warehouse`` returns lazy DataFrames; nothing is written.  The full
-reload in :mod:`carestar.sources.warehouse` writes these same frames, layer
-by layer, and reads each layer back before building the next one.
+``build_warehouse`` returns lazy DataFrames.  ``stored_warehouse`` writes each
+table when it is first used, builds the next layer from what was written, and
+serves all later reports from there while the source files stay the same.  The
+full reload in :mod:`carestar.sources.warehouse` writes the same frames as
+catalog tables.
 """
 
 from __future__ import annotations
@@ -10,10 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterator, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import dimensions as D
 from ..operators import facts as L
+from ..session import new_work_path
+from ..sources.tables import read_source_tables
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
@@ -69,16 +74,59 @@ def build_fact(src: Mapping[str, DataFrame], dims: Mapping[str, DataFrame], keys
     )
 
 
-def build_warehouse(src: Mapping[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF) -> LazyFrames:
-    """All eleven warehouse tables, keyed by table name, each built when first used."""
-    dims = build_dimensions(src, as_of)
+def build_warehouse(
+    src: Mapping[str, DataFrame],
+    as_of: dt.date = DEFAULT_AS_OF,
+    keep: Callable[[str, DataFrame], DataFrame] | None = None,
+) -> LazyFrames:
+    """All eleven warehouse tables, keyed by table name, each built when first used.
+
+    ``keep`` may store a table and return it as read back; layers above are
+    then built from the stored one.
+    """
+    kept = keep or (lambda name, df: df)
+    built = build_dimensions(src, as_of)
+    dims = LazyFrames({name: (lambda n=name: kept(n, built[n])) for name in DIMENSION_TABLES})
     builders: dict[str, Callable[[], DataFrame]] = {name: (lambda n=name: dims[n]) for name in DIMENSION_TABLES}
-    keys = LazyFrames({"keys": lambda: L.fact_keys(src["encounters"], dims)})
-    builders["fact_encounters"] = lambda: build_fact(src, dims, keys["keys"])
-    builders["bridge_encounter_diagnoses"] = lambda: L.bridge_diagnoses(
-        src["encounter_diagnoses"], keys["keys"], dims["dim_diagnosis"]
+    lazy_keys = LazyFrames({"keys": lambda: L.fact_keys(src["encounters"], dims)})
+    fact = LazyFrames({"fact": lambda: kept("fact_encounters", build_fact(src, dims, lazy_keys["keys"]))})
+    keys = (lambda: fact["fact"]) if keep else (lambda: lazy_keys["keys"])
+    builders["fact_encounters"] = lambda: fact["fact"]
+    builders["bridge_encounter_diagnoses"] = lambda: kept(
+        "bridge_encounter_diagnoses", L.bridge_diagnoses(src["encounter_diagnoses"], keys(), dims["dim_diagnosis"])
     )
-    builders["bridge_encounter_procedures"] = lambda: L.bridge_procedures(
-        src["encounter_procedures"], keys["keys"], dims["dim_procedure"]
+    builders["bridge_encounter_procedures"] = lambda: kept(
+        "bridge_encounter_procedures", L.bridge_procedures(src["encounter_procedures"], keys(), dims["dim_procedure"])
     )
     return LazyFrames(builders)
+
+
+def source_version(src: Mapping[str, DataFrame]) -> int:
+    """A number that changes when any file of the source tables is added, removed or rewritten."""
+    files = None
+    for df in src.values():
+        own = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        files = own if files is None else files.union(own)
+    return files.agg(F.expr("coalesce(bit_xor(xxhash64(*)), 0)")).first()[0]
+
+
+_STORED: dict[tuple[str, str, dt.date], tuple[int, LazyFrames]] = {}
+
+
+def stored_warehouse(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF) -> LazyFrames:
+    """The warehouse of the tables at ``location``, written below the shared working folder.
+
+    A table is written once per session and set of source files.  A changed
+    file makes the next call start a new warehouse in a new folder.
+    """
+    src = read_source_tables(spark, location)
+    key, version = (spark.sparkContext.applicationId, location, as_of), source_version(src)
+    if key not in _STORED or _STORED[key][0] != version:
+        folder = new_work_path(spark, "warehouse")
+
+        def keep(name: str, df: DataFrame) -> DataFrame:
+            df.write.parquet(f"{folder}/{name}")
+            return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+        _STORED[key] = (version, build_warehouse(src, as_of, keep))
+    return _STORED[key][1]
