@@ -6,11 +6,8 @@
 * Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``),
   which return a value present in the data within a rank error of
   1 / accuracy.
-* Top pairs count encounters from a deterministic hash sample of encounters,
-  sized from the number of encounters so that the sampling error stays
-  within the requested bound with high probability, and then count the
-  best candidates exactly over the whole link tables, restricted to the
-  candidate codes.
+* Top pairs come from a mergeable frequent-items sketch over every distinct
+  pair of every encounter, so no table of all pairs is built or shuffled.
 """
 
 from __future__ import annotations
@@ -19,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
-from .reports import _pair_counts, coded_diagnosis_links, coded_procedure_links, with_provider_specialty
+from .reports import coded_diagnosis_links, coded_procedure_links, with_provider_specialty
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
+TRACKED_PAIRS = 200_000
 
 
 def monthly_unique_patients_approx(
@@ -61,56 +59,27 @@ def length_of_stay_quantiles_approx(
     )
 
 
-def sample_rate(encounters_with_pairs: int, error_fraction: float = 0.001, sigmas: float = 4.0) -> float:
-    """Bernoulli rate keeping the count error below ``error_fraction`` x N with ``sigmas`` confidence.
-
-    A pair count c estimated from a rate-p sample has standard deviation at
-    most sqrt(c / p) <= sqrt(N / p); requiring sigmas x that to stay below
-    error_fraction x N gives p >= sigmas^2 / (error_fraction^2 x N).
-    """
-    if encounters_with_pairs <= 0:
-        return 1.0
-    return min(1.0, sigmas**2 / (error_fraction**2 * encounters_with_pairs))
-
-
 def top_pairs_approx(
     encounter_diagnoses: DataFrame,
     diagnoses: DataFrame,
     encounter_procedures: DataFrame,
     procedure_codes: DataFrame,
     k: int = 20,
-    candidates: int = 200,
-    error_fraction: float = 0.001,
+    tracked: int = TRACKED_PAIRS,
 ) -> DataFrame:
-    """Top k code pairs by encounters, counting pairs only on a sample and then for candidates.
+    """Top k code pairs by encounters, from a sketch over all encounters' distinct pairs.
 
-    1. N, the encounters with at least one coded diagnosis and procedure,
-       comes from two semi-joined distinct counts (no pairing).
-    2. Encounters are sampled by a hash of their id at the rate from
-       ``sample_rate``; pairs of the sample give scaled estimates, and the
-       ``candidates`` best pairs are kept.
-    3. The candidate pairs are counted exactly: links are filtered to the
-       candidate codes (at most ``candidates`` of each, broadcast), paired per
-       encounter, and restricted to the candidate pairs.
-    The k best exact candidates are returned as est_encounters.
+    A count is off by at most 3.5 / ``tracked`` of all pairs counted, which is
+    under a thousandth of the encounters while these have fewer than fifty
+    distinct pairs on average.  Pairs with a NULL code count like others.
     """
-    d = coded_diagnosis_links(encounter_diagnoses, diagnoses)
-    p = coded_procedure_links(encounter_procedures, procedure_codes)
-    with_both = d.select("encounter_id").distinct().join(p.select("encounter_id").distinct(), "encounter_id")
-    n = with_both.count()
-    rate = sample_rate(n, error_fraction)
-    order = [F.col("encounter_count").desc(), F.col("icd10_code").asc_nulls_last(), F.col("cpt_code").asc_nulls_last()]
-    if rate >= 1.0:
-        exact_all = _pair_counts(d, p, "encounter_id")
-        return exact_all.orderBy(*order).limit(k).select(
-            "icd10_code", "cpt_code", F.col("encounter_count").alias("est_encounters")
-        )
-    keep = F.pmod(F.xxhash64("encounter_id"), F.lit(2**31)) < F.lit(int(rate * 2**31))
-    sampled = _pair_counts(d.where(keep), p.where(keep), "encounter_id")
-    shortlist = sampled.orderBy(F.col("encounter_count").desc(), "icd10_code", "cpt_code").limit(candidates)
-    icd = F.broadcast(shortlist.select("icd10_code").distinct())
-    cpt = F.broadcast(shortlist.select("cpt_code").distinct())
-    exact = _pair_counts(d.join(icd, "icd10_code", "left_semi"), p.join(cpt, "cpt_code", "left_semi"), "encounter_id")
-    exact = exact.join(F.broadcast(shortlist.select("icd10_code", "cpt_code")), ["icd10_code", "cpt_code"], "left_semi")
-    return exact.orderBy(*order).limit(k).select("icd10_code", "cpt_code", F.col("encounter_count").alias("est_encounters"))
-
+    d = coded_diagnosis_links(encounter_diagnoses, diagnoses).distinct()
+    p = coded_procedure_links(encounter_procedures, procedure_codes).distinct()
+    pairs = d.join(p, "encounter_id").select(F.to_json(F.struct("icd10_code", "cpt_code")).alias("pair"))
+    found = pairs.agg(F.expr(f"approx_top_k(pair, {k}, {tracked})").alias("top")).select(F.inline("top"))
+    codes = F.from_json("item", "icd10_code string, cpt_code string")
+    return (
+        found.select(codes.alias("codes"), F.col("count").alias("est_encounters"))
+        .select("codes.icd10_code", "codes.cpt_code", "est_encounters")
+        .orderBy(F.col("est_encounters").desc(), F.col("icd10_code").asc_nulls_last(), F.col("cpt_code").asc_nulls_last())
+    )

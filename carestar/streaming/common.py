@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,11 +53,24 @@ class BatchStore:
 
     def init(self, name: str, schema: T.StructType) -> None:
         """Create the output with its schema (an empty batch -1) unless it exists."""
-        empty = self.spark.createDataFrame([], schema)
+        self.once(f"{name}_created", lambda: self.write(name, self.spark.createDataFrame([], schema), -1))
+
+    def once(self, step: str, work: Callable[[], None]) -> None:
+        """Do ``work`` unless an earlier run finished it.
+
+        A finished step leaves a record with one row, written after the work.
+        A stop in between leaves none, and the work is done again from the
+        start.  Any error but a missing record is raised.
+        """
+        record = self.path(f"_steps/{step}")
         try:
-            self.spark.read.parquet(self.path(name)).schema
-        except Exception:
-            self.write(name, empty, -1)
+            if self.spark.read.schema("done boolean").parquet(record).count():
+                return
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        work()
+        self.spark.range(1).selectExpr("true AS done").write.mode("overwrite").parquet(record)
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.warehouse import build_warehouse
+from ..plans.warehouse import stored_warehouse
 from ..session import new_work_path
 from ..sources.tables import read_source_tables
 from .common import BatchStore, run_available, stream_table
@@ -54,7 +54,9 @@ def provider_dimension_stream(
     proc = ProviderHistoryStream(store, s["providers"])
     proc.setup()
     run_available(stream_table(spark, location, "provider_updates", max_files_per_trigger), proc, store.path("_progress"))
-    return proc.result()
+    dimension = proc.result()
+    dimension.write.mode("overwrite").parquet(store.path("dim_provider"))
+    return spark.read.schema(dimension.schema).parquet(store.path("dim_provider"))
 
 
 def claim_feed_stream_upsert(
@@ -62,19 +64,19 @@ def claim_feed_stream_upsert(
 ) -> DataFrame:
     """Claim totals of the stored fact kept current from the streamed claim feed.
 
-    The fact of a full load is stored once in the state folder; the stream
-    then maintains its claim measures.
+    The fact of a full load is stored once in the state folder.  The stream
+    maintains its claim measures, and each run ends by writing the fact with
+    the current ones to ``fact_current``.
     """
     s = read_source_tables(spark, location)
     store = _store(spark, state, "claim_feed_stream")
     fact_path = store.path("fact_encounters")
-    try:
-        spark.read.parquet(fact_path).schema
-    except Exception:
-        build_warehouse(s)["fact_encounters"].write.mode("overwrite").parquet(fact_path)
+    store.once("fact_stored", lambda: stored_warehouse(spark, location)["fact_encounters"].write.mode("overwrite").parquet(fact_path))
     proc = ClaimFeedStream(store, spark.read.parquet(fact_path), s["billing"])
     proc.setup()
     run_available(stream_table(spark, location, "claim_feed", max_files_per_trigger), proc, store.path("_progress"))
-    return proc.current_fact().select(
+    current_path = store.path("fact_current")
+    proc.current_fact().write.mode("overwrite").parquet(current_path)
+    return spark.read.parquet(current_path).select(
         "encounter_id", F.col("claim_count").cast("int"), "total_claim_amount", "total_allowed_amount"
     )

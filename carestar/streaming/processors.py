@@ -122,8 +122,10 @@ class ReadmissionStream:
     discharged within 30 days before one of the new visits, and the flags of
     the new stays themselves.  The batch recomputes the flags of its
     patients' stays discharged from 30 days before the patient's earliest new
-    row onward, from all rows seen so far.  Flags only ever use more visits
-    in later batches, so the latest flag per stay is the right one.
+    row onward, from all rows seen so far.  Stays discharged earlier are read
+    as possible returns only: the visits that decide their own flags may lie
+    before the cutoff, so their stored flags stand.  Flags only ever use more
+    visits in later batches, so the latest flag per stay is the right one.
     """
 
     def __init__(self, store: BatchStore):
@@ -162,7 +164,8 @@ class ReadmissionStream:
             .where((F.col("encounter_date") >= cutoff) | (F.col("discharge_date") >= cutoff))
             .select(*VISIT_COLUMNS)
         )
-        flags = readmission_flags_oltp(history).unionByName(
+        recent = readmission_flags_oltp(history).join(earliest, "patient_id").where(F.col("discharge_date") >= cutoff).drop("_lo")
+        flags = recent.unionByName(
             readmission_flags_oltp(new.where(F.col("patient_id").isNull()))
         )
         self.store.write("flags", flags, batch_id)

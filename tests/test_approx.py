@@ -59,33 +59,15 @@ def test_length_of_stay_quantiles_meet_rank_bounds(spark, medium_dir):
             assert sum(1 for y in v if y <= x) >= (q - 0.01) * n
 
 
-def test_sampled_top_pairs_find_the_heavy_pairs(spark, medium_dir):
+def test_sketched_top_pairs_keep_their_bounds_with_null_codes(spark, medium_dir):
     s = read_source_tables(spark, medium_dir)
-    args = (s["encounter_diagnoses"], s["diagnoses"], s["encounter_procedures"], s["procedure_codes"])
-    exact = R.top_pairs_oltp(*args, k=1000).collect()
-    counts = {(r.icd10_code, r.cpt_code): r.encounter_count for r in exact}
-    n = (
-        R.coded_diagnosis_links(s["encounter_diagnoses"], s["diagnoses"]).select("encounter_id").distinct()
-        .join(R.coded_procedure_links(s["encounter_procedures"], s["procedure_codes"]).select("encounter_id").distinct(), "encounter_id")
-        .count()
-    )
-    # A coarse error fraction forces the sampling path on this small table set.
-    fraction = 0.05
-    assert A.sample_rate(n, fraction) < 1.0
-    got = A.top_pairs_approx(*args, error_fraction=fraction).collect()
-    e = fraction * n
-    assert len(got) <= 20
-    assert [r.est_encounters for r in got] == sorted((r.est_encounters for r in got), reverse=True)
-    for r in got:
-        assert abs(r.est_encounters - counts[(r.icd10_code, r.cpt_code)]) <= e
+    blank = F.when(F.col("diagnosis_id") % 7 > 0, F.col("icd10_code"))
+    args = (s["encounter_diagnoses"], s["diagnoses"].withColumn("icd10_code", blank), s["encounter_procedures"], s["procedure_codes"])
+    counts = {(r.icd10_code, r.cpt_code): r.encounter_count for r in R.top_pairs_oltp(*args, k=1000).collect()}
+    n = args[0].select("encounter_id").intersect(args[2].select("encounter_id")).count()
+    got = {(r.icd10_code, r.cpt_code): r.est_encounters for r in A.top_pairs_approx(*args).collect()}
+    assert len(got) == 20 and any(icd is None for icd, _ in got)
+    assert list(got.values()) == sorted(got.values(), reverse=True)
+    assert all(abs(estimate - counts[pair]) <= 0.001 * n for pair, estimate in got.items())
     twentieth = sorted(counts.values(), reverse=True)[19]
-    returned = {(r.icd10_code, r.cpt_code) for r in got}
-    assert all(p in returned for p, c in counts.items() if c > twentieth + 2 * e)
-
-
-def test_exact_path_equals_exact_top_pairs(spark, small_dir):
-    s = read_source_tables(spark, small_dir)
-    args = (s["encounter_diagnoses"], s["diagnoses"], s["encounter_procedures"], s["procedure_codes"])
-    exact = [(r.icd10_code, r.cpt_code, r.encounter_count) for r in R.top_pairs_oltp(*args).collect()]
-    got = [tuple(r) for r in A.top_pairs_approx(*args).collect()]
-    assert sorted(c for *_, c in got) == sorted(c for *_, c in exact)
+    assert all(pair in got for pair, count in counts.items() if count > twentieth + 0.002 * n)

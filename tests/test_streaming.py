@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -14,6 +15,7 @@ from carestar.operators import reports as R
 from carestar.plans.warehouse import build_warehouse
 from carestar.sources.tables import read_source_tables, read_table
 from carestar.streaming import jobs as S
+from carestar.streaming.common import declared_schema as read_schema
 from carestar.testing.compare import diff, normalise
 
 
@@ -89,3 +91,23 @@ def test_claim_stream_matches_late_billing_and_ignores_replays(spark, small_dir,
     fact = build_warehouse(src)["fact_encounters"]
     expected = CL.late_billing_totals(fact, CL.current_claims(src["billing"], read_table(spark, small_dir, "claim_feed")))
     assert diff(_rows(got), _rows(expected)) == ""
+
+
+def test_flag_stands_when_the_discharge_lies_long_before_the_start(spark, scratch):
+    schema = read_schema("encounters")
+    day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+    visit = lambda i, start, end, kind="Inpatient": (i, 1, 1, kind, day(start), None if end is None else day(end), 1)
+    folder, state = os.path.join(scratch, "encounters.parquet"), os.path.join(scratch, "state")
+    for rows in ([visit(1, 100, 50), visit(2, 60, 61, "ER")], [visit(3, 120, 121)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        got = S.readmission_flags_streaming(spark, scratch, state=state)
+        assert {r.encounter_id: r.is_readmitted_30d for r in got.collect()}[1] == 1
+
+
+def test_half_written_fact_is_written_anew(spark, small_dir, scratch):
+    whole = S.claim_feed_stream_upsert(spark, small_dir, state=os.path.join(scratch, "whole"))
+    part = os.path.join(scratch, "stopped")
+    spark.read.parquet(os.path.join(scratch, "whole", "fact_encounters")).limit(100).write.parquet(os.path.join(part, "fact_encounters"))
+    assert diff(_rows(S.claim_feed_stream_upsert(spark, small_dir, state=part)), _rows(whole)) == ""
+    stored = spark.read.parquet(os.path.join(part, "fact_current"))
+    assert diff(_rows(stored.select(*whole.columns)), _rows(whole)) == ""
