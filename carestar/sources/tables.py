@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,21 +44,27 @@ def check_stored_schema(stored: T.StructType, declared: T.StructType, name: str)
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-_CHECKED: dict[tuple[str, str], bool] = {}
+def _stored_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
+    """The schema of all files of a table; files that disagree on a type are a mismatch."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (AnalysisException, SparkRuntimeException) as error:
+        if error.getCondition() and "MERGE_SCHEMA" in error.getCondition():
+            raise SchemaMismatch(f"{name}: files disagree on a column's type") from error
+        raise
 
 
 def read_table(spark: SparkSession, location: str, name: str, *, check: bool = True) -> DataFrame:
     """Read one source or feed table with its declared columns and types.
 
-    The stored schema is compared with the declared one once per session and
-    path; the read itself always uses the declared schema.
+    Every call compares the declared schema with the stored one, merged over
+    all files by executors, so a replaced table or one file with another type
+    fails the read.  A column that only some of the files lack reads as NULL there.
     """
     declared = _declared(name)
     path = table_path(location, name)
-    memo = (spark.sparkContext.applicationId, path)
-    if check and memo not in _CHECKED:
-        check_stored_schema(spark.read.parquet(path).schema, declared, name)
-        _CHECKED[memo] = True
+    if check:
+        check_stored_schema(_stored_schema(spark, path, name), declared, name)
     return spark.read.schema(declared).parquet(path)
 
 
