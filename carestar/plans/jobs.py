@@ -20,6 +20,7 @@ from ..operators import checks as C
 from ..operators import claims as CL
 from ..operators import compare as CMP
 from ..operators import dimensions as D
+from ..operators import episodes as E
 from ..operators import facts as L
 from ..operators import history as H
 from ..operators import incremental as INC
@@ -545,3 +546,9 @@ def readmission_rate_by_principal_diagnosis(spark: SparkSession, location: str)
     return R.readmission_rate_by_principal_diagnosis(
         RA.readmission_flags_oltp(s["encounters"]), R.principal_diagnoses(s["encounter_diagnoses"], s["diagnoses"])
     )
+
+
+def care_episodes(spark: SparkSession, location: str) -> DataFrame:
+    """Episodes of care with their revenue, so that a transfer does not count as a readmission."""
+    s = _src(spark, location)
+    return E.care_episodes(s["encounters"], s["billing"])
