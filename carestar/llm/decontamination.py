@@ -20,6 +20,11 @@ SIMILARITY = 0.8
 RADIUS = 11
 
 
+def text_key() -> Column:
+    """96 hashed bits of ``text``: small enough to keep the tables of hits narrow, too many for two texts to share by chance."""
+    return F.struct(F.xxhash64("text").alias("long"), F.hash("text").alias("short")).alias("text_key")
+
+
 def plain_words(text: Column) -> Column:
     """Runs of letters, marks and digits in lower case, so that layout and punctuation hide nothing."""
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
@@ -61,18 +66,17 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def item_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(doc_id, digest, length, start, window): stretches of texts that may hold an item of ``length`` words.
+    """(doc_id, text_key, length, start, window): stretches of texts that may hold an item of ``length`` words.
 
     ``items`` has (words).  Wherever a text shares a shingle with an item, the
-    window is laid as the item would lie there.  ``digest`` is the text's SHA-256.
+    window is laid as the item would lie there.  ``text_key`` tells texts apart.
     Only shingles that items have leave the first join, which broadcasts the
     items' hashes when they are few; copies of a text are looked up once.
     """
     hashes = stored(items.select(F.size("words").alias("length"), F.posexplode(shingles(F.col("words"))).alias("place", "shingle")).distinct(), "item-shingles")
     known = stored(hashes.select("shingle").distinct(), "known-shingles")
-    text_key = F.xxhash64("text").alias("text_key")
     starts = (
-        docs.select(text_key, F.posexplode(let(plain_words(F.col("text")), lambda words: shingles(words))).alias("at", "shingle"))
+        docs.select(text_key(), F.posexplode(let(plain_words(F.col("text")), lambda words: shingles(words))).alias("at", "shingle"))
         .join(known, "shingle", "left_semi")
         .join(hashes, "shingle")
         .groupBy("text_key")
@@ -80,14 +84,14 @@ def item_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
     cut = lambda words: F.transform("windows", lambda w: F.struct(w["length"].alias("length"), w["start"].alias("start"), F.slice(words, w["start"] + 1, w["length"]).alias("window")))
     return (
-        docs.select("doc_id", "text", text_key)
+        docs.select("doc_id", "text", text_key())
         .join(stored(starts, "window-starts"), "text_key")
-        .select("doc_id", F.sha2("text", 256).alias("digest"), F.inline(let(plain_words(F.col("text")), cut)))
+        .select("doc_id", "text_key", F.inline(let(plain_words(F.col("text")), cut)))
     )
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, digest, item_id, start, similarity) for every item found in a text, at its best place.
+    """(doc_id, text_key, item_id, start, similarity) for every item found in a text, at its best place.
 
     ``benchmark`` has (item_id, text).  Items with fewer than SHINGLE words and
     null texts match nothing.  Items with the same text are all reported;
@@ -106,19 +110,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .where((F.col("block") == first) & (F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS))
         .withColumn("similarity", similarity(F.col("window"), F.col("words")))
         .where(F.col("similarity") >= SIMILARITY)
-        .groupBy("doc_id", "digest", "item_id")
+        .groupBy("doc_id", "text_key", "item_id")
         .agg(F.max(F.struct("similarity", -F.col("start"))).alias("best"))
-        .select("doc_id", "digest", "item_id", (-F.col("best.col2")).alias("start"), F.col("best.similarity").alias("similarity"))
+        .select("doc_id", "text_key", "item_id", (-F.col("best.col2")).alias("start"), F.col("best.similarity").alias("similarity"))
     )
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    leaks = stored(benchmark_matches(docs, benchmark).select(F.col("digest").alias("leak")).distinct(), "leaks")
-    whole = docs.select(F.struct("*").alias("doc"), F.sha2("text", 256).alias("digest"))
-    return whole.join(leaks, F.col("digest") == F.col("leak"), "left_anti").select("doc.*")
+    leaks = stored(benchmark_matches(docs, benchmark).select("text_key").distinct(), "leaks")
+    return docs.select(F.struct("*").alias("doc"), text_key()).join(leaks, "text_key", "left_anti").select("doc.*")
 
 
 def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
     """Every benchmark item found in a document, with its place and similarity."""
-    return benchmark_matches(read_table(spark, location, "documents"), read_table(spark, location, "benchmark")).drop("digest")
+    return benchmark_matches(read_table(spark, location, "documents"), read_table(spark, location, "benchmark")).drop("text_key")
