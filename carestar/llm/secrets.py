@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import pandas_udf
 
 from .common import hash_sample, read_table
 
@@ -28,11 +27,13 @@ PATTERNS = {
 }
 TAGGED = "tagged"
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
+SPAN_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+WINDOW_ARROW = pa.schema([("draw", pa.int64()), ("features", pa.list_(pa.list_(pa.string()))), ("tags", pa.list_(pa.int32()))])
 OUT, BEGIN, IN = range(3)
 #: Texts that are looked at for training, and windows of words that are learned from.
 SAMPLE_TEXTS, SAMPLE_WINDOWS, WINDOW = 20_000, 6_000, 15
 #: Words whose scores a task remembers; then it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 50_000
 
 
 def pattern_spans(text: str) -> list[tuple[int, str, int]]:
@@ -230,56 +231,65 @@ class Tagger(dict):
         return sorted(known + [(a, TAGGED, b) for a, b in added if not any(a < end and start < b for start, _, end in known)], key=lambda s: s[0])
 
 
-def masked(text: str | None, spans: Iterable[dict], mark: str) -> str | None:
-    """The text with each stretch of overlapping spans replaced by one mark."""
+def masked(text: str, spans: list[tuple[int, str, int]], mark: str) -> str | None:
+    """The text with each stretch of overlapping spans replaced by one mark; None without spans."""
     parts, at = [], 0
-    for span in spans if text else []:
-        if span["start"] >= at:
-            parts += [text[at : span["start"]], mark]
-        at = max(at, span["end"])
-    return "".join([*parts, text[at:]]) if parts else text
+    for start, _, end in spans:
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*parts, text[at:]]) if parts else None
 
 
 def learn(docs: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Fit the field on at most SAMPLE_WINDOWS windows from about SAMPLE_TEXTS texts, chosen by hash."""
 
-    def windows(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-        for batch in batches:
-            made = [(s, training_window(t or "", s >> 1 & 0xFFFFFF)) for t, s in zip(batch["text"], batch["draw"])]
-            yield pd.DataFrame([(s, [list(f) for f in w[0]], w[1]) for s, w in made if w], columns=["draw", "features", "tags"])
+    def windows(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for part in (batch.slice(at, 100) for batch in batches for at in range(0, batch.num_rows, 100)):
+            made = ((s.as_py(), training_window(t.as_py() or "", s.as_py() >> 1 & 0xFFFFFF)) for t, s in zip(*part.columns))
+            yield pa.RecordBatch.from_pylist([{"draw": s, "features": w[0], "tags": w[1]} for s, w in made if w], WINDOW_ARROW)
 
     sample = hash_sample(docs.select("text"), SAMPLE_TEXTS)
-    rows = sample.mapInPandas(windows, "draw long, features array<array<string>>, tags array<int>").orderBy("draw").limit(SAMPLE_WINDOWS)
+    rows = sample.mapInArrow(windows, "draw long, features array<array<string>>, tags array<int>").orderBy("draw").limit(SAMPLE_WINDOWS)
     return fit((r.features, r.tags) for r in rows.collect())
 
 
+def span_finder(docs: DataFrame) -> Callable[[str], list[tuple[int, str, int]]]:
+    """Fit the field on ``docs``; the function finds a text's spans and can be sent to tasks."""
+    model, taggers = learn(docs), []
+
+    def spans(text: str) -> list[tuple[int, str, int]]:
+        if not taggers:
+            taggers.append(Tagger(*model))
+        return taggers[0].spans(text)
+
+    return spans
+
+
 def secret_spans(docs: DataFrame) -> Column:
     """A column of (kind, start, end) for ``text``, fitted on ``docs``: code points, end exclusive, in order.
 
     Kinds are assign, access and hex for patterns, tagged for the field.  Null
     and empty texts have none.
     """
-    model = learn(docs)
-    taggers: list[Tagger] = []
+    find = span_finder(docs)
 
-    @pandas_udf(SPAN_TYPE)
-    def spans(texts: pd.Series) -> pd.Series:
-        if not taggers:
-            taggers.append(Tagger(*model))
-        return pd.Series([[{"kind": k, "start": a, "end": b} for a, k, b in taggers[0].spans(t or "")] for t in texts], dtype=object)
+    @F.arrow_udf(SPAN_TYPE)
+    def spans(texts: pa.Array) -> pa.Array:
+        return pa.array([[{"kind": k, "start": a, "end": b} for a, k, b in find(t.as_py() or "")] for t in texts], SPAN_ARROW)
 
     return spans("text")
 
 
 def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """All documents with ``mark`` in place of every secret, and ``n_chars`` counted anew; null texts stay null."""
+    find = span_finder(docs)
 
-    @pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([masked(t, s, mark) for t, s in zip(texts, spans)], dtype=object)
+    @F.arrow_udf("string")
+    def changed(texts: pa.Array) -> pa.Array:
+        return pa.array((masked(text, find(text), mark) for text in (t.as_py() or "" for t in texts)), pa.string())
 
-    found = docs.select(F.struct("*").alias("doc"), "text", secret_spans(docs).alias("spans"))
-    clean = found.select("doc", F.when(F.size("spans") > 0, cut("text", "spans")).otherwise(F.col("text")).alias("clean"))
+    clean = docs.select(F.struct("*").alias("doc"), F.coalesce(changed("text"), "text").alias("clean"))
     size = F.length("clean").cast(docs.schema["n_chars"].dataType)
     return clean.select(F.col("doc").withField("text", F.col("clean")).withField("n_chars", size).alias("doc")).select("doc.*")
 

@@ -17,7 +17,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import pandas_udf
 
 from .common import read_table, stored
 from .components import components
@@ -49,9 +48,9 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 def fingerprints(docs: DataFrame, *keep: str, shingle: int = SHINGLE) -> DataFrame:
     """The ``keep`` columns of every document and its fingerprint as a signed long."""
 
-    @pandas_udf("long")
-    def of(texts):
-        return texts.map(lambda t: np.uint64(fingerprint(t, shingle)).astype(np.int64)).astype("int64")
+    @F.arrow_udf("long")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
 
     return docs.select(*keep, of("text").alias("fingerprint"))
 
