@@ -71,8 +71,3 @@ def small_dense_keys(df: DataFrame, order_cols: list[str] | str, key_name: str,
         key_name, F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in cols])).cast(key_type)
     )
     return numbered.select(key_name, *cols)
-
-
-def ordinal(cols: list[Column]) -> list[Column]:
-    """Ascending sort with NULLs first, the order used to break ties between versions."""
-    return [c.asc_nulls_first() for c in cols]

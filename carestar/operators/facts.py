@@ -82,11 +82,8 @@ def _keyed_encounters(encounters: DataFrame, dims: Mapping[str, DataFrame], how:
     """Encounters with the surrogate keys of their dimension rows.
 
     The provider, specialty, department and type dimensions are joined
-    first.  Specialties and departments are fixed-size lookups and the type
-    dimension is bounded by its SMALLINT key, so those three are broadcast;
-    providers and patients grow with the visits and are left to the
-    planner, which broadcasts only what it measures to be small and
-    shuffles otherwise.
+    first.  The planner broadcasts what it measures to be small and shuffles
+    otherwise.
     """
     provider = dims["dim_provider"].select(
         "provider_id", "provider_key", F.col("specialty_id").alias("_provider_specialty_id")
@@ -108,9 +105,9 @@ def _keyed_encounters(encounters: DataFrame, dims: Mapping[str, DataFrame], how:
         e = e.where(F.col("encounter_date").isNotNull())
     keyed = (
         e.join(provider, "provider_id", how)
-        .join(F.broadcast(specialty), "_provider_specialty_id", how)
-        .join(F.broadcast(department), "department_id", how)
-        .join(F.broadcast(etype), "encounter_type", how)
+        .join(specialty, "_provider_specialty_id", how)
+        .join(department, "department_id", how)
+        .join(etype, "encounter_type", how)
         .join(patient, "patient_id", how)
     )
     return keyed
@@ -171,7 +168,7 @@ def bridge_diagnoses(encounter_diagnoses: DataFrame, fact: DataFrame, dim_diagno
     """Diagnosis links of fact encounters, with natural ids swapped for surrogate keys."""
     return (
         encounter_diagnoses.join(fact.select("encounter_id", "encounter_key"), "encounter_id")
-        .join(F.broadcast(dim_diagnosis.select("diagnosis_id", "diagnosis_key")), "diagnosis_id")
+        .join(dim_diagnosis.select("diagnosis_id", "diagnosis_key"), "diagnosis_id")
         .select("encounter_key", "diagnosis_key", "diagnosis_sequence")
     )
 
@@ -180,7 +177,7 @@ def bridge_procedures(encounter_procedures: DataFrame, fact: DataFrame, dim_proc
     """Procedure links of fact encounters, with the procedure date key (NULL for no date)."""
     return (
         encounter_procedures.join(fact.select("encounter_id", "encounter_key"), "encounter_id")
-        .join(F.broadcast(dim_procedure.select("procedure_id", "procedure_key")), "procedure_id")
+        .join(dim_procedure.select("procedure_id", "procedure_key"), "procedure_id")
         .select("encounter_key", "procedure_key", date_key("procedure_date").alias("procedure_date_key"))
     )
 

@@ -6,10 +6,8 @@ that share a label merge.  Distinct counts are exact; Spark plans them as a
 two-level aggregation with map-side combining, so a frequent patient or
 code does not land whole in one task.
 
-Broadcast hints go only to the fixed-size lookups (specialties,
-departments, diagnosis and procedure codes), the calendar and the encounter
-types; providers and patients grow with the visits and are left to the
-planner, which broadcasts them only when their measured size is small.
+No join is forced to broadcast: the planner does so where it measures a side
+to be small, and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -26,13 +24,11 @@ TOP_PAIRS = 20
 def with_provider_specialty(df: DataFrame, providers: DataFrame, specialties: DataFrame) -> DataFrame:
     """Rows with a provider_id, labelled with the provider's specialty_name; unknown ones are left out.
 
-    The large side meets each lookup in turn: providers, whose size the
-    planner checks before it broadcasts, then the specialty lookup, a
-    fixed-size list broadcast by hint.
+    The large side meets each lookup in turn: providers, then specialties.
     """
     return (
         df.join(providers.select("provider_id", F.col("specialty_id").alias("_spec")), "provider_id")
-        .join(F.broadcast(specialties.select(F.col("specialty_id").alias("_spec"), "specialty_name")), "_spec")
+        .join(specialties.select(F.col("specialty_id").alias("_spec"), "specialty_name"), "_spec")
         .drop("_spec")
     )
 
@@ -55,7 +51,7 @@ def monthly_encounters_oltp(encounters: DataFrame, providers: DataFrame, special
 
 def _with_encounter_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     dates = dim_date.select(F.col("date_key").alias("encounter_date_key"), "year", "month", "calendar_date")
-    return fact.join(F.broadcast(dates), "encounter_date_key").withColumn(
+    return fact.join(dates, "encounter_date_key").withColumn(
         "month_start", F.trunc("calendar_date", "month")
     )
 
@@ -66,8 +62,8 @@ def monthly_encounters_star(
     """Visits and distinct patients per month, specialty and type, from the fact."""
     joined = (
         _with_encounter_month(fact, dim_date)
-        .join(F.broadcast(dim_specialty.select("specialty_key", "specialty_name")), "specialty_key")
-        .join(F.broadcast(dim_encounter_type), "encounter_type_key")
+        .join(dim_specialty.select("specialty_key", "specialty_name"), "specialty_key")
+        .join(dim_encounter_type, "encounter_type_key")
     )
     return (
         joined.groupBy("year", "month", "month_start", "specialty_name", F.col("type_name").alias("encounter_type"))
@@ -103,13 +99,13 @@ def _top(pairs: DataFrame, k: int) -> DataFrame:
 
 def coded_diagnosis_links(encounter_diagnoses: DataFrame, diagnoses: DataFrame) -> DataFrame:
     return encounter_diagnoses.where(F.col("encounter_id").isNotNull()).join(
-        F.broadcast(diagnoses.select("diagnosis_id", "icd10_code")), "diagnosis_id"
+        diagnoses.select("diagnosis_id", "icd10_code"), "diagnosis_id"
     ).select("encounter_id", "icd10_code")
 
 
 def coded_procedure_links(encounter_procedures: DataFrame, procedure_codes: DataFrame) -> DataFrame:
     return encounter_procedures.where(F.col("encounter_id").isNotNull()).join(
-        F.broadcast(procedure_codes.select("procedure_id", "cpt_code")), "procedure_id"
+        procedure_codes.select("procedure_id", "cpt_code"), "procedure_id"
     ).select("encounter_id", "cpt_code")
 
 
@@ -141,8 +137,8 @@ def top_pairs_star(
     Every bridge row belongs to a fact encounter by construction, so the
     fact itself need not be joined.
     """
-    d = bridge_diagnoses.join(F.broadcast(dim_diagnosis.select("diagnosis_key", "icd10_code")), "diagnosis_key")
-    p = bridge_procedures.join(F.broadcast(dim_procedure.select("procedure_key", "cpt_code")), "procedure_key")
+    d = bridge_diagnoses.join(dim_diagnosis.select("diagnosis_key", "icd10_code"), "diagnosis_key")
+    p = bridge_procedures.join(dim_procedure.select("procedure_key", "cpt_code"), "procedure_key")
     pairs = _pair_counts(d.select("encounter_key", "icd10_code"), p.select("encounter_key", "cpt_code"), "encounter_key")
     return _top(pairs, k).select("icd10_code", "cpt_code", "pair_rows", "encounter_count")
 
@@ -171,7 +167,7 @@ def readmission_rate_oltp(flags: DataFrame, providers: DataFrame, specialties: D
 
 
 def readmission_rate_star(flags: DataFrame, dim_specialty: DataFrame) -> DataFrame:
-    labelled = flags.join(F.broadcast(dim_specialty.select("specialty_key", "specialty_name")), "specialty_key")
+    labelled = flags.join(dim_specialty.select("specialty_key", "specialty_name"), "specialty_key")
     return readmission_rate(labelled.select("specialty_name", "is_readmitted_30d"))
 
 
@@ -189,7 +185,7 @@ def revenue_oltp(billing: DataFrame, encounters: DataFrame, providers: DataFrame
 def revenue_star(fact: DataFrame, dim_date: DataFrame, dim_specialty: DataFrame) -> DataFrame:
     """Stored allowed totals and claim counts per encounter month and specialty."""
     joined = _with_encounter_month(fact, dim_date).join(
-        F.broadcast(dim_specialty.select("specialty_key", "specialty_name")), "specialty_key"
+        dim_specialty.select("specialty_key", "specialty_name"), "specialty_key"
     )
     return (
         joined.groupBy("month_start", "specialty_name")
@@ -216,8 +212,8 @@ def monthly_encounters_by_department(
     """Visits and distinct patients per month, the encounter's own department, and type."""
     joined = (
         _with_encounter_month(fact, dim_date)
-        .join(F.broadcast(dim_department.select("department_key", "department_name")), "department_key")
-        .join(F.broadcast(dim_encounter_type), "encounter_type_key")
+        .join(dim_department.select("department_key", "department_name"), "department_key")
+        .join(dim_encounter_type, "encounter_type_key")
     )
     return joined.groupBy("month_start", "department_name", F.col("type_name").alias("encounter_type")).agg(
         F.count(F.lit(1)).alias("total_encounters"), F.countDistinct("patient_key").alias("unique_patients")
@@ -231,7 +227,7 @@ def _discharged_stays(fact: DataFrame) -> DataFrame:
 def length_of_stay_by_specialty(fact: DataFrame, dim_date: DataFrame, dim_specialty: DataFrame) -> DataFrame:
     """Discharged inpatient stays, bed days and mean stay per encounter month and specialty."""
     joined = _with_encounter_month(_discharged_stays(fact), dim_date).join(
-        F.broadcast(dim_specialty.select("specialty_key", "specialty_name")), "specialty_key"
+        dim_specialty.select("specialty_key", "specialty_name"), "specialty_key"
     )
     return (
         joined.groupBy("month_start", "specialty_name")
@@ -243,7 +239,7 @@ def length_of_stay_by_specialty(fact: DataFrame, dim_date: DataFrame, dim_specia
 def encounters_by_age_group(fact: DataFrame, dim_patient: DataFrame, dim_encounter_type: DataFrame) -> DataFrame:
     """Visits and distinct patients per age group on the load date and encounter type."""
     joined = fact.join(dim_patient.select("patient_key", "age_group"), "patient_key").join(
-        F.broadcast(dim_encounter_type), "encounter_type_key"
+        dim_encounter_type, "encounter_type_key"
     )
     return joined.groupBy("age_group", F.col("type_name").alias("encounter_type")).agg(
         F.count(F.lit(1)).alias("total_encounters"), F.countDistinct("patient_key").alias("unique_patients")
@@ -271,7 +267,7 @@ def provider_workload(fact: DataFrame, dim_date: DataFrame, dim_provider: DataFr
     joined = (
         _with_encounter_month(fact, dim_date)
         .join(dim_provider.select("provider_key", "provider_id"), "provider_key")
-        .join(F.broadcast(dim_specialty.select("specialty_key", "specialty_name")), "specialty_key")
+        .join(dim_specialty.select("specialty_key", "specialty_name"), "specialty_key")
     )
     return joined.groupBy("month_start", "provider_id", "specialty_name").agg(
         F.count(F.lit(1)).alias("total_encounters"),
@@ -352,7 +348,7 @@ def department_occupancy(fact: DataFrame, dim_department: DataFrame) -> DataFram
         F.explode(F.sequence(F.col("day"), F.date_sub(F.col("next_day"), 1))).alias("census_date"),
         F.col("occupied_beds").cast("long").alias("occupied_beds"),
     )
-    depts = F.broadcast(dim_department.select("department_key", "department_id", "department_name", "capacity"))
+    depts = dim_department.select("department_key", "department_id", "department_name", "capacity")
     return days.join(depts, "department_key").select(
         "department_id",
         "department_name",
@@ -372,8 +368,7 @@ def procedure_lag(encounter_procedures: DataFrame, encounters: DataFrame, proced
     discharge day, and the least, greatest and mean lag in days from the
     visit's start day.  Procedure rows naming no known encounter are left
     out (the orphan checks report them).  The join of procedure rows to
-    visits shuffles both on encounter_id, which no visit can skew; the code
-    lookup is a fixed-size list and is broadcast.
+    visits shuffles both on encounter_id, which no visit can skew.
     """
     visits = encounters.select(
         "encounter_id",
@@ -391,7 +386,7 @@ def procedure_lag(encounter_procedures: DataFrame, encounters: DataFrame, proced
         F.max(lag).alias("max_lag_days"),
         F.avg(lag).alias("mean_lag_days"),
     )
-    codes = F.broadcast(procedure_codes.select("procedure_id", "cpt_code").distinct())
+    codes = procedure_codes.select("procedure_id", "cpt_code").distinct()
     return grouped.join(codes, "procedure_id", "left").select(
         "procedure_id",
         "cpt_code",
@@ -450,12 +445,11 @@ def principal_diagnoses(encounter_diagnoses: DataFrame, diagnoses: DataFrame) ->
     sequence number; when several share that number (sequences repeat in
     the source), the lowest code wins.  Links without a sequence or without
     a code are not candidates.  The choice is a ``min`` over (sequence,
-    code) per encounter, combined map-side; the code lookup is a fixed-size
-    list and is broadcast.
+    code) per encounter, combined map-side.
     """
     coded = (
         encounter_diagnoses.where(F.col("encounter_id").isNotNull() & F.col("diagnosis_sequence").isNotNull())
-        .join(F.broadcast(diagnoses.select("diagnosis_id", "icd10_code").where(F.col("icd10_code").isNotNull())), "diagnosis_id")
+        .join(diagnoses.select("diagnosis_id", "icd10_code").where(F.col("icd10_code").isNotNull()), "diagnosis_id")
     )
     return coded.groupBy("encounter_id").agg(F.min(F.struct("diagnosis_sequence", "icd10_code")).alias("_p")).select(
         "encounter_id", F.col("_p.icd10_code").alias("icd10_code")
