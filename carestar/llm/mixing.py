@@ -2,7 +2,8 @@
 
 Each source gets a target number of words.  Target over size is its repetition
 rate; a document is emitted floor(rate) times, and once more when a number
-seeded by its hash falls below the rate's fraction.
+seeded by its hash falls below the rate's fraction.  Each source uses, of a few
+seeds, the one that brings it nearest to its target.
 """
 
 from __future__ import annotations
@@ -18,11 +19,14 @@ WEIGHTS = (5.0, 2.0, 1.0)
 BUDGET = 1.5
 #: No source is repeated more often than this.
 MOST_REPEATS = 2.0
+#: Seeds that each source may choose from.
+SEEDS = 32
 
 
-def unit_draw(*columns: Column | str) -> Column:
-    """A number in [0, 1) that depends on the columns' values only."""
-    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(2**53))
+def copies(key: Column | str, seed: Column) -> Column:
+    """How often the mix takes a document, from its ``key`` and its source's ``rate``."""
+    draw = F.shiftrightunsigned(F.xxhash64(key, seed), 11) / F.lit(float(2**53))
+    return (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET, most_repeats: float = MOST_REPEATS) -> DataFrame:
@@ -53,24 +57,39 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, budge
     )
 
 
-def with_copies(docs: DataFrame, targets: DataFrame) -> DataFrame:
-    """Documents with their source's figures and ``copies``, how often the mix takes each.
+def mixing_plan(sizes: DataFrame) -> DataFrame:
+    """Per source its size, target, repetition rate and chosen seed, from rows of (source, size, key)."""
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    targets = stored(source_targets(sizes).withColumn("rate", rate), "source-targets")
+    aimed = targets.select(F.col("source").alias("aimed_source"), "rate", "target")
+    taken = [F.abs(F.sum(F.col("size") * copies("key", F.lit(seed))) - F.first("target")) for seed in range(SEEDS)]
+    seeds = (
+        sizes.join(aimed, F.col("source").eqNullSafe(F.col("aimed_source")))
+        .groupBy("source")
+        .agg(F.array_min(F.array(*(F.struct(miss.alias("miss"), F.lit(seed).alias("seed")) for seed, miss in enumerate(taken))))["seed"].alias("seed"))
+        .withColumnRenamed("source", "seeded_source")
+    )
+    return stored(targets.join(seeds, F.col("source").eqNullSafe(F.col("seeded_source"))).drop("seeded_source"), "mixing-plan")
+
 
-    ``docs`` has (source, draw, ...); the same document gets the same number on
-    every run.  A null source is a source of its own.
+def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """``docs`` (source, key, ...) with their source's figures and ``copies``, how often the mix takes each.
+
+    The same document gets the same number on every run.  A null source is a
+    source of its own.
     """
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    aimed = targets.withColumnRenamed("source", "target_source").withColumn("rate", rate)
+    planned = plan.withColumnRenamed("source", "planned_source")
     return (
-        docs.join(aimed, F.col("source").eqNullSafe(F.col("target_source")))
-        .withColumn("copies", (F.floor("rate") + (F.col("draw") < F.col("rate") - F.floor("rate")).cast("int")).cast("int"))
-        .drop("target_source", "rate")
+        docs.join(planned, F.col("source").eqNullSafe(F.col("planned_source")))
+        .withColumn("copies", copies("key", F.col("seed")))
+        .drop("planned_source", "rate", "seed")
     )
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """(doc_id, source, size in words, draw) of every document; a null text has no words."""
-    return docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"), unit_draw("doc_id", "text").alias("draw"))
+    """(doc_id, source, size in words, key) of every document, written once; a null text has no words."""
+    sizes = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"), F.xxhash64("doc_id", "text").alias("key"))
+    return stored(sizes, "document-sizes")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
@@ -80,16 +99,15 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     without words do no harm and follow their source's rate.  An empty table
     gives an empty mix.
     """
-    targets = stored(source_targets(document_sizes(docs)), "source-targets")
-    whole = docs.select(F.struct("*").alias("doc"), "source", unit_draw("doc_id", "text").alias("draw"))
-    copies = with_copies(whole, targets).where("copies > 0")
-    return copies.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("doc.*")
+    plan = mixing_plan(document_sizes(docs))
+    whole = docs.select(F.struct("*").alias("doc"), "source", F.xxhash64("doc_id", "text").alias("key"))
+    taken = with_copies(whole, plan).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("doc.*")
 
 
 def source_mix(spark: SparkSession, location: str) -> DataFrame:
     """Per document: its size, its source's size and target, and the words the mix takes from it."""
-    sizes = stored(document_sizes(read_table(spark, location, "documents")), "document-sizes")
-    targets = stored(source_targets(sizes), "source-targets")
-    return with_copies(sizes, targets).select(
+    sizes = document_sizes(read_table(spark, location, "documents"))
+    return with_copies(sizes, mixing_plan(sizes)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken")
     )

@@ -46,7 +46,8 @@ def test_one_row_per_document(docs, labels):
     assert quality_classifier.quality_scores(docs, labels).where("score BETWEEN 0 AND 1").count() == n
     assert toxicity.toxicity_scores(docs, labels).where("score BETWEEN 0 AND 1").count() == n
     assert docs.select(secrets.secret_spans(docs).alias("found")).where("found IS NOT NULL").count() == n
-    assert mixing.with_copies(mixing.document_sizes(docs), mixing.source_targets(mixing.document_sizes(docs))).count() == n
+    sizes = mixing.document_sizes(docs)
+    assert mixing.with_copies(sizes, mixing.mixing_plan(sizes)).count() == n
 
 
 def test_stages_keep_columns(docs, labels, benchmark):
