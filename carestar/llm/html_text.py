@@ -22,6 +22,10 @@ from .common import read_table
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head title script style template noscript datalist iframe object audio video canvas svg math select textarea".split())
+#: What may stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = set("base basefont bgsound link meta title script style template noscript noframes".split())
+#: Elements in which a slash closes a tag, and those inside them that hold HTML again.
+FOREIGN, HTML_AGAIN = {"svg", "math"}, {"foreignobject", "annotation-xml"}
 #: Blocks with blank lines around them, and blocks that only begin a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure fieldset hr menu".split())
 BLOCKS = SPACED | set("html body div article aside section nav header footer main address form figcaption details summary dialog legend li dt dd caption tr td th thead tbody tfoot center".split())
@@ -86,6 +90,8 @@ class PageRenderer(HTMLParser):
         self.open: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.stack[-1][0] == "head" and tag not in IN_HEAD:
+            self._fold()
         if tag in BLOCKS:
             self._close(*CLOSES_PARAGRAPH)
         if tag in CLOSED_BY:
@@ -105,13 +111,18 @@ class PageRenderer(HTMLParser):
         self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # a slash closes nothing in HTML
+        self.handle_starttag(tag, attrs)
+        # A slash closes nothing in HTML, but does in drawings and formulas.
+        if tag not in VOID and any(self.open[t] for t in FOREIGN) and next(t for t, *_ in reversed(self.stack) if t in FOREIGN | HTML_AGAIN - {tag}) in FOREIGN:
+            self._fold()
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
             self._close({tag}, set() if tag in ("table", "body", "html") else {"table"} - {tag})
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1][0] == "head" and data.strip():
+            self._fold()
         _, flow, visible = self.stack[-1]
         if visible:
             flow.line.append(data if flow.tag == "pre" else data.replace("\n", " "))
