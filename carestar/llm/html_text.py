@@ -21,7 +21,9 @@ from pyspark.sql.pandas.functions import pandas_udf
 from .common import read_table
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head title script style template noscript datalist iframe object audio video canvas svg math select textarea".split())
+UNSEEN = set("head title script style template noscript datalist iframe object audio video canvas".split())
+#: Parts of drawings and formulas that are not drawn where they stand.
+UNDRAWN = set("defs desc metadata symbol clippath mask pattern marker annotation annotation-xml".split())
 #: What may stand in a head; anything else ends it, as its end tag may be left out.
 IN_HEAD = set("base basefont bgsound link meta title script style template noscript noframes".split())
 #: Elements in which a slash closes a tag, and those inside them that hold HTML again.
@@ -30,12 +32,18 @@ FOREIGN, HTML_AGAIN = {"svg", "math"}, {"foreignobject", "annotation-xml"}
 SPACED = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure fieldset hr menu".split())
 BLOCKS = SPACED | set("html body div article aside section nav header footer main address form figcaption details summary dialog legend li dt dd caption tr td th thead tbody tfoot center".split())
 CELLS, PARTS = {"td", "th"}, {"thead", "tbody", "tfoot"}
+#: Elements that take rows.
+GRIDS = PARTS | {"table"}
+#: Choices stand on lines of their own, but do not end the paragraph around them.
+CHOICES = {"option", "optgroup"}
 #: Open elements that a start tag closes, and those past which it does not look.
 CLOSED_BY = {
     "li": ({"li", "p"}, {"ul", "ol", "menu"}),
     **dict.fromkeys(("dt", "dd"), ({"dt", "dd", "p"}, {"dl"})),
     **dict.fromkeys(CELLS, (CELLS | {"p", "caption"}, {"table", "tr"})),
     "tr": ({"tr", "caption"} | CELLS, {"table"}),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": (CHOICES, {"select", "datalist"}),
     **dict.fromkeys(PARTS, (PARTS | {"tr", "caption"} | CELLS, {"table"})),
 }
 CLOSES_PARAGRAPH = ({"p"}, CELLS | {"table", "caption", "button"})
@@ -92,18 +100,27 @@ class PageRenderer(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.stack[-1][0] == "head" and tag not in IN_HEAD:
             self._fold()
+        if self.stack[-1][0] == "textarea":
+            self.handle_data(self.get_starttag_text() or "")  # shown as written
+            return
         if tag in BLOCKS:
             self._close(*CLOSES_PARAGRAPH)
         if tag in CLOSED_BY:
             self._close(*CLOSED_BY[tag])
+        if tag in CELLS and self.stack[-1][0] in GRIDS:
+            self.handle_starttag("tr", [])
         _, flow, visible = self.stack[-1]
         given = dict(attrs)
         if tag in VOID:
             if visible and tag in ("br", "hr"):
                 flow.line.append("\n") if tag == "br" else flow.end_line()
             return
-        visible = visible and tag not in UNSEEN and "hidden" not in given and not HIDING_STYLE.search(given.get("style") or "") and (tag != "dialog" or "open" in given)
-        if tag in BLOCKS and visible:
+        foreign = any(self.open[t] for t in FOREIGN)
+        visible = visible and tag not in UNSEEN and not (foreign and tag in UNDRAWN) and "hidden" not in given and not HIDING_STYLE.search(given.get("style") or "") and (tag != "dialog" or "open" in given)
+        if foreign and tag == "text" and visible:
+            flow.line.append(" ")  # labels of a drawing stand apart
+        # A form between a table and its rows or cells leaves them where they are.
+        if tag in BLOCKS | CHOICES and visible and not (tag == "form" and flow.tag in GRIDS | {"tr"}):
             flow.end_line()
             flow.number += tag == "li"
             flow = _Flow(tag, flow.number if tag == "li" else 0)
@@ -111,21 +128,24 @@ class PageRenderer(HTMLParser):
         self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        written = self.stack[-1][0] == "textarea"
         self.handle_starttag(tag, attrs)
         # A slash closes nothing in HTML, but does in drawings and formulas.
-        if tag not in VOID and any(self.open[t] for t in FOREIGN) and next(t for t, *_ in reversed(self.stack) if t in FOREIGN | HTML_AGAIN - {tag}) in FOREIGN:
+        if not written and tag not in VOID and any(self.open[t] for t in FOREIGN) and next(t for t, *_ in reversed(self.stack) if t in FOREIGN | HTML_AGAIN - {tag}) in FOREIGN:
             self._fold()
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in VOID:
+        if self.stack[-1][0] == "textarea" != tag:
+            self.handle_data(f"</{tag}>")
+        elif tag not in VOID:
             self._close({tag}, set() if tag in ("table", "body", "html") else {"table"} - {tag})
 
     def handle_data(self, data: str) -> None:
         if self.stack[-1][0] == "head" and data.strip():
             self._fold()
-        _, flow, visible = self.stack[-1]
+        tag, flow, visible = self.stack[-1]
         if visible:
-            flow.line.append(data if flow.tag == "pre" else data.replace("\n", " "))
+            flow.line.append(data if flow.tag == "pre" or tag == "textarea" else data.replace("\n", " "))
 
     def _close(self, tags: set[str], limits: set[str]) -> None:
         """Close the outermost open element of ``tags`` above any of ``limits``, and all that it holds."""
@@ -148,16 +168,18 @@ class PageRenderer(HTMLParser):
         parent = self.stack[-1][1]
         if flow is parent:
             return
-        text = flow.text()
+        text, rows = flow.text(), flow.rows
         if tag in CELLS and parent.tag == "tr":
             parent.rows.append([text])
-        elif tag == "tr" and flow.rows:
-            parent.rows.append([cell for row in flow.rows for cell in row])
-        elif tag in PARTS and flow.rows:
-            parent.rows += flow.rows
-        elif tag == "table" and flow.rows:
-            parent.blocks.append((True, "\n".join(filter(None, [text, aligned(flow.rows)]))))
-        elif text and tag == "li":
+            return
+        if tag == "tr" and rows:
+            rows = [[cell for row in rows for cell in row]]
+        # Text beside rows or cells goes before the table, as browsers put it.
+        if tag != "table" and parent.tag in GRIDS:
+            parent.rows += rows
+        elif rows:
+            text = "\n".join(filter(None, [text, aligned(rows)]))
+        if text and tag == "li":
             mark = f"{flow.number}. " if parent.tag == "ol" else "- "
             parent.blocks.append((False, mark + text.replace("\n", "\n" + " " * len(mark))))
         elif text:
