@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 #: Each byte with A-Z lower-cased.
 LOWER = np.array([*range(65), *range(97, 123), *range(91, 256)], np.uint8)
 #: Bytes of text that a worker handles at once; a longer text is handled alone.
-CHUNK = 4_000_000
+CHUNK = 8_000_000
 FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 INVERSE = np.uint64(pow(int(FACTOR), -1, 2**64))
 
@@ -38,10 +38,14 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same wherever the word stands."""
-        powers = np.cumprod(np.full(len(self.data) + 1, FACTOR, np.uint64))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((self.data + np.uint64(1)) * powers[:-1])])
-        back = np.cumprod(np.full(len(self.data) + 1, INVERSE, np.uint64))[self.starts]
-        return mixed((sums[self.ends] - sums[self.starts]) * back)
+        sums = np.cumprod(np.full(len(self.data) + 1, FACTOR, np.uint64))  # arrays as long as the texts are reused
+        np.multiply(sums[:-1], self.data, out=sums[1:])
+        sums[0] = 0
+        np.cumsum(sums, out=sums)
+        keys = sums[self.ends] - sums[self.starts]
+        sums[:] = INVERSE
+        keys *= np.cumprod(sums, out=sums)[self.starts]
+        return mixed(keys + (self.ends - self.starts).astype(np.uint64))
 
 
 def mixed(keys: np.ndarray) -> np.ndarray:

@@ -121,9 +121,9 @@ def audit(docs: DataFrame, top: int = TOP, sources_in_block: int = SOURCES, term
     sources without terms are compared too, and an empty table gives no rows.
     """
     docs = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang", "source")))
-    counts = stored(term_counts(docs), "term-counts")
-    kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("everywhere")).where(F.col("docs") >= LEAST_DOCS)
-    counts = stored(counts.drop("docs").join(kept.drop("docs"), ["lang", "term"]), "kept-terms")
+    everywhere = Window.partitionBy("lang", "term")  # one row for each source
+    counts = term_counts(docs).withColumns({"docs": F.sum("docs").over(everywhere), "everywhere": F.sum("n").over(everywhere)})
+    counts = stored(counts.where(F.col("docs") >= LEAST_DOCS).drop("docs"), "kept-terms")
 
     lang = Window.partitionBy("lang")  # one row for each source
     sizes = counts.groupBy("lang", "source").agg(F.sum("n").alias("size"))
