@@ -31,8 +31,8 @@ from .common import read_table, stored
 LONGEST, LEAST, TOP = 5, 100, 2000
 #: Parts of the corpus that are scanned in turn.
 SHARDS = 4
-#: Bits of a phrase's hash that choose its place in a bitmap: 2 ** 27 places take 16 MB.
-FILTER_BITS = 27
+#: Bits of a phrase's hash that choose its place in a bitmap: 2 ** 25 places take 4 MB.
+FILTER_BITS = 25
 #: Characters that no phrase crosses, and those that part words besides.
 BREAKS, SPACES = b".,;:!?\n\v\f\r", b" \t"
 BREAK_BYTES, WORD_BYTES = (np.isin(np.arange(256), list(x)) == wanted for x, wanted in ((BREAKS, True), (BREAKS + SPACES, False)))
@@ -94,7 +94,7 @@ def scan(texts: DataFrame, active: np.ndarray, finished: np.ndarray, words_too:
     These are phrases with both shorter phrases in ``active`` but not in
     ``finished``, and single words if ``words_too``.
     """
-    share = texts.sparkSession.sparkContext.broadcast((active, finished))  # two bitmaps of a fixed size
+    share = texts.sparkSession.sparkContext.broadcast((active, finished))  # of a fixed size
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         active, finished = share.value
@@ -107,7 +107,10 @@ def scan(texts: DataFrame, active: np.ndarray, finished: np.ndarray, words_too:
                 known, done = holds(active, keys), holds(finished, keys)
                 wanted = known[:-1] & known[1:] & ~(done[:-1] & done[1:])
 
-    return texts.select("keys").mapInArrow(count, "length int, key long, n long")
+    counts = texts.select("keys").mapInArrow(count, "length int, key long, n long").groupBy("length", "key").agg(F.sum("n").alias("n"))
+    written = stored(counts, "phrase-counts")
+    share.destroy()
+    return written
 
 
 def frequent(counts: list[DataFrame], least: int) -> DataFrame:
@@ -124,8 +127,7 @@ def frequent_phrases(texts: DataFrame, least: int = LEAST) -> DataFrame:
     bitmaps = [np.zeros(2 ** (FILTER_BITS - 3), np.uint8)] * (SHARDS + 1)  # after each step, and before the first
     while len(counts) < SHARDS or not np.array_equal(bitmaps[-1], bitmaps[-1 - SHARDS]):
         step = len(counts)
-        found = scan(texts.where(F.col("shard") == step % SHARDS), bitmaps[-1], bitmaps[-1 - SHARDS], words_too=step < SHARDS)
-        counts.append(stored(found.groupBy("length", "key").agg(F.sum("n").alias("n")), "phrase-counts"))
+        counts.append(scan(texts.where(F.col("shard") == step % SHARDS), bitmaps[-1], bitmaps[-1 - SHARDS], words_too=step < SHARDS))
         bitmaps.append(bitmaps[-1] | bitmap_of(frequent(counts[-SHARDS:], least).where(F.col("length") < LONGEST)))
     return stored(frequent(counts, least), "frequent-phrases")
 
