@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 #: Each byte with A-Z lower-cased.
 LOWER = np.array([*range(65), *range(97, 123), *range(91, 256)], np.uint8)
 #: Bytes of text that a worker handles at once; a longer text is handled alone.
-CHUNK = 8_000_000
+CHUNK = 4_000_000
 FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 INVERSE = np.uint64(pow(int(FACTOR), -1, 2**64))
 

@@ -14,6 +14,7 @@ not have been; no count is lost or changed.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -113,23 +114,36 @@ def scan(texts: DataFrame, active: np.ndarray, finished: np.ndarray, words_too:
     return written
 
 
-def frequent(counts: list[DataFrame], least: int) -> DataFrame:
-    """(length, key, n) of the phrases that ``counts`` together hold ``least`` times."""
-    together = counts[0]
-    for more in counts[1:]:
-        together = together.union(more)
-    return together.groupBy("length", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+def frequent(counts: list[DataFrame], least: int, likely: np.ndarray) -> DataFrame:
+    """(length, key, n) of the phrases in the bitmap ``likely`` that ``counts`` together hold ``least`` times."""
+    share = counts[0].sparkSession.sparkContext.broadcast(likely)  # of a fixed size
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(holds(share.value, batch["key"].to_numpy().view(np.uint64))))
+
+    together = functools.reduce(DataFrame.union, counts).mapInArrow(keep, "length int, key long, n long")
+    found = stored(together.groupBy("length", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent-phrases")
+    share.destroy()
+    return found
 
 
 def frequent_phrases(texts: DataFrame, least: int = LEAST) -> DataFrame:
-    """(length, key, n) of all phrases of up to LONGEST words that occur ``least`` times in ``texts`` (shard, keys)."""
+    """(length, key, n) of all phrases of up to LONGEST words that occur ``least`` times in ``texts`` (shard, keys).
+
+    Such a phrase has its share of these in one shard at least.  Only phrases
+    with that many in some shard are summed up, so the rare ones are never
+    shuffled twice.
+    """
     counts: list[DataFrame] = []
-    bitmaps = [np.zeros(2 ** (FILTER_BITS - 3), np.uint8)] * (SHARDS + 1)  # after each step, and before the first
-    while len(counts) < SHARDS or not np.array_equal(bitmaps[-1], bitmaps[-1 - SHARDS]):
+    likely = np.zeros(2 ** (FILTER_BITS - 3), np.uint8)
+    reached = [likely] * (SHARDS + 1)  # after each step, and before the first
+    while len(counts) < SHARDS or not np.array_equal(reached[-1], reached[-1 - SHARDS]):
         step = len(counts)
-        counts.append(scan(texts.where(F.col("shard") == step % SHARDS), bitmaps[-1], bitmaps[-1 - SHARDS], words_too=step < SHARDS))
-        bitmaps.append(bitmaps[-1] | bitmap_of(frequent(counts[-SHARDS:], least).where(F.col("length") < LONGEST)))
-    return stored(frequent(counts, least), "frequent-phrases")
+        counts.append(scan(texts.where(F.col("shard") == step % SHARDS), reached[-1], reached[-1 - SHARDS], words_too=step < SHARDS))
+        likely = likely | bitmap_of(counts[-1].where(F.col("n") * SHARDS >= least))
+        reached.append(reached[-1] | bitmap_of(frequent(counts[-SHARDS:], least, likely).where(F.col("length") < LONGEST)))
+    return frequent(counts, least, likely)
 
 
 def spelled(texts: DataFrame, found: DataFrame) -> DataFrame:

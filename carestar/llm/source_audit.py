@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .byte_words import chunks, split_texts
+from .byte_words import CHUNK, chunks, split_texts
 from .common import read_table, stored
 
 #: Letters and all characters beyond ASCII make up terms.
@@ -35,7 +35,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
     """(lang, source, term, n, docs): occurrences of each term in a source, and documents with it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, most=2 * CHUNK):
             words = split_texts(chunk["text"], TERM_BYTES)
             _, first, term = np.unique(words.hashes(), return_index=True, return_inverse=True)
             held, n = np.unique(words.text * len(first) + term, return_counts=True)  # every text and term once
