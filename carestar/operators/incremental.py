@@ -93,6 +93,14 @@ def extend_dates(dim_date: DataFrame, source: Mapping[str, DataFrame]) -> DataFr
     return dim_date.unionByName(full.join(dim_date.select("date_key"), "date_key", "left_anti"))
 
 
+def affected_encounters(source: Mapping[str, DataFrame], day: dt.date) -> DataFrame:
+    """Ids of the encounters that start on ``day`` or receive a claim dated ``day``."""
+    encounters = source["encounters"]
+    new = encounters.where(F.col("encounter_date").cast("date") == F.lit(day)).select("encounter_id")
+    claimed = source["billing"].where(F.col("claim_date") == F.lit(day)).select("encounter_id").where("encounter_id IS NOT NULL")
+    return new.unionByName(claimed.join(encounters.select("encounter_id"), "encounter_id", "left_semi")).distinct()
+
+
 def apply_day(
     warehouse: Mapping[str, DataFrame], source: Mapping[str, DataFrame], day: dt.date, as_of: dt.date
 ) -> dict[str, DataFrame]:
@@ -102,12 +110,7 @@ def apply_day(
     patients get their age group on ``as_of``.
     """
     through = restrict_to_day(source, day, include_day=True)
-    d = F.lit(day)
-    new_ids = through["encounters"].where(F.col("encounter_date").cast("date") == d).select("encounter_id")
-    claimed = through["billing"].where(F.col("claim_date") == d).select("encounter_id").where(F.col("encounter_id").isNotNull())
-    affected_ids = new_ids.unionByName(
-        claimed.join(through["encounters"].select("encounter_id"), "encounter_id", "left_semi")
-    ).distinct()
+    affected_ids = affected_encounters(through, day)
 
     members = {
         "dim_patient": D.dim_patient(through["patients"], as_of),

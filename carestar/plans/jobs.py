@@ -10,6 +10,7 @@ the source files stay the same.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from ..operators import facts as L
 from ..operators import history as H
 from ..operators import incremental as INC
 from ..operators import readmission as RA
+from ..operators import refresh as REF
 from ..operators import reports as R
 from ..session import new_work_path
 from ..sources import generate as G
@@ -337,13 +339,14 @@ def orphan_claims(spark: SparkSession, location: str) -> DataFrame:
     return _stored(spark, held, "quarantined_claims")
 
 
-def late_billing_upsert(spark: SparkSession, location: str, database: str = W.DEFAULT_DATABASE) -> DataFrame:
-    """Fold the claim feed into the stored fact's claim measures, then report every fact encounter's totals."""
-    s = _src(spark, location)
+def late_billing_upsert(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
+    """Fold the claim feed into the stored fact's claim measures, then report every fact encounter's totals.
+
+    Only months in which a total changes are written.
+    """
+    s, database = _src(spark, location), database or _new_database("claims")
     _reload(spark, s, database)
-    stored = spark.table(f"`{database}`.`fact_encounters`")
-    upserted = CL.late_billing_upsert(stored, s["billing"], feed(spark, location, "claim_feed")).checkpoint()
-    W.write_table(upserted, database, "fact_encounters")
+    W.upsert_late_claims(spark, database, s["billing"], feed(spark, location, "claim_feed"))
     return spark.table(f"`{database}`.`fact_encounters`").select(
         "encounter_id", "claim_count", "total_claim_amount", "total_allowed_amount"
     )
@@ -379,7 +382,7 @@ def length_of_stay_quantiles_approx(spark: SparkSession, location: str) -> DataF
 
 
 def top_pairs_approx(spark: SparkSession, location: str) -> DataFrame:
-    """Approximate top 20 code pairs, pairing only a sample and then the candidates."""
+    """Approximate top 20 code pairs from a sketch of all pairs, with exact counts of the candidates."""
     s = _src(spark, location)
     return A.top_pairs_approx(s["encounter_diagnoses"], s["diagnoses"], s["encounter_procedures"], s["procedure_codes"])
 
@@ -425,23 +428,30 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _new_database(purpose: str) -> str:
+    """A database of its own for each call, so that no later one replaces the tables that a result reads."""
+    return f"carestar_{purpose}_{uuid.uuid4().hex[:12]}"
+
+
 def _reload(spark: SparkSession, source: Mapping[str, DataFrame], database: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return W.full_reload(spark, source, database, as_of, location=new_work_path(spark, database))
 
 
-def create_warehouse_schema(spark: SparkSession, location: str, database: str = W.DEFAULT_DATABASE) -> DataFrame:
+def create_warehouse_schema(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
     """Check the source tables' declared schemas, then create the empty, commented warehouse tables."""
     check_source_schemas(spark, location)
+    database = database or _new_database("schema")
     return W.create_warehouse_schema(spark, database, new_work_path(spark, database))
 
 
-def full_reload(spark: SparkSession, location: str, database: str = W.DEFAULT_DATABASE, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def full_reload(spark: SparkSession, location: str, database: str | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Validate the source, rebuild all eleven warehouse tables and refresh statistics."""
-    return _reload(spark, _src(spark, location), database, as_of)
+    return _reload(spark, _src(spark, location), database or _new_database("dw"), as_of)
 
 
-def table_column_stats(spark: SparkSession, location: str, database: str = W.DEFAULT_DATABASE) -> DataFrame:
+def table_column_stats(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
     """Full reload, then exact per-column statistics of every warehouse table."""
+    database = database or _new_database("stats")
     _reload(spark, _src(spark, location), database)
     return W.column_stats(W.read_warehouse(spark, database))
 
@@ -452,9 +462,9 @@ def table_layout_fact(spark: SparkSession, location: str) -> DataFrame:
     return W.write_fact_layout(fact, new_work_path(spark, "fact_encounters_by_month"))
 
 
-def cascade_delete_encounters(spark: SparkSession, location: str, database: str = W.DEFAULT_DATABASE) -> DataFrame:
+def cascade_delete_encounters(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
     """Full reload, then delete every Observation encounter with its bridge rows."""
-    s = _src(spark, location)
+    s, database = _src(spark, location), database or _new_database("delete")
     _reload(spark, s, database)
     observation = s["encounters"].where(F.col("encounter_type") == "Observation").select("encounter_id")
     return W.cascade_delete(spark, database, observation)
@@ -466,23 +476,30 @@ def last_visit_day(encounters: DataFrame) -> dt.date:
 
 
 def incremental_load(
-    spark: SparkSession, location: str, day: dt.date | None = None, database: str = "carestar_dw_incremental"
+    spark: SparkSession, location: str, day: dt.date | None = None, database: str | None = None
 ) -> DataFrame:
     """Load the warehouse as of the day before D, apply day D incrementally, and return the fact in natural keys.
 
     D defaults to the day of the latest visit.
     """
-    s = _src(spark, location)
+    s, database = _src(spark, location), database or _new_database("daily")
     day = day or last_visit_day(s["encounters"])
     prior = INC.restrict_to_day(s, day, include_day=False)
     W.ensure_tables(spark, database, new_work_path(spark, database))
     W.write_warehouse(build_warehouse(prior), database)
-    stored = W.read_warehouse(spark, database)
-    W.write_warehouse(INC.apply_day(stored, s, day, DEFAULT_AS_OF), database, materialise_first=True)
+    W.load_day(spark, database, s, day, DEFAULT_AS_OF)
     final = W.read_warehouse(spark, database)
     return INC.fact_in_natural_keys(final, s["encounters"])
 
 
+def refresh_warehouse(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
+    """Take both change feeds into the warehouse, then report each visit's provider version, specialty and claims."""
+    database = database or _new_database("refresh")
+    updates, claims = (feed(spark, location, name) for name in ("provider_updates", "claim_feed"))
+    REF.refresh_warehouse(spark, _src(spark, location), updates, claims, database, DEFAULT_AS_OF, new_work_path(spark, database))
+    return REF.visit_providers_and_claims(spark, database)
+
+
 # --- generated data ------------------------------------------------------------------
 
 

@@ -255,6 +255,9 @@ WAREHOUSE_BUCKETS: dict[str, str] = {
     "bridge_encounter_procedures": "encounter_key",
 }
 
+# Tables stored by the month of the encounter, so that a change writes the months it touches and no others.
+WAREHOUSE_BY_MONTH = ("fact_encounters", "bridge_encounter_diagnoses", "bridge_encounter_procedures")
+
 # One-line descriptions stored as table comments in the catalog.
 WAREHOUSE_COMMENTS: dict[str, str] = {
     "dim_date": "One row per calendar day with precomputed date parts; plays the encounter, discharge and procedure date roles.",
