@@ -26,6 +26,7 @@ from ..operators import facts as L
 from ..operators import history as H
 from ..operators import incremental as INC
 from ..operators import readmission as RA
+from ..operators import readmission_risk as RISK
 from ..operators import refresh as REF
 from ..operators import reports as R
 from ..session import new_work_path
@@ -569,3 +570,8 @@ def care_episodes(spark: SparkSession, location: str) -> DataFrame:
     """Episodes of care with their revenue, so that a transfer does not count as a readmission."""
     s = _src(spark, location)
     return E.care_episodes(s["encounters"], s["billing"])
+
+
+def readmission_risk(spark: SparkSession, location: str, made_at: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """Risk of a return within 30 days for each stay discharged from ``made_at`` on, by a model of earlier stays."""
+    return RISK.readmission_risk(_src(spark, location)["encounters"], made_at, new_work_path(spark, "readmission_model"))
