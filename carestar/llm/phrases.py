@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_work_path
+from .bitmaps import EMPTY, bitmap_of, holds
 from .byte_words import CHUNK, Words, chunks, mixed, split_texts
 from .common import read_table, stored
 
@@ -32,8 +33,6 @@ from .common import read_table, stored
 LONGEST, LEAST, TOP = 5, 100, 2000
 #: Parts of the corpus that are scanned in turn.
 SHARDS = 4
-#: Bits of a phrase's hash that choose its place in a bitmap: 2 ** 25 places take 4 MB.
-FILTER_BITS = 25
 #: Characters that no phrase crosses, and those that part words besides.
 BREAKS, SPACES = b".,;:!?\n\v\f\r", b" \t"
 BREAK_BYTES, WORD_BYTES = (np.isin(np.arange(256), list(x)) == wanted for x, wanted in ((BREAKS, True), (BREAKS + SPACES, False)))
@@ -73,22 +72,6 @@ def phrase_keys(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield length, keys
 
 
-def holds(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Which ``keys`` have their place in ``bitmap`` set."""
-    place = keys >> np.uint64(64 - FILTER_BITS)
-    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def bitmap_of(keys: DataFrame) -> np.ndarray:
-    """A bitmap of the hashes in ``keys`` (key), put together by Spark in blocks of 4 kB."""
-    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    blocks = keys.groupBy(F.bitmap_bucket_number(place + 1).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place + 1)).alias("bits"))
-    bitmap = np.zeros((2 ** (FILTER_BITS - 15), 4096), np.uint8)
-    for row in blocks.collect():  # at most as many rows as the bitmap has blocks
-        bitmap[row["block"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return bitmap.reshape(-1)
-
-
 def scan(texts: DataFrame, active: np.ndarray, finished: np.ndarray, words_too: bool) -> DataFrame:
     """(length, key, n): occurrences in ``texts`` of the phrases that are being counted.
 
@@ -136,7 +119,7 @@ def frequent_phrases(texts: DataFrame, least: int = LEAST) -> DataFrame:
     shuffled twice.
     """
     counts: list[DataFrame] = []
-    likely = np.zeros(2 ** (FILTER_BITS - 3), np.uint8)
+    likely = EMPTY
     reached = [likely] * (SHARDS + 1)  # after each step, and before the first
     while len(counts) < SHARDS or not np.array_equal(reached[-1], reached[-1 - SHARDS]):
         step = len(counts)
@@ -147,16 +130,22 @@ def frequent_phrases(texts: DataFrame, least: int = LEAST) -> DataFrame:
 
 
 def spelled(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """``found`` (length, key, n) with each phrase's ``lang`` and words, read from ``texts`` (text, lang)."""
+    """``found`` (length, key, n) with each phrase's ``lang`` and words, read from ``texts`` (text, lang).
+
+    A task spells each phrase once, however often its texts have it.
+    """
     share = texts.sparkSession.sparkContext.broadcast(bitmap_of(found))  # of a fixed size
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.empty(0, np.uint64)
         for chunk in chunks(batches):
             words, row, places = piece_keys(chunk["text"], chunk["lang"])
             for length, keys in phrase_keys(row):
                 at = np.flatnonzero((keys != 0) & holds(share.value, keys))
                 key, first = np.unique(keys[at], return_index=True)
-                first = np.searchsorted(places, at[first])
+                new = ~np.isin(key, known, assume_unique=True)
+                key, first = key[new], np.searchsorted(places, at[first[new]])
+                known = np.concatenate([known, key])
                 phrase = pc.binary_join_element_wise(*(words.strings(first + i) for i in range(length)), " ")
                 yield pa.record_batch([pa.array(key.view(np.int64)), chunk["lang"].take(pa.array(words.text[first])), phrase], ["key", "lang", "phrase"])
 
