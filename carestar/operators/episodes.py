@@ -27,7 +27,7 @@ def care_episodes(encounters: DataFrame, billing: DataFrame, gap_hours: int = 24
             F.min(start).alias("start"), F.max(end).alias("end"), F.count("*").alias("visits"), F.sum("paid").alias("paid"),
             F.count_if((F.col("encounter_type") == "Inpatient") & F.col("discharge_date").isNotNull()).alias("stays"),
         )
-    )
+    )
     by_hour = Window.partitionBy("patient_id").orderBy("hour")
     before = F.max("end").over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
     opens = (before.isNull() | (F.col("start") > before + F.make_dt_interval(hours=F.lit(gap_hours)))).cast("int")

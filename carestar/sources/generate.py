@@ -103,7 +103,7 @@ def encounters(spark: SparkSession, visits: int, seed: int) -> DataFrame:
         spark.range(1, visits + 1), "encounters", encounter_id="id",
         patient_id=first.whole("patient", visits // 3 + 1, bias=1.5) + 1, provider_id=d.whole("provider", visits // 200 + 1) + 1, department_id=d.whole("department", len(WINGS) * len(FIELDS)) + 1,
         encounter_type=d.pick("type", kinds), encounter_date=moment(start), discharge_date=F.when(d.share("open") > 0.01, moment(start + seconds(d))),
-    )
+    )
 
 
 def links_and_claims(visits: DataFrame, seed: int) -> dict[str, DataFrame]:
