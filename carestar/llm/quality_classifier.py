@@ -50,7 +50,7 @@ def text_statistics(text: str | None) -> np.ndarray:
         np.log1p(lengths),
         [np.log1p(len(words))],
         np.sqrt(np.array([len(words) - len(seen), len(words) - 1 - pairs, max(seen.values()) - 1]) / (len(words) + DAMPING)),
-    ])
+    ])
 
 
 class Discriminant(NamedTuple):

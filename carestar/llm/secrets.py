@@ -303,4 +303,4 @@ def secret_report(spark: SparkSession, location: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(joined(F.filter("found", lambda s: s["kind"] != TAGGED)), 256).alias("base_sha256"),
         joined(F.col("found")).alias("spans"),
-    )
+    )

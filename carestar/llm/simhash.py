@@ -117,7 +117,7 @@ def links_within(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
         .repartition("tile").sortWithinPartitions("tile")
         .mapInArrow(_blocks, "tile int, number int, prints binary"),
         "blocks",
-    )
+    )
     steps = [s for s in product(range(-radius, radius + 1), repeat=QUARTERS) if sum(map(abs, s)) <= radius]
     shifts = sorted({abs(sum(x * place for x, place in zip(s, places))) for s in steps})
     visitors = (
