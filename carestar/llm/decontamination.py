@@ -1,13 +1,16 @@
 """Find benchmark items in texts by SimHash fingerprints of item-sized windows.
 
 A text that holds an item shares shingles with it, so windows are cut only
-where a shingle says one may lie.  Windows and items of one length meet when any
-block of their fingerprints agrees; with one block more than the radius, no
-pair within the radius is missed.  Weighted shingle similarity confirms a pair.
+where a shingle says one may lie.  Fingerprints are cut into blocks, and windows
+and items of one length meet when some block differs in few bits; there are
+enough blocks that no pair within the radius is missed.  Weighted shingle
+similarity confirms a pair.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +18,13 @@ from .common import let, read_table, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Bits in which the fingerprints of a window and its item may differ.  One
-#: changed word moves about five bits, so few pairs of the asked similarity differ by more.
-RADIUS = 11
+#: A fingerprint has so many blocks of so many bits.  Items are looked up with up to NEAR bits of a block changed.
+BLOCKS, BLOCK_BITS, NEAR = 4, 16, 3
+#: Bits in which the fingerprints of a window and its item may differ.  With one
+#: bit more, every block could differ in more than NEAR bits.
+RADIUS = BLOCKS * (NEAR + 1) - 1
+#: The changes of a block within NEAR bits.
+CHANGES = [sum(1 << bit for bit in bits) for count in range(NEAR + 1) for bits in combinations(range(BLOCK_BITS), count)]
 
 
 def text_key() -> Column:
@@ -30,10 +37,10 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def shingles(words: Column, make=lambda parts: F.xxhash64(*parts)) -> Column:
-    """One value per run of SHINGLE words, in order; none for fewer words."""
-    starts = F.when(F.size(words) >= SHINGLE, F.sequence(F.lit(0), F.size(words) - SHINGLE)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: make([F.get(words, i + k) for k in range(SHINGLE)]))
+def shingles(words: Column, make=lambda parts: F.xxhash64(*parts), width: int = SHINGLE) -> Column:
+    """One value per run of ``width`` words, in order; none for fewer words."""
+    starts = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: make([F.get(words, i + k) for k in range(width)]))
 
 
 def simhash(words: Column) -> Column:
@@ -47,13 +54,15 @@ def simhash(words: Column) -> Column:
 
 
 def block(print_: str, number: int) -> Column:
-    """One of RADIUS + 1 blocks that make up a fingerprint."""
-    first, end = (64 * n // (RADIUS + 1) for n in (number, number + 1))
-    return F.shiftrightunsigned(print_, first).bitwiseAND(F.lit((1 << (end - first)) - 1))
+    """One of the blocks that make up a fingerprint."""
+    return F.shiftrightunsigned(print_, BLOCK_BITS * number).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).cast("int")
 
 
 def similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two word lists over their shingles with repeats; a shingle weighs its letters."""
+    """Jaccard similarity of two word lists over their shingles with repeats; a shingle weighs its letters.
+
+    Lists too short for a shingle are similar only when they are equal.
+    """
     weighed = lambda words: shingles(words, lambda parts: F.struct(F.xxhash64(*parts).alias("hash"), F.length(F.concat(*parts)).alias("weight")))
     total = lambda x: F.aggregate(x, F.lit(0), lambda acc, e: acc + e["weight"])
     times = lambda x, e: F.size(F.filter(x, lambda o: o["hash"] == e["hash"]))
@@ -62,7 +71,7 @@ def similarity(a: Column, b: Column) -> Column:
         shared = F.aggregate(F.array_distinct(x), F.lit(0), lambda acc, e: acc + e["weight"] * F.least(times(x, e), times(y, e)))
         return let(shared, lambda s: s / F.greatest(total(x) + total(y) - s, F.lit(1)))
 
-    return let(weighed(a), lambda x: let(weighed(b), lambda y: ratio(x, y)))
+    return F.when(F.size(b) < SHINGLE, (a == b).cast("double")).otherwise(let(weighed(a), lambda x: let(weighed(b), lambda y: ratio(x, y))))
 
 
 def item_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -72,11 +81,17 @@ def item_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     window is laid as the item would lie there.  ``text_key`` tells texts apart.
     Only shingles that items have leave the first join, which broadcasts the
     items' hashes when they are few; copies of a text are looked up once.
+    An item shorter than a shingle is looked up whole.
     """
-    hashes = stored(items.select(F.size("words").alias("length"), F.posexplode(shingles(F.col("words"))).alias("place", "shingle")).distinct(), "item-shingles")
+    length = F.size("words")
+    widths = [r[0] for r in items.select(F.least(length, F.lit(SHINGLE)).alias("width")).distinct().collect()]  # SHINGLE at most
+    looked_up = F.coalesce(*(F.when(F.least(length, F.lit(SHINGLE)) == n, shingles(F.col("words"), width=n)) for n in widths), F.array().cast("array<bigint>"))
+    hashes = stored(items.select(length.alias("length"), F.posexplode(looked_up).alias("place", "shingle")).distinct(), "item-shingles")
     known = stored(hashes.select("shingle").distinct(), "known-shingles")
+    numbered = lambda found: F.transform(found, lambda shingle, at: F.struct(at.alias("at"), shingle.alias("shingle")))
+    placed = lambda words: F.concat(*(numbered(shingles(words, width=n)) for n in widths or [SHINGLE]))
     starts = (
-        docs.select(text_key(), F.posexplode(let(plain_words(F.col("text")), lambda words: shingles(words))).alias("at", "shingle"))
+        docs.select(text_key(), F.inline(let(plain_words(F.col("text")), placed)))
         .join(known, "shingle", "left_semi")
         .join(hashes, "shingle")
         .groupBy("text_key")
@@ -93,18 +108,25 @@ def item_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, text_key, item_id, start, similarity) for every item found in a text, at its best place.
 
-    ``benchmark`` has (item_id, text).  Items with fewer than SHINGLE words and
-    null texts match nothing.  Items with the same text are all reported;
-    repeated rows of one document give one row.  ``start`` counts words from 0.
+    ``benchmark`` has (item_id, text).  Items with fewer than SHINGLE words
+    match only word for word; those without words match nothing.  Items with the
+    same text are all reported; repeated rows of one document give one row.
+    ``start`` counts words from 0.
     """
-    words = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE)
+    words = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).where(F.size("words") > 0)
     items = stored(words.withColumn("print", simhash(F.col("words"))), "items")
     windows = stored(item_windows(docs, items).withColumn("print", simhash(F.col("window"))), "windows")
-    blocks = lambda name: F.posexplode(F.array(*(block(name, n) for n in range(RADIUS + 1)))).alias("block", "value")
+    blocks = lambda name: F.posexplode(F.array(*(block(name, n) for n in range(BLOCKS)))).alias("block", "value")
+    near = F.explode(F.expr(f"array({', '.join(map(str, CHANGES))})")).alias("change")
     left = windows.select("*", blocks("print"))
-    right = items.select("item_id", "words", F.col("print").alias("item_print"), F.size("words").alias("length"), blocks("print"))
-    #: The first block in which two fingerprints agree; a pair counts there only.
-    first = F.coalesce(*(F.when(block("print", n) == block("item_print", n), n) for n in range(RADIUS + 1)))
+    right = (
+        items.select("item_id", "words", F.col("print").alias("item_print"), F.size("words").alias("length"), blocks("print"))
+        .select("*", near)
+        .withColumn("value", F.col("value").bitwiseXOR(F.col("change")))
+        .drop("change")
+    )
+    #: The first block in which two fingerprints are near; a pair counts there only.
+    first = F.coalesce(*(F.when(F.bit_count(block("print", n).bitwiseXOR(block("item_print", n))) <= NEAR, n) for n in range(BLOCKS)))
     return (
         left.join(right, ["length", "block", "value"])
         .where((F.col("block") == first) & (F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS))
@@ -117,8 +139,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    leaks = stored(benchmark_matches(docs, benchmark).select("text_key").distinct(), "leaks")
+    """The documents that hold no benchmark item, with all their columns.
+
+    Items with fewer than SHINGLE words are left aside: clean texts hold such
+    short phrases too.
+    """
+    telling = benchmark.where(F.size(plain_words(F.col("text"))) >= SHINGLE)
+    leaks = stored(benchmark_matches(docs, telling).select("text_key").distinct(), "leaks")
     return docs.select(F.struct("*").alias("doc"), text_key()).join(leaks, "text_key", "left_anti").select("doc.*")
 
 

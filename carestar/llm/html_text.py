@@ -2,6 +2,7 @@
 
 A tree builder closes the tags that HTML lets authors leave out, follows which
 elements are visible, and folds each element into its parent as it closes.
+Indents are written once, at the end, however deep lists lie in each other.
 Paragraphs keep blank lines around them, lists their markers and depth, and
 table cells line up in columns.
 """
@@ -9,9 +10,10 @@ table cells line up in columns.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from html.parser import HTMLParser
-from itertools import zip_longest
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -47,45 +49,109 @@ CLOSED_BY = {
     **dict.fromkeys(PARTS, (PARTS | {"tr", "caption"} | CELLS, {"table"})),
 }
 CLOSES_PARAGRAPH = ({"p"}, CELLS | {"table", "caption", "button"})
-HIDING_STYLE = re.compile(r"(?i)(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)")
+UNDRAWN_STYLE = re.compile(r"(?i)(?:^|[;\s])display\s*:\s*none")
+VISIBILITY = re.compile(r"(?i)(?:^|[;\s])visibility\s*:\s*(visible|hidden|collapse)")
 #: Cells are padded to their column's width up to here; longer ones push their row on.
 WIDEST = 60
+#: Lists are indented up to here; deeper ones stay below each other.
+DEEPEST = 80
+#: The most columns and rows that a cell may span.
+MOST_ACROSS, MOST_DOWN = 1000, 65_534
+
+#: Whether blank lines stand around it, its list marker, and its text or the blocks in it.
+type Block = tuple[bool, str, str | list[Block]]
+#: Columns and rows that a cell spans, and its blocks.
+type Cell = tuple[int, int, list[Block]]
 
 
 class _Flow:
-    """What a block holds: finished blocks with their spacing, and a line that is still open."""
+    """What a block holds: finished blocks, rows of a table, and a line that is still open."""
 
     def __init__(self, tag: str, number: int = 0):
         self.tag, self.number = tag, number
-        self.blocks: list[tuple[bool, str]] = []
+        self.across = self.down = 1
+        self.blocks: list[Block] = []
         self.line: list[str] = []
-        self.rows: list[list[str]] = []
+        self.rows: list[list[Cell]] = []
 
     def end_line(self) -> None:
         text = "".join(self.line)
         if self.tag != "pre":
             text = "\n".join(part.strip(" ") for part in re.sub(r"[ \t\r\f]+", " ", text).split("\n"))
         if text.strip():
-            self.blocks.append((False, text.strip("\n")))
+            self.blocks.append((False, "", text.strip("\n")))
         self.line = []
 
-    def text(self) -> str:
-        self.end_line()
-        parts, spaced = [], False
-        for wants_space, block in self.blocks:
-            parts += [("\n\n" if spaced or wants_space else "\n") if parts else "", block]
-            spaced = wants_space
-        return "".join(parts)
-
 
-def aligned(rows: list[list[str]]) -> str:
+def written(blocks: list[Block]) -> str:
+    """Blocks below each other, list items behind their markers and indented."""
+    parts: list[str] = []
+    gap, lead = "", []  # what comes before the next text
+    groups = [(iter(blocks), 0)]
+    spaced_before: list[bool | None] = [None]
+    while groups:
+        group, indent = groups[-1]
+        if (block := next(group, None)) is None:
+            groups.pop()
+            spaced_before.pop()
+            continue
+        spaced, mark, content = block
+        if spaced_before[-1] is not None:
+            gap, lead = "\n\n" if spaced_before[-1] or spaced else "\n", [" " * indent]
+        spaced_before[-1] = spaced
+        lead.append(mark)
+        indent = min(indent + len(mark), DEEPEST)
+        if isinstance(content, str):
+            parts += [gap, *lead, content.replace("\n", "\n" + " " * indent)]
+        else:
+            groups.append((iter(content), indent))
+            spaced_before.append(None)
+    return "".join(parts)
+
+
+def placed(rows: list[list[Cell]]) -> Iterator[list[tuple[int, int, list[Block]]]]:
+    """For each row the (column, columns spanned, blocks) of its cells, beside cells that reach down from above."""
+    covered: Counter[int] = Counter()  # by column, the rows that a cell still covers
+    for row in rows:
+        cells, column = [], 0
+        for across, down, blocks in row:
+            while covered[column]:
+                column += 1
+            cells.append((column, across, blocks))
+            covered.update(dict.fromkeys(range(column, column + across), down))
+            column += across
+        covered = Counter({column: left - 1 for column, left in covered.items() if left > 1})
+        yield cells
+
+
+def aligned(rows: list[list[Cell]]) -> list[Block]:
     """Table rows with their cells in columns; lines of one cell stay below each other."""
-    widths: Counter[int] = Counter()
-    lines = [[*zip_longest(*(cell.split("\n") for cell in row), fillvalue="")] for row in rows]
-    for line in (line for row in lines for line in row):
-        for i, cell in enumerate(line):
-            widths[i] = max(widths[i], min(len(cell), WIDEST))
-    return "\n".join("  ".join(cell.ljust(widths[i]) for i, cell in enumerate(line)).rstrip() for row in lines for line in row)
+    table = [*placed(rows)]
+    if all(len(row) < 2 for row in table):  # nothing to align
+        return [(False, "", blocks) for row in table for _, _, blocks in row if blocks]
+    texts = [[(column, across, written(blocks).split("\n")) for column, across, blocks in row] for row in table]
+    widths: dict[int, int] = {}
+    for column, across, lines in (cell for row in texts for cell in row):
+        if across == 1:
+            widths[column] = max(widths.get(column, 0), min(max(map(len, lines)), WIDEST))
+    width = lambda first, end: sum(widths[i] + 2 for i in range(first, end) if i in widths)
+    output = []
+    for row in texts:
+        for n in range(max((len(lines) for *_, lines in row), default=0)):
+            line, end = "", 0
+            for column, across, lines in row:
+                text = lines[n] if n < len(lines) else ""
+                line += " " * width(end, column) + text.ljust(width(column, column + across) - 2) + "  "
+                end = column + across
+            output.append(line.rstrip())
+    text = "\n".join(output)
+    return [(False, "", text)] if text.strip() else []
+
+
+def number(attributes: dict[str, str | None], name: str, default: int) -> int:
+    """The whole number that an attribute begins with."""
+    found = re.match(r"\s*([+-]?[0-9]{1,9})", attributes.get(name) or "")
+    return int(found[1]) if found else default
 
 
 class PageRenderer(HTMLParser):
@@ -94,8 +160,9 @@ class PageRenderer(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.root = _Flow("body")
-        self.stack: list[tuple[str, _Flow, bool]] = [("", self.root, True)]  # tag, flow, visible
-        self.open: Counter[str] = Counter()
+        #: Tag, flow, whether it is drawn (None: only its summary is), and whether it can be seen where it is drawn.
+        self.stack: list[tuple[str, _Flow, bool | None, bool]] = [("", self.root, True, True)]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # by tag, where open elements stand in the stack
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.stack[-1][0] == "head" and tag not in IN_HEAD:
@@ -109,29 +176,37 @@ class PageRenderer(HTMLParser):
             self._close(*CLOSED_BY[tag])
         if tag in CELLS and self.stack[-1][0] in GRIDS:
             self.handle_starttag("tr", [])
-        _, flow, visible = self.stack[-1]
+        _, flow, drawn, seen = self.stack[-1]
         given = dict(attrs)
         if tag in VOID:
-            if visible and tag in ("br", "hr"):
+            if drawn and seen and tag in ("br", "hr"):
                 flow.line.append("\n") if tag == "br" else flow.end_line()
             return
-        foreign = any(self.open[t] for t in FOREIGN)
-        visible = visible and tag not in UNSEEN and not (foreign and tag in UNDRAWN) and "hidden" not in given and not HIDING_STYLE.search(given.get("style") or "") and (tag != "dialog" or "open" in given)
-        if foreign and tag == "text" and visible:
+        foreign, style = self._innermost(FOREIGN) > 0, given.get("style") or ""
+        drawn = (drawn or (drawn is None and tag == "summary")) and tag not in UNSEEN and not (foreign and tag in UNDRAWN) and "hidden" not in given and not UNDRAWN_STYLE.search(style) and (tag != "dialog" or "open" in given)
+        if stated := VISIBILITY.findall(style):
+            seen = stated[-1].lower() == "visible"
+        if foreign and tag == "text" and drawn and seen:
             flow.line.append(" ")  # labels of a drawing stand apart
         # A form between a table and its rows or cells leaves them where they are.
-        if tag in BLOCKS | CHOICES and visible and not (tag == "form" and flow.tag in GRIDS | {"tr"}):
+        if tag in BLOCKS | CHOICES and drawn and not (tag == "form" and flow.tag in GRIDS | {"tr"}):
             flow.end_line()
-            flow.number += tag == "li"
-            flow = _Flow(tag, flow.number if tag == "li" else 0)
-        self.stack.append((tag, flow, visible))
-        self.open[tag] += 1
+            if tag == "li":
+                flow.number = number(given, "value", flow.number + 1)
+            flow = _Flow(tag, flow.number if tag == "li" else number(given, "start", 1) - 1)
+            if tag in CELLS:
+                flow.across = min(max(number(given, "colspan", 1), 1), MOST_ACROSS)
+                flow.down = min(max(number(given, "rowspan", 1), 0) or MOST_DOWN, MOST_DOWN)
+        if tag == "details" and drawn and "open" not in given:
+            drawn = None
+        self.places[tag].append(len(self.stack))
+        self.stack.append((tag, flow, drawn, seen))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        written = self.stack[-1][0] == "textarea"
+        as_written = self.stack[-1][0] == "textarea"
         self.handle_starttag(tag, attrs)
         # A slash closes nothing in HTML, but does in drawings and formulas.
-        if not written and tag not in VOID and any(self.open[t] for t in FOREIGN) and next(t for t, *_ in reversed(self.stack) if t in FOREIGN | HTML_AGAIN - {tag}) in FOREIGN:
+        if not as_written and tag not in VOID and self._innermost(FOREIGN) > self._innermost(HTML_AGAIN - {tag}):
             self._fold()
 
     def handle_endtag(self, tag: str) -> None:
@@ -143,54 +218,61 @@ class PageRenderer(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.stack[-1][0] == "head" and data.strip():
             self._fold()
-        tag, flow, visible = self.stack[-1]
-        if visible:
+        tag, flow, drawn, seen = self.stack[-1]
+        if drawn and seen:
             flow.line.append(data if flow.tag == "pre" or tag == "textarea" else data.replace("\n", " "))
 
+    def _innermost(self, tags: set[str]) -> int:
+        """Where the innermost open element of ``tags`` stands in the stack; 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
     def _close(self, tags: set[str], limits: set[str]) -> None:
-        """Close the outermost open element of ``tags`` above any of ``limits``, and all that it holds."""
-        if not any(self.open[t] for t in tags):
-            return
-        found = None
-        for at in range(len(self.stack) - 1, 0, -1):
-            if self.stack[at][0] in tags:
-                found = at
-                if len(tags) == 1:
-                    break
-            elif self.stack[at][0] in limits:
-                break
-        while found and len(self.stack) > found:
+        """Close an open element of ``tags`` above any of ``limits``, and all that it holds.
+
+        Of several tags the outermost element closes, of one tag the innermost.
+        """
+        limit = self._innermost(limits)
+        if len(tags) == 1:
+            found = [at for at in [self._innermost(tags)] if at > limit]
+        else:
+            found = [places[at] for places in map(self.places.__getitem__, tags) if (at := bisect_right(places, limit)) < len(places)]
+        while found and len(self.stack) > min(found):
             self._fold()
 
     def _fold(self) -> None:
-        tag, flow, _ = self.stack.pop()
-        self.open[tag] -= 1
+        tag, flow, *_ = self.stack.pop()
+        self.places[tag].pop()
         parent = self.stack[-1][1]
         if flow is parent:
             return
-        text, rows = flow.text(), flow.rows
+        flow.end_line()
+        blocks, rows = flow.blocks, flow.rows
         if tag in CELLS and parent.tag == "tr":
-            parent.rows.append([text])
+            parent.rows.append([(flow.across, flow.down, blocks + aligned(rows))])
             return
         if tag == "tr" and rows:
             rows = [[cell for row in rows for cell in row]]
+        if tag in PARTS:  # cells end with their part of the table
+            rows = [[(across, min(down, len(rows) - at), cell) for across, down, cell in row] for at, row in enumerate(rows)]
         # Text beside rows or cells goes before the table, as browsers put it.
         if tag != "table" and parent.tag in GRIDS:
             parent.rows += rows
         elif rows:
-            text = "\n".join(filter(None, [text, aligned(rows)]))
-        if text and tag == "li":
-            mark = f"{flow.number}. " if parent.tag == "ol" else "- "
-            parent.blocks.append((False, mark + text.replace("\n", "\n" + " " * len(mark))))
-        elif text:
-            nested = tag in ("ul", "ol", "menu") and parent.tag == "li"
-            parent.blocks.append((tag in SPACED and not nested, text))
+            blocks = [*([(False, "", blocks)] if blocks else []), *aligned(rows)]
+        if not blocks:
+            return
+        if tag == "li":
+            parent.blocks.append((False, f"{flow.number}. " if parent.tag == "ol" else "- ", blocks))
+            return
+        spaced = tag in SPACED and not (tag in ("ul", "ol", "menu") and parent.tag == "li")
+        parent.blocks.append((spaced, *blocks[0][1:]) if len(blocks) == 1 else (spaced, "", blocks))
 
     def result(self) -> str:
         self.close()
         while len(self.stack) > 1:
             self._fold()
-        return self.root.text()
+        self.root.end_line()
+        return written(self.root.blocks)
 
 
 def page_text(html: str | None) -> str:

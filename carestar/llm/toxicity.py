@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
@@ -64,18 +64,22 @@ def passages(scores: np.ndarray) -> list[tuple[float, int, int]]:
     Only positions with a positive score can begin or end one, so the scan
     visits these and takes the sums between them from running totals.
     """
-    total = np.concatenate([[0.0], np.cumsum(scores)])
-    held: list[tuple[float, float, int, int]] = []  # total before the start, total at the end, start, end
-    for at in np.flatnonzero(scores > 0):
-        left, right, start, end = total[at], total[at + 1], int(at), int(at) + 1
+    total = np.concatenate([[0.0], np.cumsum(scores)]).tolist()
+    #: Total before the start, total at the end, start, end, and the nearest segment before it with a lower first total.
+    held: list[tuple[float, float, int, int, int]] = []
+    for at in np.flatnonzero(scores > 0).tolist():
+        left, right, start, end = total[at], total[at + 1], at, at + 1
+        lower = len(held) - 1
         while True:
-            lower = next((i for i in range(len(held) - 1, -1, -1) if held[i][0] < left), None)
-            if lower is None or held[lower][1] >= right:
-                held.append((left, right, start, end))
+            while lower >= 0 and held[lower][0] >= left:
+                lower = held[lower][4]  # those in between begin no lower, so none is looked at twice
+            if lower < 0 or held[lower][1] >= right:
+                held.append((left, right, start, end, lower))
                 break
-            left, start = held[lower][0], held[lower][2]
+            left, _, start, _, further = held[lower]
             del held[lower:]
-    return [(right - left, start, end) for left, right, start, end in held]
+            lower = further
+    return [(right - left, start, end) for left, right, start, end, _ in held]
 
 
 def evidence(text: str | None, scores: WordScores, decay: float, rate: float) -> tuple[float, float, int]:
@@ -92,17 +96,44 @@ def evidence(text: str | None, scores: WordScores, decay: float, rate: float) ->
     return sum(x for x in surprise if x > 3) or decay * best - np.log(rate * size), best, size
 
 
-def word_odds(texts: DataFrame) -> tuple[dict[str, float], float]:
+def text_words() -> Column:
+    """One row for each different word of ``text``, in lower case."""
+    return F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")
+
+
+def word_keys() -> Column:
+    """One row for ``word`` itself and for each of its stems; null where it is too short for a stem."""
+    return F.explode(F.array(F.col("word"), *(F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS))).alias("key")
+
+
+def word_prior(docs: DataFrame) -> DataFrame:
+    """(key, usual): how often a word or stem stands in a text of the whole corpus, counted over all of ``docs``.
+
+    A stem's share adds up those of its words.
+    """
+    texts = docs.where("text IS NOT NULL")
+    found = texts.select(text_words()).where("word != ''").groupBy("word").agg(F.count("*").alias("texts"))
+    size = texts.agg(F.count("*").alias("size"))
+    return (
+        found.select("texts", word_keys())
+        .where("key IS NOT NULL")
+        .groupBy("key")
+        .agg(F.sum("texts").alias("texts"))
+        .select("key", F.least(F.lit(1.0), F.col("texts") / size.scalar()).alias("usual"))
+    )
+
+
+def word_odds(texts: DataFrame, docs: DataFrame) -> tuple[dict[str, float], float]:
     """Scores of telling words and stems, and their share of the words in clean texts, from rows of (text, toxic, row).
 
     The score is the log-odds less its uncertainty, so that chance finds weigh
-    little.  A stem stands for at least two different words.
+    little.  A stem stands for at least two different words.  The prior comes
+    from all of ``docs``.
     """
-    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))))
-    keys = F.array(F.col("word"), *(F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS))
     counts = (
-        texts.select("toxic", "row", word.alias("word"))
-        .select("toxic", "row", "word", F.explode(keys).alias("key"))
+        texts.select("toxic", "row", text_words())
+        .where("word != ''")
+        .select("toxic", "row", "word", word_keys())
         .where("key IS NOT NULL")
         .groupBy("toxic", "row", "key")
         .agg(F.min("word").alias("first"), F.max("word").alias("last"))
@@ -114,11 +145,12 @@ def word_odds(texts: DataFrame) -> tuple[dict[str, float], float]:
     sizes = texts.agg(F.sum("toxic").alias("toxic"), F.sum(clean).alias("clean"), F.sum(clean * F.size(F.split("text", r"\s+"))).alias("words")).first()
     if not sizes["toxic"] or not sizes["clean"]:
         return {}, 1.0
-    prior = PRIOR * (F.col("toxic") + F.col("clean")) / (sizes["toxic"] + sizes["clean"])
+    prior = PRIOR * F.col("usual")
     side = lambda name: F.log((F.col(name) + prior) / (sizes[name] + PRIOR - F.col(name) - prior))
     deviation = F.sqrt(1 / (F.col("toxic") + prior + 0.5) + 1 / (F.col("clean") + prior + 0.5))
     telling = (
         counts.where(F.col("toxic") + F.col("clean") >= LEAST_TEXTS)
+        .join(word_prior(docs), "key")
         .withColumn("score", side("toxic") - side("clean") - DEVIATIONS * deviation)
         .where(F.col("score") > LEAST_SCORE)
         .collect()
@@ -155,7 +187,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicModel:
     chosen = [open_labels.where(F.col("toxic") == c).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for c in (0, 1)]
     sample = F.broadcast(chosen[0].union(chosen[1]))  # SAMPLE bounds its size
     texts = docs.join(sample, "doc_id").select("text", "toxic", F.xxhash64("text").alias("row")).where("text IS NOT NULL")
-    odds, clean_rate = word_odds(texts)
+    odds, clean_rate = word_odds(texts, docs)
     decay = solve_decay(odds, clean_rate)
 
     @pandas_udf("struct<evidence:double,best:double,size:long>")
@@ -175,8 +207,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicModel:
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score) for every document.
 
-    ``labels`` has (doc_id, toxic).  Texts without words have no passage and
-    score low.  When the labels lack a class, every score is zero.
+    ``labels`` has (doc_id, toxic).  Null texts and texts without words have no
+    passage and score low.  Repeated rows stay and score alike.  When the labels
+    lack a class, every score is zero.
     """
     model = learn(docs, labels)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_table
+from .common import read_table, stored
 
 #: The rules of the registered job.
 RULES = [
@@ -69,8 +69,9 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", keep: tuple[
     ``urls`` are not read.
 
     Only distinct (host, path) pairs are expanded and matched, so a page or
-    host with many rows costs no more than one; the join back is an ordinary
-    equi-join that Spark can split where one pair is very common.
+    host with many rows costs no more than one.  Their verdicts are written
+    before they are joined back, so that Spark knows their size and can split
+    the rows of a pair that is very common.
     """
     ruled = prepare_rules(rules)
     judged = urls.select(*keep, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
@@ -88,7 +89,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", keep: tuple[
     best = hits.groupBy("host", "path").agg(
         F.max_by(F.struct("rule", "rule_verdict"), F.struct(F.length("rule"), "labels", "rule")).alias("best")
     )
-    return judged.join(best, ["host", "path"], "left").select(
+    return judged.join(stored(best, "verdicts"), ["host", "path"], "left").select(
         *keep, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.rule_verdict", F.lit(default)).alias("verdict")
     )
 
