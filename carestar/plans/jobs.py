@@ -10,6 +10,7 @@ the source files stay the same.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 from collections.abc import Mapping
 
@@ -23,12 +24,14 @@ from ..operators import compare as CMP
 from ..operators import dimensions as D
 from ..operators import episodes as E
 from ..operators import facts as L
+from ..operators import final_revenue as FR
 from ..operators import history as H
 from ..operators import incremental as INC
 from ..operators import readmission as RA
 from ..operators import readmission_risk as RISK
 from ..operators import refresh as REF
 from ..operators import reports as R
+from ..operators import research as RES
 from ..session import new_work_path
 from ..sources import generate as G
 from ..sources import warehouse as W
@@ -575,3 +578,24 @@ def care_episodes(spark: SparkSession, location: str) -> DataFrame:
 def readmission_risk(spark: SparkSession, location: str, made_at: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
     """Risk of a return within 30 days for each stay discharged from ``made_at`` on, by a model of earlier stays."""
     return RISK.readmission_risk(_src(spark, location)["encounters"], made_at, new_work_path(spark, "readmission_model"))
+
+
+def research_extract(spark: SparkSession, location: str) -> DataFrame:
+    """Visits with diagnosis groups for research, without identities or small groups of patients.
+
+    References to patients are made with the secret in the setting
+    ``spark.carestar.reference.secret``.  Without one, each run draws its own,
+    and references of different runs cannot be linked.
+    """
+    s = _src(spark, location)
+    secret = spark.conf.get("spark.carestar.reference.secret", None)
+    return RES.research_extract(
+        s["encounters"], s["patients"], s["encounter_diagnoses"], s["diagnoses"],
+        secret.encode() if secret else os.urandom(32), keep=lambda name, df: _stored(spark, df, name),
+    )
+
+
+def estimate_final_revenue(spark: SparkSession, location: str, valued_on: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Final revenue per specialty and visit month, estimated from the claims known on a day."""
+    s = _src(spark, location)
+    return FR.estimate_final_revenue(s["billing"], feed(spark, location, "claim_feed"), s["encounters"], s["providers"], s["specialties"], valued_on)

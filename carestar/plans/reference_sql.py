@@ -840,6 +840,32 @@ SELECT specialty_name AS icd10_code, inpatient_discharges, readmissions_30d, rea
     + ")\n"
 )
 
+ESTIMATE_FINAL_REVENUE = """
+WITH versions AS (
+  SELECT billing_id, encounter_id, claim_amount, allowed_amount, claim_date, claim_status, CAST(NULL AS TIMESTAMP) AS received_at FROM billing
+  UNION ALL
+  SELECT billing_id, encounter_id, claim_amount, allowed_amount, claim_date, claim_status, received_at FROM claim_feed WHERE received_at < DATE '2025-01-01'
+), known AS (
+  SELECT * FROM versions
+  QUALIFY row_number() OVER (PARTITION BY billing_id ORDER BY received_at DESC NULLS LAST, claim_date DESC NULLS LAST,
+    claim_amount DESC NULLS LAST, allowed_amount DESC NULLS LAST, claim_status DESC NULLS LAST, encounter_id DESC NULLS LAST) = 1
+), claims AS (
+  SELECT CAST(date_trunc('month', encounter_date) AS DATE) AS month_start, specialty_name, coalesce(allowed_amount, 0) AS amount,
+    greatest(0, datediff('month', encounter_date, claim_date)) AS lag, datediff('month', encounter_date, DATE '2024-12-31') AS age
+  FROM known JOIN encounters USING (encounter_id) JOIN providers USING (provider_id) JOIN specialties USING (specialty_id)
+  WHERE claim_date <= DATE '2024-12-31' AND encounter_date < DATE '2025-01-01'
+), growth AS (
+  SELECT k, CASE WHEN sum(amount) FILTER (lag < k) > 0
+    THEN CAST(sum(amount) AS DOUBLE) / CAST(sum(amount) FILTER (lag < k) AS DOUBLE) ELSE 1 END AS g
+  FROM (SELECT k, lag, amount FROM claims, range(1, 1200) months(k) WHERE k <= age AND lag <= k) GROUP BY k
+), totals AS (
+  SELECT month_start, specialty_name, age, CAST(sum(amount) AS DECIMAL(22, 2)) AS known_amount FROM claims GROUP BY ALL
+)
+SELECT month_start, specialty_name, known_amount,
+  CAST(known_amount AS DOUBLE) * coalesce((SELECT product(g) FROM growth WHERE k > age), 1) AS estimated_amount
+FROM totals
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "source_scan": SOURCE_SCAN,
     "check_unique": CHECK_UNIQUE,
@@ -877,6 +903,7 @@ REFERENCE_SQL: dict[str, str] = {
     "cascade_delete_encounters": CASCADE_DELETE_ENCOUNTERS,
     "incremental_load": INCREMENTAL_LOAD,
     "current_claims": CURRENT_CLAIMS,
+    "estimate_final_revenue": ESTIMATE_FINAL_REVENUE,
     "late_billing_upsert": LATE_BILLING_UPSERT,
     "claim_feed_stream_upsert": LATE_BILLING_UPSERT,
     "scd1_provider_merge": SCD1_PROVIDER_MERGE,

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from ..operators import dimensions as D
 from ..operators import facts as L
 from ..session import new_work_path
-from ..sources.tables import read_source_tables
+from ..sources.schemas import SOURCE_TABLES
+from ..sources.tables import read_source_tables, table_path
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
@@ -101,13 +102,14 @@ def build_warehouse(
     return LazyFrames(builders)
 
 
-def source_version(src: Mapping[str, DataFrame]) -> int:
-    """A number that changes when any file of the source tables is added, removed or rewritten."""
-    files = None
-    for df in src.values():
-        own = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        files = own if files is None else files.union(own)
-    return files.agg(F.expr("coalesce(bit_xor(xxhash64(*)), 0)")).first()[0]
+def source_version(spark: SparkSession, location: str) -> int:
+    """A number that changes when any file of the source tables is added, removed or rewritten.
+
+    Files are listed, not read.
+    """
+    paths = [table_path(location, name) for name in SOURCE_TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.select("path", "length", "modificationTime").agg(F.expr("coalesce(bit_xor(xxhash64(*)), 0)")).first()[0]
 
 
 _STORED: dict[tuple[str, str, dt.date], tuple[int, LazyFrames]] = {}
@@ -120,7 +122,7 @@ def stored_warehouse(spark: SparkSession, location: str, as_of: dt.date = DEFAUL
     file makes the next call start a new warehouse in a new folder.
     """
     src = read_source_tables(spark, location)
-    key, version = (spark.sparkContext.applicationId, location, as_of), source_version(src)
+    key, version = (spark.sparkContext.applicationId, location, as_of), source_version(spark, location)
     if key not in _STORED or _STORED[key][0] != version:
         folder = new_work_path(spark, "warehouse")
 
