@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.keys import dense_keys
+from ..session import run_concurrently
 from . import dimensions as D
 from . import facts as L
 
@@ -107,10 +108,12 @@ def apply_day(
     """The warehouse after day D, as new frames for every table that changes.
 
     ``source`` is the whole source; rows dated after D are ignored.  New
-    patients get their age group on ``as_of``.
+    patients get their age group on ``as_of``.  The dimensions and the day's
+    keys are checkpointed: the tables after them use them many times, and their
+    plans would grow with each use.
     """
     through = restrict_to_day(source, day, include_day=True)
-    affected_ids = affected_encounters(through, day)
+    affected_ids = affected_encounters(through, day).checkpoint()
 
     members = {
         "dim_patient": D.dim_patient(through["patients"], as_of),
@@ -126,12 +129,13 @@ def apply_day(
     }
     dims["dim_encounter_type"] = extend_encounter_types(warehouse["dim_encounter_type"], through["encounters"])
     dims["dim_date"] = extend_dates(warehouse["dim_date"], through)
+    dims = dict(zip(dims, run_concurrently([df.checkpoint for df in dims.values()])))
 
     fact = warehouse["fact_encounters"]
     affected_enc = through["encounters"].join(affected_ids, "encounter_id", "left_semi")
     kept = L._keyed_encounters(affected_enc, dims, "inner")
     old_keys = fact.select("encounter_id", "encounter_key")
-    with_old = kept.join(old_keys, "encounter_id", "left")
+    with_old = kept.join(old_keys, "encounter_id", "left").checkpoint()
     top = fact.agg(F.coalesce(F.max("encounter_key"), F.lit(0)).alias("_top"))
     fresh = (
         dense_keys(with_old.where(F.col("encounter_key").isNull()).drop("encounter_key"), "encounter_id", "_k")
@@ -139,7 +143,7 @@ def apply_day(
         .withColumn("encounter_key", (F.col("_top") + F.col("_k")).cast("long"))
         .drop("_k", "_top")
     )
-    keys = with_old.where(F.col("encounter_key").isNotNull()).unionByName(fresh)
+    keys = with_old.where(F.col("encounter_key").isNotNull()).unionByName(fresh).checkpoint()
     links_d = through["encounter_diagnoses"].join(affected_ids, "encounter_id", "left_semi")
     links_p = through["encounter_procedures"].join(affected_ids, "encounter_id", "left_semi")
     claims = through["billing"].join(affected_ids, "encounter_id", "left_semi")
