@@ -27,6 +27,8 @@ from ..operators import facts as L
 from ..operators import final_revenue as FR
 from ..operators import history as H
 from ..operators import incremental as INC
+from ..operators import patient_records as REC
+from ..operators import period_patients as PP
 from ..operators import readmission as RA
 from ..operators import readmission_risk as RISK
 from ..operators import refresh as REF
@@ -599,3 +601,18 @@ def estimate_final_revenue(spark: SparkSession, location: str, valued_on: dt.dat
     """Final revenue per specialty and visit month, estimated from the claims known on a day."""
     s = _src(spark, location)
     return FR.estimate_final_revenue(s["billing"], feed(spark, location, "claim_feed"), s["encounters"], s["providers"], s["specialties"], valued_on)
+
+
+def patient_records(spark: SparkSession, location: str) -> DataFrame:
+    """Each patient's whole history of visits, codes and revenue as one nested record."""
+    s = _src(spark, location)
+    return REC.patient_records(
+        s["patients"], s["encounters"], s["encounter_diagnoses"], s["diagnoses"], s["encounter_procedures"], s["procedure_codes"], s["billing"]
+    )
+
+
+def unique_patients_by_period(spark: SparkSession, location: str) -> DataFrame:
+    """Store each month's patients, then count those of quarters and years from the stored months."""
+    w, path = _wh(spark, location), new_work_path(spark, "month_patients")
+    PP.store_months(PP.month_patients(w["fact_encounters"], w["dim_specialty"]), path)
+    return PP.unique_patients_by_period(PP.read_months(spark, path))

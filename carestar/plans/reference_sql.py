@@ -229,6 +229,17 @@ SELECT {_month("claim_date")} AS month_start, claim_status, count(*) AS total_cl
 FROM billing GROUP BY 1, 2
 """
 
+UNIQUE_PATIENTS_BY_PERIOD = f"""
+WITH {FACT_CTE},
+periods AS (
+  SELECT p.period, CAST(date_trunc(p.period, CAST(f.encounter_date AS DATE)) AS DATE) AS period_start, s.specialty_name, f.patient_key
+  FROM fact f JOIN dim_specialty s USING (specialty_key) CROSS JOIN (VALUES ('quarter'), ('year')) p(period)
+)
+SELECT period, period_start, grouping(specialty_name) = 1 AS all_specialties, specialty_name,
+       count(*) AS total_encounters, count(DISTINCT patient_key) AS unique_patients
+FROM periods GROUP BY GROUPING SETS ((period, period_start, specialty_name), (period, period_start))
+"""
+
 MONTHLY_ENCOUNTERS_BY_DEPARTMENT = f"""
 WITH {FACT_CTE}
 SELECT {_month("f.encounter_date")} AS month_start, d.department_name, t.type_name AS encounter_type,
@@ -909,6 +920,7 @@ REFERENCE_SQL: dict[str, str] = {
     "scd1_provider_merge": SCD1_PROVIDER_MERGE,
     "scd2_provider_history": SCD2_PROVIDER_HISTORY,
     "provider_dimension_stream": SCD2_PROVIDER_HISTORY,
+    "unique_patients_by_period": UNIQUE_PATIENTS_BY_PERIOD,
     "monthly_encounters_oltp": MONTHLY_ENCOUNTERS_OLTP,
     "monthly_encounters_streaming": MONTHLY_ENCOUNTERS_OLTP,
     "monthly_encounters_star": MONTHLY_ENCOUNTERS_STAR,
