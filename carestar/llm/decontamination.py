@@ -114,22 +114,25 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``start`` counts words from 0.
     """
     words = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    items = stored(words.withColumn("print", simhash(F.col("words"))), "items")
+    items = stored(words.withColumn("print", simhash(F.col("words"))).withColumn("item", F.monotonically_increasing_id()), "items")
     windows = stored(item_windows(docs, items).withColumn("print", simhash(F.col("window"))), "windows")
     blocks = lambda name: F.posexplode(F.array(*(block(name, n) for n in range(BLOCKS)))).alias("block", "value")
     near = F.explode(F.expr(f"array({', '.join(map(str, CHANGES))})")).alias("change")
     left = windows.select("*", blocks("print"))
-    right = (
-        items.select("item_id", "words", F.col("print").alias("item_print"), F.size("words").alias("length"), blocks("print"))
+    # Written first, so that the planner knows how large the thousands of rows an item has are.
+    right = stored(
+        items.select("item", F.col("print").alias("item_print"), F.size("words").alias("length"), blocks("print"))
         .select("*", near)
         .withColumn("value", F.col("value").bitwiseXOR(F.col("change")))
-        .drop("change")
+        .drop("change"),
+        "item-blocks",
     )
     #: The first block in which two fingerprints are near; a pair counts there only.
     first = F.coalesce(*(F.when(F.bit_count(block("print", n).bitwiseXOR(block("item_print", n))) <= NEAR, n) for n in range(BLOCKS)))
     return (
         left.join(right, ["length", "block", "value"])
         .where((F.col("block") == first) & (F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS))
+        .join(items.select("item", "item_id", "words"), "item")
         .withColumn("similarity", similarity(F.col("window"), F.col("words")))
         .where(F.col("similarity") >= SIMILARITY)
         .groupBy("doc_id", "text_key", "item_id")
