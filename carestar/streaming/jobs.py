@@ -30,7 +30,7 @@ def monthly_encounters_streaming(
     store = _store(spark, state, "monthly_encounters_stream")
     proc = MonthlyEncountersStream(store, s["providers"], s["specialties"])
     proc.setup()
-    run_available(stream_table(spark, location, "encounters", max_files_per_trigger), proc, store.path("_progress"))
+    run_available(stream_table(spark, location, "encounters", max_files_per_trigger), proc, store.path("_arrivals_progress"))
     return proc.result()
 
 
@@ -41,7 +41,7 @@ def readmission_flags_streaming(
     store = _store(spark, state, "readmission_stream")
     proc = ReadmissionStream(store)
     proc.setup()
-    run_available(stream_table(spark, location, "encounters", max_files_per_trigger), proc, store.path("_progress"))
+    run_available(stream_table(spark, location, "encounters", max_files_per_trigger), proc, store.path("_arrivals_progress"))
     return proc.result()
 
 
@@ -53,7 +53,7 @@ def provider_dimension_stream(
     store = _store(spark, state, "provider_history_stream")
     proc = ProviderHistoryStream(store, s["providers"])
     proc.setup()
-    run_available(stream_table(spark, location, "provider_updates", max_files_per_trigger), proc, store.path("_progress"))
+    run_available(stream_table(spark, location, "provider_updates", max_files_per_trigger), proc, store.path("_arrivals_progress"))
     dimension = proc.result()
     dimension.write.mode("overwrite").parquet(store.path("dim_provider"))
     return spark.read.schema(dimension.schema).parquet(store.path("dim_provider"))
@@ -74,7 +74,7 @@ def claim_feed_stream_upsert(
     store.once("fact_stored", lambda: stored_warehouse(spark, location)["fact_encounters"].write.mode("overwrite").parquet(fact_path))
     proc = ClaimFeedStream(store, spark.read.parquet(fact_path), s["billing"])
     proc.setup()
-    run_available(stream_table(spark, location, "claim_feed", max_files_per_trigger), proc, store.path("_progress"))
+    run_available(stream_table(spark, location, "claim_feed", max_files_per_trigger), proc, store.path("_arrivals_progress"))
     current_path = store.path("fact_current")
     proc.current_fact().write.mode("overwrite").parquet(current_path)
     return spark.read.parquet(current_path).select(

@@ -1,18 +1,16 @@
-"""Micro-batch processors of the four streaming jobs.
-
-Each processor is called by ``foreachBatch`` with a batch and its id.  It
-records the batch's input rows, recomputes only what the batch can change
-(the month groups it touches, the stays of its patients near its visit
-times, the providers it names, the encounters its claims name), and writes
-the recomputed rows as that batch's output.  The answer at any time is the
-latest output per key, which makes the result independent of how the
-stream is cut into batches and of restarts.
+"""Processors of the four streaming jobs.
+
+Each processor is called by ``foreachBatch`` with a batch and its id, and
+stores the batch's rows.  A revision recomputes only what the rows that came
+since the last one can change (the month groups they touch, the stays of
+their patients near their visit times, the providers they name, the
+encounters their claims name), and writes the recomputed rows as its output.
+The answer is the latest output per key, which makes the result independent
+of how the stream is cut into batches and of restarts.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,84 +22,81 @@ from ..operators.history import ATTRIBUTES, scd2_versions
 from ..operators.readmission import readmission_flags_oltp
 from ..operators.reports import with_provider_specialty
 from ..sources.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS
-from .common import BatchStore
+from .common import BatchStore, RevisedStream
 
 MONTH_KEY = ["month_start", "specialty_name", "encounter_type"]
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
-    """Semi or anti join of ``left`` with ``right`` on ``cols``, NULL matching NULL."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
-    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols])
-    return left.join(r, cond, how)
-
-
-def _null_safe_anti(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows of ``left`` with no row of ``right`` equal on ``cols``, NULL matching NULL."""
-    return _null_safe_join(left, right, cols, "left_anti")
-
-
-class MonthlyEncountersStream:
+class MonthlyEncountersStream(RevisedStream):
     """Visit counts and exact distinct patients per (month, specialty, type) while visits arrive.
 
-    A batch stores the (group, patient) pairs it sees for the first time; the
-    group's distinct-patient count grows by the number of such pairs.  Late
-    visits simply update their old month.
-
-    The stored pairs grow with the stream, so a batch reads only the months
-    it touches: each batch's pairs are written sorted by month, and the scan
-    filters on the batch's months (a list bounded by the calendar), which
-    parquet row-group statistics turn into skipped reads.  The rows read are
-    then narrowed, map-side, to the exact groups the batch touches with a
-    broadcast of its distinct groups (bounded by months times the fixed
-    specialty and type lists), so only those pairs reach the shuffle of the
-    anti join.
+    A revision stores the (group, patient) pairs that its visits have, and
+    marks those seen for the first time; the group's distinct-patient count
+    grows by the number of such pairs.  Late visits simply update their old
+    month.
+
+    The stored pairs grow with the stream, so a revision reads only the months
+    it touches: pairs are written sorted by month, and the scan filters on the
+    months (a list bounded by the calendar), which parquet row-group
+    statistics turn into skipped reads.
     """
 
+    arrivals = T.StructType([SOURCE_SCHEMAS["encounters"][c] for c in ("patient_id", "provider_id", "encounter_type", "encounter_date")])
+
     def __init__(self, store: BatchStore, providers: DataFrame, specialties: DataFrame):
-        self.store = store
+        super().__init__(store)
         self.providers = providers
         self.specialties = specialties
 
     def setup(self) -> None:
+        super().setup()
         key_fields = [
             T.StructField("month_start", T.DateType()),
             T.StructField("specialty_name", T.StringType()),
             T.StructField("encounter_type", T.StringType()),
         ]
-        self.store.init("pairs", T.StructType(key_fields + [T.StructField("patient_id", T.LongType())]))
         self.store.init(
-            "deltas",
+            "revised/pairs",
+            T.StructType(
+                key_fields
+                + [T.StructField("patient_id", T.LongType()), T.StructField("rows", T.LongType()), T.StructField("is_new", T.BooleanType())]
+            ),
+        )
+        self.store.init(
+            "revised/deltas",
             T.StructType(key_fields + [T.StructField("rows", T.LongType()), T.StructField("new_patients", T.LongType())]),
         )
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        labelled = with_provider_specialty(batch, self.providers, self.specialties).select(
+    def revise(self, new: DataFrame, arrived: DataFrame, revision: int) -> None:
+        labelled = with_provider_specialty(new, self.providers, self.specialties).select(
             month_start("encounter_date").alias("month_start"), "specialty_name", "encounter_type", "patient_id"
         )
-        pairs = labelled.where(F.col("patient_id").isNotNull()).select(*MONTH_KEY, "patient_id").distinct().persist()
-        months = [r.month_start for r in pairs.select("month_start").distinct().collect()]
+        months = [r.month_start for r in new.select(month_start("encounter_date").alias("month_start")).distinct().collect()]
         in_months = F.col("month_start").isin([m for m in months if m is not None])
         if None in months:
             in_months = in_months | F.col("month_start").isNull()
-        touched = F.broadcast(pairs.select(*MONTH_KEY).distinct())
-        stored = self.store.read("pairs", before=batch_id).where(in_months).select(*MONTH_KEY, "patient_id")
-        seen = _null_safe_join(stored, touched, MONTH_KEY, "left_semi")
-        new_pairs = _null_safe_anti(pairs, seen, MONTH_KEY + ["patient_id"])
-        self.store.write("pairs", new_pairs.sortWithinPartitions("month_start"), batch_id)
-        pairs.unpersist()
-        stored_pairs = self.store.read("pairs").where(F.col("batch_id") == batch_id).drop("batch_id")
+        stored = self.store.read("revised/pairs", before=revision).where(in_months & F.col("is_new"))
+        pairs = (
+            labelled.select("*", F.lit(1).alias("_r"), F.lit(False).alias("_seen"))
+            .unionByName(stored.select(*MONTH_KEY, "patient_id", F.lit(0).alias("_r"), F.lit(True).alias("_seen")))
+            .groupBy(*MONTH_KEY, "patient_id")
+            .agg(F.sum("_r").alias("rows"), F.max("_seen").alias("_seen"))
+            .where(F.col("rows") > 0)
+            .select(*MONTH_KEY, "patient_id", "rows", (F.col("patient_id").isNotNull() & ~F.col("_seen")).alias("is_new"))
+        )
+        self.store.write("revised/pairs", pairs.sortWithinPartitions("month_start"), revision)
         deltas = (
-            labelled.select(*MONTH_KEY, F.lit(1).alias("_r"), F.lit(0).alias("_p"))
-            .unionByName(stored_pairs.select(*MONTH_KEY, F.lit(0).alias("_r"), F.lit(1).alias("_p")))
+            self.store.read("revised/pairs")
+            .where(F.col("batch_id") == revision)
             .groupBy(*MONTH_KEY)
-            .agg(F.sum("_r").cast("long").alias("rows"), F.sum("_p").cast("long").alias("new_patients"))
+            .agg(F.sum("rows").alias("rows"), F.count_if("is_new").alias("new_patients"))
         )
-        self.store.write("deltas", deltas, batch_id)
+        self.store.write("revised/deltas", deltas, revision)
 
     def result(self) -> DataFrame:
+        self.revise_waiting()
         return (
-            self.store.read("deltas")
+            self.store.read("revised/deltas")
             .groupBy(*MONTH_KEY)
             .agg(
                 F.sum("rows").cast("long").alias("total_encounters"),
@@ -115,27 +110,25 @@ class MonthlyEncountersStream:
 VISIT_COLUMNS = ["encounter_id", "patient_id", "provider_id", "encounter_type", "encounter_date", "discharge_date"]
 
 
-class ReadmissionStream:
+class ReadmissionStream(RevisedStream):
     """30-day readmission flags revised as visits arrive, however late.
 
-    A batch's new rows can change only the flags of their patients' stays
+    New rows can change only the flags of their patients' stays
     discharged within 30 days before one of the new visits, and the flags of
-    the new stays themselves.  The batch recomputes the flags of its
+    the new stays themselves.  A revision recomputes the flags of these
     patients' stays discharged from 30 days before the patient's earliest new
     row onward, from all rows seen so far.  Stays discharged earlier are read
     as possible returns only: the visits that decide their own flags may lie
     before the cutoff, so their stored flags stand.  Flags only ever use more
-    visits in later batches, so the latest flag per stay is the right one.
+    visits in later revisions, so the latest flag per stay is the right one.
     """
 
-    def __init__(self, store: BatchStore):
-        self.store = store
+    arrivals = T.StructType([SOURCE_SCHEMAS["encounters"][c] for c in VISIT_COLUMNS])
 
     def setup(self) -> None:
-        schema = SOURCE_SCHEMAS["encounters"]
-        self.store.init("visits", T.StructType([schema[c] for c in VISIT_COLUMNS]))
+        super().setup()
         self.store.init(
-            "flags",
+            "revised/flags",
             T.StructType(
                 [
                     T.StructField("encounter_id", T.LongType()),
@@ -147,10 +140,7 @@ class ReadmissionStream:
             ),
         )
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*VISIT_COLUMNS)
-        self.store.write("visits", rows, batch_id)
-        new = self.store.read("visits").where(F.col("batch_id") == batch_id).drop("batch_id")
+    def revise(self, new: DataFrame, arrived: DataFrame, revision: int) -> None:
         earliest = (
             new.where(F.col("patient_id").isNotNull())
             .groupBy("patient_id")
@@ -158,9 +148,7 @@ class ReadmissionStream:
         )
         cutoff = F.col("_lo") - F.make_dt_interval(F.lit(30))
         history = (
-            self.store.read("visits", through=batch_id)
-            .drop("batch_id")
-            .join(earliest, "patient_id")
+            arrived.join(earliest, "patient_id")
             .where((F.col("encounter_date") >= cutoff) | (F.col("discharge_date") >= cutoff))
             .select(*VISIT_COLUMNS)
         )
@@ -168,24 +156,27 @@ class ReadmissionStream:
         flags = recent.unionByName(
             readmission_flags_oltp(new.where(F.col("patient_id").isNull()))
         )
-        self.store.write("flags", flags, batch_id)
+        self.store.write("revised/flags", flags, revision)
 
     def result(self) -> DataFrame:
-        return self.store.latest("flags", ["encounter_id"]).drop("batch_id")
+        self.revise_waiting()
+        return self.store.latest("revised/flags", ["encounter_id"]).drop("batch_id")
+
 
+class ProviderHistoryStream(RevisedStream):
+    """Type-2 provider history rebuilt for the providers that new change images name."""
 
-class ProviderHistoryStream:
-    """Type-2 provider history rebuilt for the providers each batch of change images names."""
+    arrivals = FEED_SCHEMAS["provider_updates"]
 
     def __init__(self, store: BatchStore, providers: DataFrame):
-        self.store = store
+        super().__init__(store)
         self.providers = providers
 
     def setup(self) -> None:
-        self.store.init("images", FEED_SCHEMAS["provider_updates"])
+        super().setup()
         version_fields = [SOURCE_SCHEMAS["providers"]["provider_id"]] + [SOURCE_SCHEMAS["providers"][a] for a in ATTRIBUTES]
         self.store.init(
-            "versions",
+            "revised/versions",
             T.StructType(
                 version_fields
                 + [
@@ -196,15 +187,15 @@ class ProviderHistoryStream:
             ),
         )
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.write("images", batch.select(*FEED_SCHEMAS["provider_updates"].fieldNames()), batch_id)
-        named = self.store.read("images").where(F.col("batch_id") == batch_id).select("provider_id").distinct()
-        images = self.store.read("images", through=batch_id).drop("batch_id").join(named, "provider_id", "left_semi")
+    def revise(self, new: DataFrame, arrived: DataFrame, revision: int) -> None:
+        named = new.select("provider_id").distinct()
+        images = arrived.join(named, "provider_id", "left_semi")
         base = self.providers.join(named, "provider_id", "left_semi")
-        self.store.write("versions", scd2_versions(base, images), batch_id)
+        self.store.write("revised/versions", scd2_versions(base, images), revision)
 
     def result(self) -> DataFrame:
-        updated = self.store.latest("versions", ["provider_id"]).drop("batch_id")
+        self.revise_waiting()
+        updated = self.store.latest("revised/versions", ["provider_id"]).drop("batch_id")
         untouched = scd2_versions(
             self.providers.join(updated.select("provider_id").distinct(), "provider_id", "left_anti"),
             self.store.spark.createDataFrame([], FEED_SCHEMAS["provider_updates"]),
@@ -219,24 +210,26 @@ class ProviderHistoryStream:
 MEASURES = ("claim_count", "total_claim_amount", "total_allowed_amount")
 
 
-class ClaimFeedStream:
+class ClaimFeedStream(RevisedStream):
     """Claim totals of the stored fact kept current as late claim messages arrive.
 
-    A batch records its messages, finds the encounters any version of its
-    claims names, and recomputes those encounters' totals from the current
+    A revision finds the encounters that any version of the newly sent claims
+    names, and recomputes those encounters' totals from the current
     versions of all their claims (billing rows plus every message so far).
     The stored fact is read with the latest recomputed totals per encounter.
     """
 
+    arrivals = T.StructType([FEED_SCHEMAS["claim_feed"][c] for c in CLAIM_COLUMNS])
+
     def __init__(self, store: BatchStore, fact: DataFrame, billing: DataFrame):
-        self.store = store
+        super().__init__(store)
         self.fact = fact
         self.billing = billing.select(*CLAIM_COLUMNS[:-1])
 
     def setup(self) -> None:
-        self.store.init("feed", T.StructType([FEED_SCHEMAS["claim_feed"][c] for c in CLAIM_COLUMNS]))
+        super().setup()
         self.store.init(
-            "totals",
+            "revised/totals",
             T.StructType(
                 [
                     T.StructField("encounter_id", T.LongType()),
@@ -247,12 +240,10 @@ class ClaimFeedStream:
             ),
         )
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.write("feed", batch.select(*CLAIM_COLUMNS), batch_id)
-        seen = self.store.read("feed", through=batch_id).drop("batch_id")
-        ids = self.store.read("feed").where(F.col("batch_id") == batch_id).select("billing_id").distinct()
+    def revise(self, new: DataFrame, arrived: DataFrame, revision: int) -> None:
+        ids = new.select("billing_id").distinct()
         versions = claim_candidates(
-            self.billing.join(ids, "billing_id", "left_semi"), seen.join(ids, "billing_id", "left_semi")
+            self.billing.join(ids, "billing_id", "left_semi"), arrived.join(ids, "billing_id", "left_semi")
         )
         touched = (
             versions.select("encounter_id")
@@ -262,21 +253,22 @@ class ClaimFeedStream:
         )
         claim_ids = (
             self.billing.select("billing_id", "encounter_id")
-            .unionByName(seen.select("billing_id", "encounter_id"))
+            .unionByName(arrived.select("billing_id", "encounter_id"))
             .join(touched, "encounter_id", "left_semi")
             .select("billing_id")
             .distinct()
         )
         current = latest_versions(
             claim_candidates(
-                self.billing.join(claim_ids, "billing_id", "left_semi"), seen.join(claim_ids, "billing_id", "left_semi")
+                self.billing.join(claim_ids, "billing_id", "left_semi"), arrived.join(claim_ids, "billing_id", "left_semi")
             )
         ).join(touched, "encounter_id", "left_semi")
         totals = late_billing_totals(self.fact.join(touched, "encounter_id", "left_semi"), current)
-        self.store.write("totals", totals, batch_id)
+        self.store.write("revised/totals", totals, revision)
 
     def current_fact(self) -> DataFrame:
-        latest = self.store.latest("totals", ["encounter_id"]).drop("batch_id")
+        self.revise_waiting()
+        latest = self.store.latest("revised/totals", ["encounter_id"]).drop("batch_id")
         renamed = latest.select("encounter_id", *[F.col(m).alias(f"_new_{m}") for m in MEASURES], F.lit(True).alias("_upd"))
         merged = self.fact.join(renamed, "encounter_id", "left")
         return merged.select(
