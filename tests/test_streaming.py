@@ -111,3 +111,28 @@ def test_half_written_fact_is_written_anew(spark, small_dir, scratch):
     assert diff(_rows(S.claim_feed_stream_upsert(spark, small_dir, state=part)), _rows(whole)) == ""
     stored = spark.read.parquet(os.path.join(part, "fact_current"))
     assert diff(_rows(stored.select(*whole.columns)), _rows(whole)) == ""
+
+
+def test_history_is_read_in_doubling_steps(spark, small_dir, scratch):
+    chunks = _landing(spark, small_dir, scratch, "encounters", 9)
+    state = os.path.join(scratch, "state")
+    _write_chunks(chunks, os.path.join(scratch, "encounters.parquet"), range(1, 10))
+    got = S.monthly_encounters_streaming(spark, scratch, state=state)
+    src = read_source_tables(spark, small_dir)
+    assert diff(_rows(got), _rows(R.monthly_encounters_oltp(src["encounters"], src["providers"], src["specialties"]))) == ""
+    revised = spark.read.parquet(os.path.join(state, "revisions")).orderBy("through").collect()
+    assert [r.through for r in revised] == [0, 1, 3, 7, 8]
+
+
+def test_stopped_revision_is_replaced(spark, small_dir, scratch):
+    chunks = _landing(spark, small_dir, scratch, "encounters", 4)
+    folder, state = os.path.join(scratch, "encounters.parquet"), os.path.join(scratch, "state")
+    _write_chunks(chunks, folder, [1, 2])
+    S.monthly_encounters_streaming(spark, scratch, state=state).collect()
+    pairs = os.path.join(state, "revised", "pairs")
+    # A revision that was stopped after writing its pairs, made up for the test: outputs without a record.
+    spark.read.parquet(pairs).drop("batch_id").write.parquet(os.path.join(pairs, "batch_id=2"))
+    _write_chunks(chunks, folder, [3, 4])
+    got = S.monthly_encounters_streaming(spark, scratch, state=state)
+    src = read_source_tables(spark, small_dir)
+    assert diff(_rows(got), _rows(R.monthly_encounters_oltp(src["encounters"], src["providers"], src["specialties"]))) == ""
