@@ -9,6 +9,7 @@ from carestar.operators import checks as C
 from carestar.operators import claims as CL
 from carestar.operators import history as H
 from carestar.sources.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS
+from carestar.sources.warehouse import column_stats
 
 from .fixtures import edge_tables
 
@@ -127,3 +128,21 @@ def test_checks_report_injected_violations(spark):
     assert rules[("duplicate_mrn", "patients", "mrn")] == 2
     assert rules[("too_long", "patients", "first_name")] == 1
     assert rules[("orphan", "encounters", "patient_id")] == 7
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_preflight_groups_keys_without_rule_names(spark):
+    grouped = [line for line in _plan(C.load_preflight(edge_tables(spark))).splitlines() if "hashpartitioning(" in line]
+    assert any("_l0" in line for line in grouped) and any("_v#" in line for line in grouped)
+    assert not any("table_name" in line for line in grouped)
+
+
+def test_column_stats_copy_no_rows_per_column(spark):
+    rows = spark.createDataFrame([(1, "b"), (1, None), (10, "a"), (9, None)], "n long, t string")
+    stats = column_stats({"some": rows, "none": rows.where("n < 0")})
+    assert "Expand" not in _plan(stats)
+    assert sorted(tuple(r) for r in stats.where("row_count > 0").collect()) == [("some", "n", 4, 0, 3, "1", "10"), ("some", "t", 4, 2, 2, "a", "b")]
+    assert [tuple(r)[2:] for r in stats.where("row_count = 0").collect()] == [(0, 0, 0, None, None)] * 2
