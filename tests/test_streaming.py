@@ -136,3 +136,12 @@ def test_stopped_revision_is_replaced(spark, small_dir, scratch):
     got = S.monthly_encounters_streaming(spark, scratch, state=state)
     src = read_source_tables(spark, small_dir)
     assert diff(_rows(got), _rows(R.monthly_encounters_oltp(src["encounters"], src["providers"], src["specialties"]))) == ""
+
+
+def test_flags_are_revised_in_doubling_steps(spark, small_dir, scratch):
+    chunks = _landing(spark, small_dir, scratch, "encounters", 7, order_col="encounter_date")
+    state = os.path.join(scratch, "state")
+    _write_chunks(chunks, os.path.join(scratch, "encounters.parquet"), [7, 2, 5, 1, 6, 4, 3])
+    got = S.readmission_flags_streaming(spark, scratch, state=state)
+    assert diff(_rows(got), _rows(RA.readmission_flags_oltp(read_source_tables(spark, small_dir)["encounters"]))) == ""
+    assert sorted(r.through for r in spark.read.parquet(os.path.join(state, "revisions")).collect()) == [0, 1, 3, 6]
