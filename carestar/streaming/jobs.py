@@ -23,7 +23,7 @@ def _store(spark: SparkSession, state: str | None, name: str) -> BatchStore:
 
 
 def monthly_encounters_streaming(
-    spark: SparkSession, location: str, state: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, location: str, state: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Monthly visits and distinct patients per specialty and type, maintained while visits stream in."""
     s = read_source_tables(spark, location)
@@ -35,7 +35,7 @@ def monthly_encounters_streaming(
 
 
 def readmission_flags_streaming(
-    spark: SparkSession, location: str, state: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, location: str, state: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """30-day readmission flags revised continuously as visits, including late ones, arrive."""
     store = _store(spark, state, "readmission_stream")
@@ -46,7 +46,7 @@ def readmission_flags_streaming(
 
 
 def provider_dimension_stream(
-    spark: SparkSession, location: str, state: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, location: str, state: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Versioned provider dimension maintained from a stream of provider change images."""
     s = read_source_tables(spark, location)
@@ -60,7 +60,7 @@ def provider_dimension_stream(
 
 
 def claim_feed_stream_upsert(
-    spark: SparkSession, location: str, state: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, location: str, state: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Claim totals of the stored fact kept current from the streamed claim feed.
 

@@ -145,3 +145,14 @@ def test_flags_are_revised_in_doubling_steps(spark, small_dir, scratch):
     got = S.readmission_flags_streaming(spark, scratch, state=state)
     assert diff(_rows(got), _rows(RA.readmission_flags_oltp(read_source_tables(spark, small_dir)["encounters"]))) == ""
     assert sorted(r.through for r in spark.read.parquet(os.path.join(state, "revisions")).collect()) == [0, 1, 3, 6]
+
+
+def test_many_small_files_share_batches(spark, small_dir, scratch):
+    chunks = _landing(spark, small_dir, scratch, "encounters", 40)
+    state = os.path.join(scratch, "state")
+    chunks.repartitionByRange(40, "_part").drop("_part").write.parquet(os.path.join(scratch, "encounters.parquet"))
+    got = S.monthly_encounters_streaming(spark, scratch, state=state)
+    src = read_source_tables(spark, small_dir)
+    assert diff(_rows(got), _rows(R.monthly_encounters_oltp(src["encounters"], src["providers"], src["specialties"]))) == ""
+    batches = spark.read.parquet(os.path.join(state, "arrivals")).select("batch_id").distinct().count()
+    assert 1 < batches <= 16
