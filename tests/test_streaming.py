@@ -156,3 +156,13 @@ def test_many_small_files_share_batches(spark, small_dir, scratch):
     assert diff(_rows(got), _rows(R.monthly_encounters_oltp(src["encounters"], src["providers"], src["specialties"]))) == ""
     batches = spark.read.parquet(os.path.join(state, "arrivals")).select("batch_id").distinct().count()
     assert 1 < batches <= 16
+
+
+def test_flags_of_many_small_files_take_few_batches(spark, small_dir, scratch):
+    chunks = _landing(spark, small_dir, scratch, "encounters", 40, order_col="encounter_date")
+    state = os.path.join(scratch, "state")
+    chunks.repartitionByRange(40, "_part").drop("_part").write.parquet(os.path.join(scratch, "encounters.parquet"))
+    got = S.readmission_flags_streaming(spark, scratch, state=state)
+    assert diff(_rows(got), _rows(RA.readmission_flags_oltp(read_source_tables(spark, small_dir)["encounters"]))) == ""
+    batches = spark.read.parquet(os.path.join(state, "arrivals")).select("batch_id").distinct().count()
+    assert 1 < batches <= 16
