@@ -140,6 +140,25 @@ def test_preflight_groups_keys_without_rule_names(spark):
     assert not any("table_name" in line for line in grouped)
 
 
+def test_preflight_deals_unique_keys_out_before_grouping(spark):
+    plan = _plan(C.load_preflight(edge_tables(spark)))
+    assert any("_l0" in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines())
+
+
+def test_preflight_tells_repeated_parents_from_orphans(spark):
+    src = edge_tables(spark)
+    row = lambda t, *values: spark.createDataFrame([values], SOURCE_SCHEMAS[t])
+    none = {t: df.where("false") for t, df in src.items()}
+    twice = row("departments", 7, "Ward", 1, 1)
+    provider = row("providers", 1, "A", "B", "MD", 5, 7)
+    found = C.load_preflight({**none, "departments": twice.unionByName(twice), "providers": provider.unionByName(provider)})
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("duplicate_key", "departments", "department_id", 2),
+        ("duplicate_key", "providers", "provider_id", 2),
+        ("orphan", "providers", "specialty_id", 2),
+    ]
+
+
 def test_column_stats_copy_no_rows_per_column(spark):
     rows = spark.createDataFrame([(1, "b"), (1, None), (10, "a"), (9, None)], "n long, t string")
     stats = column_stats({"some": rows, "none": rows.where("n < 0")})
