@@ -13,18 +13,28 @@ from pyspark.sql import functions as F
 
 from ..sources.months import MONTH, month_of_key
 
+#: Stored bitmaps, of 4 KB each, that a task joins to those of longer periods.
+BITMAPS_PER_TASK = 10_000
 STORED = f"{MONTH} date, specialty_name string, bucket bigint, patients binary, encounters bigint"
 
 
 def month_patients(fact: DataFrame, dim_specialty: DataFrame) -> DataFrame:
-    """Patients and visits of each month and specialty name, one bitmap for every 32,768 patient keys that occur."""
+    """Patients and visits of each month and specialty name, one bitmap for every 32,768 patient keys that occur.
+
+    Visits are dealt out before they are grouped, since a visit is much smaller
+    than the bitmap that it would be sent in.
+    """
+    key = [MONTH, "specialty_name", "bucket"]
     return (
         fact.join(dim_specialty.select("specialty_key", "specialty_name"), "specialty_key")
-        .groupBy(
+        .select(
             month_of_key("encounter_date_key").alias(MONTH),
             "specialty_name",
             F.bitmap_bucket_number("patient_key").alias("bucket"),
+            "patient_key",
         )
+        .repartition(*key)
+        .groupBy(*key)
         .agg(
             F.bitmap_construct_agg(F.bitmap_bit_position("patient_key")).alias("patients"),
             F.count(F.lit(1)).alias("encounters"),
@@ -56,18 +66,17 @@ def unique_patients_by_period(months: DataFrame) -> DataFrame:
     of their own.
     """
     periods = F.array(*(F.struct(F.lit(p).alias("period"), F.trunc(MONTH, p).alias("period_start")) for p in ("quarter", "year")))
+    names = F.array(
+        F.struct("specialty_name", F.lit(False).alias("all_specialties")),
+        F.struct(F.lit(None).cast("string").alias("specialty_name"), F.lit(True).alias("all_specialties")),
+    )
     # Quarters and years, with and without the specialty, are joined bucket by bucket before any count.
     joined = (
-        months.select(F.inline(periods), "specialty_name", "bucket", "patients", "encounters")
-        .groupingSets(
-            [["period", "period_start", "bucket", "specialty_name"], ["period", "period_start", "bucket"]],
-            "period", "period_start", "bucket", "specialty_name",
-        )
-        .agg(
-            (F.grouping("specialty_name") == 1).alias("all_specialties"),
-            F.bitmap_or_agg("patients").alias("patients"),
-            F.sum("encounters").alias("encounters"),
-        )
+        months.repartition(months.count() // BITMAPS_PER_TASK + 1, "bucket")
+        .select(F.inline(periods), names.alias("names"), "bucket", "patients", "encounters")
+        .select("period", "period_start", F.inline("names"), "bucket", "patients", "encounters")
+        .groupBy("period", "period_start", "all_specialties", "specialty_name", "bucket")
+        .agg(F.bitmap_or_agg("patients").alias("patients"), F.sum("encounters").alias("encounters"))
     )
     return joined.groupBy("period", "period_start", "all_specialties", "specialty_name").agg(
         F.sum("encounters").alias("total_encounters"), F.sum(F.bitmap_count("patients")).alias("unique_patients")

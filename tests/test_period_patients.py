@@ -53,3 +53,9 @@ def test_periods_match_a_plain_count_and_other_months_keep_their_files(spark, sc
 def test_no_visits_give_no_periods(spark, scratch):
     P.store_months(P.month_patients(*_frames(spark, [])), f"{scratch}/months")
     assert _answer(spark, f"{scratch}/months") == {}
+
+
+def test_visits_are_dealt_out_instead_of_bitmaps(spark):
+    plan = P.month_patients(*_frames(spark, [(20240101, 1, 1)]))._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(" in line and "bucket" in line]
+    assert dealt and all("REPARTITION_BY_COL" in line for line in dealt)
