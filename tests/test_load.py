@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestar.operators.checks import LoadRejected, load_preflight
+from carestar.operators import facts as L
 from carestar.operators import incremental as INC
 from carestar.plans.warehouse import build_warehouse
 from carestar.sources import warehouse as W
@@ -135,3 +136,17 @@ def test_fact_layout_reads_back_equal_and_sorted(spark, scratch, small_dir):
     # Rewriting replaces the layout instead of adding to it.
     again = {r.encounter_month: r.fact_rows for r in W.write_fact_layout(fact, path).collect()}
     assert again == months
+
+
+def test_visits_are_dealt_out_only_for_providers_and_patients(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        src = edge_tables(spark)
+        keyed = L._keyed_encounters(src["encounters"], build_warehouse(src, EDGE_AS_OF), "inner")
+        plan = keyed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    by_visit = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert len(by_visit) == 2 and all("provider_id" in line or "patient_id" in line for line in by_visit)
