@@ -145,6 +145,17 @@ def test_preflight_deals_unique_keys_out_before_grouping(spark):
     assert any("_l0" in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines())
 
 
+def test_foreign_keys_of_large_parents_are_dealt_out(spark, monkeypatch):
+    src = edge_tables(spark)
+    src["patients"] = src["patients"].where("patient_id <> 1")
+    small = C.check_foreign_keys(src)
+    monkeypatch.setattr(C, "KEYS_PER_TASK", 1)
+    large = C.check_foreign_keys(src)
+    assert "REPARTITION_BY_NUM" not in _plan(small) and "REPARTITION_BY_NUM" in _plan(large)
+    assert "SortMergeJoin" not in _plan(small)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect())) != []
+
+
 def test_preflight_tells_repeated_parents_from_orphans(spark):
     src = edge_tables(spark)
     row = lambda t, *values: spark.createDataFrame([values], SOURCE_SCHEMAS[t])
