@@ -107,6 +107,16 @@ def test_type1_and_type2_provider_changes(spark):
     ]
 
 
+def test_only_touched_encounters_get_new_totals(spark):
+    d = dt.date(2024, 2, 1)
+    row = lambda claim, visit: (claim, visit, Decimal("10.00"), Decimal("8.00"), d, "Paid")
+    billing = _billing(spark, [row(1, 10), row(2, 11), row(3, 12), row(4, 13), row(5, 13)])
+    feed = _feed(spark, [(*row(1, 12), T0), (*row(5, 13), T0)])  # claim 1 moves from visit 10 to visit 12
+    fact = spark.createDataFrame([(v,) for v in (10, 11, 12, 13)], "encounter_id long")
+    totals = CL.touched_totals(fact, billing, feed)
+    assert sorted((r.encounter_id, r.claim_count) for r in totals.collect()) == [(10, 0), (12, 2), (13, 2)]
+
+
 def test_checks_report_injected_violations(spark):
     src = edge_tables(spark)
     pats = spark.createDataFrame(

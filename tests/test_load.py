@@ -45,6 +45,23 @@ def test_reload_writes_eleven_tables_and_is_idempotent(spark, scratch):
     assert stats and "rows" in stats[0].data_type
 
 
+def test_visits_are_dealt_out_for_the_joins_of_the_fact(spark):
+    src = loadable(spark)
+    plan = L.fact_keys(src["encounters"], build_warehouse(src, EDGE_AS_OF))._jdf.queryExecution().executedPlan().toString()
+    assert any("REPARTITION_BY_NUM" in line and "hashpartitioning(encounter_id" in line for line in plan.splitlines())
+
+
+def test_bridges_take_columns_of_the_fact_along(spark):
+    src = loadable(spark)
+    dims = build_warehouse(src, EDGE_AS_OF)
+    fact = src["encounters"].select("encounter_id", F.col("encounter_id").alias("encounter_key"), F.lit(dt.date(2024, 1, 1)).alias("encounter_month"))
+    for bridge in (
+        L.bridge_diagnoses(src["encounter_diagnoses"], fact, dims["dim_diagnosis"], ("encounter_month",)),
+        L.bridge_procedures(src["encounter_procedures"], fact, dims["dim_procedure"], ("encounter_month",)),
+    ):
+        assert {r.encounter_month for r in bridge.collect()} == {dt.date(2024, 1, 1)}
+
+
 def _bad_inputs(spark):
     src = loadable(spark)
     links = src["encounter_diagnoses"]
