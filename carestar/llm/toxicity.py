@@ -123,15 +123,16 @@ def word_prior(docs: DataFrame) -> DataFrame:
     )
 
 
-def word_odds(texts: DataFrame, docs: DataFrame) -> tuple[dict[str, float], float]:
-    """Scores of telling words and stems, and their share of the words in clean texts, from rows of (text, toxic, row).
+def key_counts(texts: DataFrame) -> DataFrame:
+    """(key, toxic, clean): how many different texts of each class hold a word or stem, from rows of (text, toxic, row).
 
-    The score is the log-odds less its uncertainty, so that chance finds weigh
-    little.  A stem stands for at least two different words.  The prior comes
-    from all of ``docs``.
+    A stem counts where it stands for at least two different words.  Equal texts
+    are sent to one task before they are split, so only counts of whole tasks are
+    sent on, not the words of each text.
     """
-    counts = (
-        texts.select("toxic", "row", text_words())
+    return (
+        texts.dropDuplicates(["toxic", "row"])
+        .select("toxic", "row", text_words())
         .where("word != ''")
         .select("toxic", "row", "word", word_keys())
         .where("key IS NOT NULL")
@@ -140,7 +141,16 @@ def word_odds(texts: DataFrame, docs: DataFrame) -> tuple[dict[str, float], floa
         .groupBy("key")
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"), (F.min("first") < F.max("last")).alias("several"))
         .where("several OR NOT endswith(key, '*')")
+        .drop("several")
     )
+
+
+def word_odds(texts: DataFrame, docs: DataFrame) -> tuple[dict[str, float], float]:
+    """Scores of telling words and stems, and their share of the words in clean texts, from rows of (text, toxic, row).
+
+    The score is the log-odds less its uncertainty, so that chance finds weigh
+    little.  The prior comes from all of ``docs``.
+    """
     clean = 1 - F.col("toxic")
     sizes = texts.agg(F.sum("toxic").alias("toxic"), F.sum(clean).alias("clean"), F.sum(clean * F.size(F.split("text", r"\s+"))).alias("words")).first()
     if not sizes["toxic"] or not sizes["clean"]:
@@ -149,7 +159,8 @@ def word_odds(texts: DataFrame, docs: DataFrame) -> tuple[dict[str, float], floa
     side = lambda name: F.log((F.col(name) + prior) / (sizes[name] + PRIOR - F.col(name) - prior))
     deviation = F.sqrt(1 / (F.col("toxic") + prior + 0.5) + 1 / (F.col("clean") + prior + 0.5))
     telling = (
-        counts.where(F.col("toxic") + F.col("clean") >= LEAST_TEXTS)
+        key_counts(texts)
+        .where(F.col("toxic") + F.col("clean") >= LEAST_TEXTS)
         .join(word_prior(docs), "key")
         .withColumn("score", side("toxic") - side("clean") - DEVIATIONS * deviation)
         .where(F.col("score") > LEAST_SCORE)
