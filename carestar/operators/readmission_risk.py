@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import new_work_path
 from .readmission import WINDOW_DAYS, readmission_flags_oltp
 
 #: Days before a discharge in which earlier visits are counted; None counts all.
@@ -72,8 +73,13 @@ def score_risk(model: PipelineModel, stays: DataFrame) -> DataFrame:
 
 
 def readmission_risk(encounters: DataFrame, made_at: dt.datetime, model_path: str) -> DataFrame:
-    """Learn a model as of ``made_at``, store it at ``model_path``, and score every later discharge with it."""
-    stays = described_stays(encounters)
+    """Learn a model as of ``made_at``, store it at ``model_path``, and score every later discharge with it.
+
+    The described stays are stored first, since fitting reads them several times and scoring once more.
+    """
+    described, stays_path = described_stays(encounters), new_work_path(encounters.sparkSession, "described-stays")
+    described.write.parquet(stays_path)
+    stays = encounters.sparkSession.read.schema(described.schema).parquet(stays_path)
     learn_risk(stays, made_at).write().save(model_path)
     later = stays.where(F.col("discharge_date") >= F.lit(made_at).cast("timestamp_ntz"))
     return score_risk(PipelineModel.load(model_path), later)

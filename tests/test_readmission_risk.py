@@ -48,3 +48,10 @@ def test_few_stays_and_a_stored_model(spark, scratch):
         assert readmission_risk(encounters, made_at, path).count() == (3 if made_at.year == 2020 else 0)
         assert score_risk(PipelineModel.load(path), stays).where("risk BETWEEN 0 AND 1").count() == 3
     assert readmission_risk(encounters.limit(0), MADE_AT, f"{scratch}/empty").count() == 0
+
+
+def test_stays_are_described_once_for_fitting_and_scoring(spark, scratch):
+    risks = readmission_risk(edge_tables(spark)["encounters"], MADE_AT, f"{scratch}/model")
+    plan = risks._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Exchange" not in plan
+    assert all("described-stays" in file for file in risks.inputFiles()) and risks.inputFiles()
